@@ -141,3 +141,51 @@ def fact_rental(rental: DataFrame, inventory: DataFrame, dim_date: DataFrame,
         F.col("sk_customer").cast("bigint"), F.col("sk_date").cast("int"),
         F.col("sk_store").cast("bigint"), F.col("sk_film").cast("bigint"),
         F.col("sk_staff").cast("bigint"), F.col("count_rentals"))
+
+
+# The star schema as SQL common table expressions over the source tables
+# (valid in DuckDB and Spark SQL); reports' reference SQL starts from these.
+STAR_SQL_CTES = """
+dim_date AS (
+  SELECT CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INT) AS sk_date, d AS date,
+         CAST(quarter(d) AS INT) AS quarter, CAST(year(d) AS INT) AS year,
+         CAST(month(d) AS INT) AS month, CAST(day(d) AS INT) AS day
+  FROM (SELECT DISTINCT CAST(rental_date AS DATE) AS d FROM rental) x
+), dim_customer AS (
+  SELECT DISTINCT CAST(customer_id AS BIGINT) AS sk_customer, first_name || ' ' || last_name AS name, email
+  FROM renter
+), dim_film AS (
+  SELECT DISTINCT CAST(f.film_id AS BIGINT) AS sk_film, f.rating AS rating_code,
+         CAST(f.length AS INT) AS film_duration, CAST(f.rental_duration AS INT) AS rental_duration,
+         l.name, CAST(f.release_year AS INT) AS release_year, f.title
+  FROM film f JOIN film_language l ON f.language_id IS NOT DISTINCT FROM l.language_id
+), dim_staff AS (
+  SELECT DISTINCT CAST(staff_id AS BIGINT) AS sk_staff, first_name || ' ' || last_name AS name, email
+  FROM staff
+), dim_store AS (
+  SELECT CAST(s.store_id AS BIGINT) AS sk_store, m.first_name || ' ' || m.last_name AS name,
+         a.address, c.city, a.district AS state, k.country
+  FROM store s
+  JOIN staff m   ON s.manager_staff_id IS NOT DISTINCT FROM m.staff_id
+  JOIN address a ON s.address_id IS NOT DISTINCT FROM a.address_id
+  JOIN city c    ON a.city_id IS NOT DISTINCT FROM c.city_id
+  JOIN country k ON c.country_id IS NOT DISTINCT FROM k.country_id
+), fact_rental AS (
+  SELECT CAST(r.customer_id AS BIGINT) AS sk_customer, d.sk_date, t.sk_store, f.sk_film, s.sk_staff,
+         CAST(count(r.rental_id) AS BIGINT) AS count_rentals
+  FROM rental r
+  JOIN dim_date d  ON CAST(r.rental_date AS DATE) IS NOT DISTINCT FROM d.date
+  JOIN inventory i ON r.inventory_id IS NOT DISTINCT FROM i.inventory_id
+  JOIN dim_film f  ON i.film_id IS NOT DISTINCT FROM f.sk_film
+  JOIN dim_staff s ON r.staff_id IS NOT DISTINCT FROM s.sk_staff
+  JOIN dim_store t ON s.name IS NOT DISTINCT FROM t.name
+  WHERE r.customer_id IS NOT NULL AND d.sk_date IS NOT NULL AND t.sk_store IS NOT NULL
+    AND f.sk_film IS NOT NULL AND s.sk_staff IS NOT NULL
+  GROUP BY 1, 2, 3, 4, 5
+)
+"""
+
+
+def star_sql(select: str) -> str:
+    """A SQL query over the star schema's CTEs."""
+    return "WITH " + STAR_SQL_CTES + select

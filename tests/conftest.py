@@ -13,8 +13,6 @@ ROOT = Path(__file__).resolve().parents[1]
 if str(ROOT) not in sys.path:
     sys.path.insert(0, str(ROOT))
 
-from tests.compare import assert_same_rows  # noqa: E402
-
 
 def data_dir(scale: str) -> str:
     """Folder of the Parquet test tables at one scale (``sf0.001``, ``sf0.01``, ``odd`` ...)."""
@@ -47,5 +45,3 @@ def spark():
 def scratch_dir():
     return tempfile.mkdtemp(prefix="starwright-case-")
 
-
-__all__ = ["assert_same_rows", "data_dir"]
