@@ -238,3 +238,54 @@ def fact_rental_reconciliation_job(spark, folder):
     d = build_dimensions(s)
     return quality.fact_rental_reconciliation(s.rental, s.inventory, d["dim_film"], d["dim_staff"],
                                               d["dim_store"])
+
+
+# ---- task graphs ----
+
+def _edges(spark, folder):
+    return read_parquet_table(spark, folder, "task_edge")
+
+
+def graph_summary_job(spark, folder):
+    from starwright.plans import task_graphs
+    return task_graphs.graph_summary(_edges(spark, folder))
+
+
+def graph_is_acyclic_job(spark, folder):
+    from starwright.plans import task_graphs
+    return task_graphs.graph_is_acyclic(_edges(spark, folder))
+
+
+def graph_is_weakly_connected_job(spark, folder):
+    from starwright.plans import task_graphs
+    return task_graphs.graph_is_weakly_connected(_edges(spark, folder))
+
+
+def task_components_job(spark, folder):
+    from starwright.plans import task_graphs
+    return task_graphs.task_components(_edges(spark, folder))
+
+
+def dag_checks_job(spark, folder):
+    from starwright.plans import task_graphs
+    return task_graphs.dag_checks(_edges(spark, folder))
+
+
+def task_levels_job(spark, folder):
+    from starwright.plans import task_graphs
+    return task_graphs.task_levels(_edges(spark, folder))
+
+
+def dag_cycle_tasks_job(spark, folder):
+    from starwright.plans import task_graphs
+    return task_graphs.dag_cycle_tasks(_edges(spark, folder))
+
+
+def task_downstream_counts_job(spark, folder):
+    from starwright.plans import task_graphs
+    return task_graphs.task_downstream_counts(_edges(spark, folder))
+
+
+def dag_critical_path_job(spark, folder):
+    from starwright.plans import task_graphs
+    return task_graphs.dag_critical_path(_edges(spark, folder))
