@@ -19,13 +19,23 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.plans.facts import fact_rental
+from starwright.plans.facts import fact_rental, star_sql
 from starwright.plans.star import WAREHOUSE_TABLES, build_dimensions
 from starwright.sources.sinks import FolderWarehouse, TableExistsError
 from starwright.sources.tables import SourceTables
 
 REPORT_SCHEMA = "table_name string, row_count bigint"
 
+# Rows a full load writes per table, stated in SQL over the source tables.
+STAR_SCHEMA_LOAD_SQL = star_sql("""
+SELECT 'dim_customer' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM dim_customer
+UNION ALL SELECT 'dim_staff', count(*) FROM dim_staff
+UNION ALL SELECT 'dim_film', count(*) FROM dim_film
+UNION ALL SELECT 'dim_date', count(*) FROM dim_date
+UNION ALL SELECT 'dim_store', count(*) FROM dim_store
+UNION ALL SELECT 'fact_rental', count(*) FROM fact_rental
+""")
+
 
 def source_tag(spark: SparkSession, src: SourceTables) -> str:
     """A fingerprint of the source tables.
