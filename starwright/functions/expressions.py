@@ -68,3 +68,24 @@ def hours_between(later: Column | str, earlier: Column | str) -> Column:
     a = (F.col(later) if isinstance(later, str) else later).cast("timestamp_ntz")
     b = (F.col(earlier) if isinstance(earlier, str) else earlier).cast("timestamp_ntz")
     return F.timestamp_diff("MICROSECOND", b, a) / F.lit(3_600_000_000.0)
+
+
+_EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
+
+def wall_clock_instant(ts: Column | str) -> Column:
+    """A wall-clock ``TIMESTAMP_NTZ`` as the ``TIMESTAMP`` instant with the same UTC reading.
+
+    Streaming watermarks need ``TIMESTAMP`` event times; this mapping keeps
+    the distance between any two values equal to their wall-clock distance,
+    whatever the session time zone.
+    """
+    c = (F.col(ts) if isinstance(ts, str) else ts).cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), c))
+
+
+def instant_wall_clock(ts: Column | str) -> Column:
+    """Inverse of :func:`wall_clock_instant`: back to the wall-clock ``TIMESTAMP_NTZ``."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.expr(_EPOCH_NTZ) + F.make_dt_interval(
+        F.lit(0), F.lit(0), F.lit(0), (F.unix_micros(c) / F.lit(1_000_000)).cast("decimal(18,6)"))

@@ -93,32 +93,57 @@ def day_bridge(dim_date: DataFrame) -> DataFrame:
     return dim_date.groupBy("date", "sk_date").agg(F.count(F.lit(1)).alias("day_rows"))
 
 
-def resolved_rentals(rental: DataFrame, inventory: DataFrame, dim_date: DataFrame,
-                     dim_film: DataFrame, dim_staff: DataFrame, dim_store: DataFrame,
-                     broadcast_rows: int | None = None) -> DataFrame:
-    """Rentals joined to their day, film and store keys, with a combination weight.
-
-    Returns ``sk_customer, sk_date, sk_store, sk_film, sk_staff, rental_id,
-    weight`` where ``weight`` is the number of dimension-row combinations the
-    rental stands for. Rentals lacking any link are dropped (inner joins).
-    """
-    from starwright.operators.joins import DEFAULT_BROADCAST_ROWS
-
-    limit = DEFAULT_BROADCAST_ROWS if broadcast_rows is None else broadcast_rows
-    # The date dimension holds one row per calendar day: bounded by the calendar,
-    # never by the data volume, so it is always broadcast.
-    days = F.broadcast(day_bridge(dim_date))
-    films = broadcast_if_bounded(film_bridge(inventory, dim_film), limit)
-    stores = broadcast_if_bounded(store_bridge(dim_staff, dim_store), limit)
-    r = rental.select(
-        F.col("rental_id"), F.col("customer_id").cast("bigint").alias("sk_customer"),
-        rental_day("rental_date").alias("day"), F.col("inventory_id"), F.col("staff_id"))
-    r = join_null_safe(r, days, "day", "date")
-    r = join_null_safe(r, films, "inventory_id")
-    r = join_null_safe(r, stores, "staff_id", "sk_staff")
-    return r.select(
-        *[F.col(k) for k in FACT_KEYS], F.col("rental_id"),
-        (F.col("day_rows") * F.col("film_pairs") * F.col("store_pairs")).alias("weight"))
+class FactBridges:
+    """The three lookup sides of the fact, built once and reusable across batches."""
+
+    def __init__(self, inventory: DataFrame, dim_date: DataFrame, dim_film: DataFrame,
+                 dim_staff: DataFrame, dim_store: DataFrame, broadcast_rows: int | None = None):
+        from starwright.operators.joins import DEFAULT_BROADCAST_ROWS
+
+        limit = DEFAULT_BROADCAST_ROWS if broadcast_rows is None else broadcast_rows
+        # The date dimension holds one row per calendar day: bounded by the
+        # calendar, never by the data volume, so it is always broadcast.
+        self.days = F.broadcast(day_bridge(dim_date))
+        self.films = broadcast_if_bounded(film_bridge(inventory, dim_film), limit)
+        self.stores = broadcast_if_bounded(store_bridge(dim_staff, dim_store), limit)
+
+    def materialized(self) -> "FactBridges":
+        """Copy with each bridge checkpointed (for reuse by many micro-batches)."""
+        out = object.__new__(FactBridges)
+        out.days = F.broadcast(self.days.checkpoint(eager=True))
+        films = self.films.checkpoint(eager=True)
+        stores = self.stores.checkpoint(eager=True)
+        out.films = broadcast_if_bounded(films)
+        out.stores = broadcast_if_bounded(stores)
+        return out
+
+    def resolve(self, rental: DataFrame) -> DataFrame:
+        """Rentals joined to their day, film and store keys, with a combination weight.
+
+        Returns ``sk_customer, sk_date, sk_store, sk_film, sk_staff, rental_id,
+        weight`` where ``weight`` is the number of dimension-row combinations
+        the rental stands for. Rentals lacking any link are dropped.
+        """
+        r = rental.select(
+            F.col("rental_id"), F.col("customer_id").cast("bigint").alias("sk_customer"),
+            rental_day("rental_date").alias("day"), F.col("inventory_id"), F.col("staff_id"))
+        r = join_null_safe(r, self.days, "day", "date")
+        r = join_null_safe(r, self.films, "inventory_id")
+        r = join_null_safe(r, self.stores, "staff_id", "sk_staff")
+        return r.select(
+            *[F.col(k) for k in FACT_KEYS], F.col("rental_id"),
+            (F.col("day_rows") * F.col("film_pairs") * F.col("store_pairs")).alias("weight"))
+
+    def fact(self, rental: DataFrame) -> DataFrame:
+        """The fact rows of ``rental`` (see :func:`fact_rental`)."""
+        counted = (self.resolve(rental).dropna(subset=FACT_KEYS)
+                   .groupBy(*FACT_KEYS)
+                   .agg(F.sum(F.when(F.col("rental_id").isNotNull(), F.col("weight"))
+                              .otherwise(F.lit(0))).cast("bigint").alias("count_rentals")))
+        return counted.select(
+            F.col("sk_customer").cast("bigint"), F.col("sk_date").cast("int"),
+            F.col("sk_store").cast("bigint"), F.col("sk_film").cast("bigint"),
+            F.col("sk_staff").cast("bigint"), F.col("count_rentals"))
 
 
 def fact_rental(rental: DataFrame, inventory: DataFrame, dim_date: DataFrame,
@@ -131,16 +156,7 @@ def fact_rental(rental: DataFrame, inventory: DataFrame, dim_date: DataFrame,
     count 0. Groups with a NULL key are dropped. Customers are never checked
     against the customer table, so unknown customer ids are kept.
     """
-    resolved = resolved_rentals(rental, inventory, dim_date, dim_film, dim_staff, dim_store,
-                                broadcast_rows)
-    counted = (resolved.dropna(subset=FACT_KEYS)
-               .groupBy(*FACT_KEYS)
-               .agg(F.sum(F.when(F.col("rental_id").isNotNull(), F.col("weight")).otherwise(F.lit(0)))
-                    .cast("bigint").alias("count_rentals")))
-    return counted.select(
-        F.col("sk_customer").cast("bigint"), F.col("sk_date").cast("int"),
-        F.col("sk_store").cast("bigint"), F.col("sk_film").cast("bigint"),
-        F.col("sk_staff").cast("bigint"), F.col("count_rentals"))
+    return FactBridges(inventory, dim_date, dim_film, dim_staff, dim_store, broadcast_rows).fact(rental)
 
 
 # The star schema as SQL common table expressions over the source tables

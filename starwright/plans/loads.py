@@ -69,13 +69,24 @@ def _bucket(col: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
+CURRENT_TABLE_SCHEMA = ("rental_id bigint, rental_date timestamp_ntz, inventory_id bigint, "
+                        "customer_id bigint, return_date timestamp_ntz, staff_id bigint, "
+                        "last_update timestamp_ntz, bucket int")
+
+
 def write_current_rentals(current: DataFrame, warehouse: FolderWarehouse, name: str,
                           buckets: int = 64) -> None:
     """Write a current-state rental table in ``buckets`` hash buckets of rental_id."""
-    (current.withColumn("bucket", _bucket("rental_id", buckets))
+    (current.select(*RENTAL_COLUMNS).withColumn("bucket", _bucket("rental_id", buckets))
      .write.mode("overwrite").partitionBy("bucket").parquet(warehouse.path(name)))
 
 
+def read_current_rentals(warehouse: FolderWarehouse, name: str) -> DataFrame:
+    """The current-state rental table (empty when nothing was stored yet)."""
+    return warehouse.spark.read.schema(CURRENT_TABLE_SCHEMA).parquet(warehouse.path(name)) \
+        .select(*RENTAL_COLUMNS)
+
+
 def upsert_current_rentals(warehouse: FolderWarehouse, name: str, batch: DataFrame,
                            buckets: int = 64) -> DataFrame:
     """Merge changed rental rows into the current-state table by rental_id.
@@ -93,12 +104,12 @@ def upsert_current_rentals(warehouse: FolderWarehouse, name: str, batch: DataFra
         .withColumn("bucket", _bucket("rental_id", buckets))
     touched = [r[0] for r in changes.select("bucket").distinct().collect()]  # at most `buckets` values
     if touched:
-        stored = spark.read.parquet(path).where(F.col("bucket").isin(touched))
+        stored = spark.read.schema(CURRENT_TABLE_SCHEMA).parquet(path).where(F.col("bucket").isin(touched))
         merged = latest_version(stored.select(*RENTAL_COLUMNS, "bucket").unionByName(changes),
                                 "rental_id", "last_update").checkpoint(eager=True)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(path))
-    return spark.read.parquet(path).select(*RENTAL_COLUMNS)
+    return read_current_rentals(warehouse, name)
 
 
 def export_fact_by_month(fact: DataFrame, folder: str) -> DataFrame:
