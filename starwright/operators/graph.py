@@ -217,11 +217,12 @@ def _peel_levels(edges: DataFrame) -> DataFrame:
 def _closure(edges: DataFrame) -> DataFrame:
     """All ``(src, dst)`` pairs joined by a directed path of one or more edges."""
     base = _cut(edges.select("src", "dst").distinct())
+    step_edges = base.select(F.col("src").alias("mid"), F.col("dst").alias("next"))
     reach = base
     delta = base
     while True:
-        step = (delta.alias("p").join(base.alias("e"), F.col("p.dst") == F.col("e.src"))
-                .select(F.col("p.src").alias("src"), F.col("e.dst").alias("dst")).distinct())
+        step = (delta.join(step_edges, delta["dst"] == step_edges["mid"])
+                .select(delta["src"].alias("src"), step_edges["next"].alias("dst")).distinct())
         new = _cut(step.join(reach, ["src", "dst"], "left_anti"))
         if new.limit(1).count() == 0:
             return reach
