@@ -25,6 +25,7 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 def keep_if_bounded(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
+    max_rows = min(int(max_rows), 2**31 - 2)
     return df.limit(max_rows + 1).count() <= max_rows
 
 

@@ -98,23 +98,21 @@ class FactBridges:
 
     def __init__(self, inventory: DataFrame, dim_date: DataFrame, dim_film: DataFrame,
                  dim_staff: DataFrame, dim_store: DataFrame, broadcast_rows: int | None = None):
-        from starwright.operators.joins import DEFAULT_BROADCAST_ROWS
-
-        limit = DEFAULT_BROADCAST_ROWS if broadcast_rows is None else broadcast_rows
         # The date dimension holds one row per calendar day: bounded by the
         # calendar, never by the data volume, so it is always broadcast.
         self.days = F.broadcast(day_bridge(dim_date))
-        self.films = broadcast_if_bounded(film_bridge(inventory, dim_film), limit)
-        self.stores = broadcast_if_bounded(store_bridge(dim_staff, dim_store), limit)
+        self.films = film_bridge(inventory, dim_film)
+        self.stores = store_bridge(dim_staff, dim_store)
+        if broadcast_rows is not None:
+            self.films = broadcast_if_bounded(self.films, broadcast_rows)
+            self.stores = broadcast_if_bounded(self.stores, broadcast_rows)
 
     def materialized(self) -> "FactBridges":
         """Copy with each bridge checkpointed (for reuse by many micro-batches)."""
         out = object.__new__(FactBridges)
         out.days = F.broadcast(self.days.checkpoint(eager=True))
-        films = self.films.checkpoint(eager=True)
-        stores = self.stores.checkpoint(eager=True)
-        out.films = broadcast_if_bounded(films)
-        out.stores = broadcast_if_bounded(stores)
+        out.films = broadcast_if_bounded(self.films.checkpoint(eager=True))
+        out.stores = broadcast_if_bounded(self.stores.checkpoint(eager=True))
         return out
 
     def resolve(self, rental: DataFrame) -> DataFrame:
