@@ -2,18 +2,20 @@
 
 Work is split the way Spark scales it:
 
-1. **Weakly connected components** are found for the whole edge table with a
+1. **Small units are analysed whole.** When edges come in groups (one task
+   graph per ``dag_id``), every group of at most ``local_node_limit`` nodes is
+   analysed inside one task with ``applyInPandas`` (weak components by
+   union-find, Tarjan's strongly connected components, a topological pass and
+   reachability bitsets, all linear or near linear in the group size); Spark
+   spreads the groups over the cluster.
+2. **Weakly connected components** of a whole edge table are found with a
    distributed min-label algorithm: every node takes the smallest label among
    its neighbours (*hooking*), then labels are short-cut by pointer jumping
    (``label := label(label)``) until stable. A path of n nodes collapses in
-   about log2(n) rounds instead of n. Each round's labels are checkpointed, so
+   about log2(n) rounds instead of n, and labels seeded from the small groups
+   make most graphs converge at once. Each round's labels are checkpointed, so
    lineage stays short and lost executors recompute one round only.
-2. **Per-component analysis** (cycles, levels, downstream counts) runs on
-   each component separately. A component with at most ``local_node_limit``
-   nodes is analysed inside one task with ``applyInPandas`` (Tarjan's strongly
-   connected components, a topological pass and reachability bitsets, all
-   linear or near linear in the component size); Spark spreads the components
-   over the cluster. A larger component is never sent to one task: it takes an
+3. **Large units never go to one task.** A component above the limit takes an
    exact distributed path (source peeling for levels and acyclicity,
    semi-naive transitive closure for reachability), round by round.
 
@@ -43,13 +45,23 @@ def graph_nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` where ``component`` is the smallest node of its weak component."""
+def connected_components(edges: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
+    """``(node, component)`` where ``component`` is the smallest node of its weak component.
+
+    ``seeds`` may give ``(node, label)`` starting labels, each the smallest node
+    of a connected piece that contains the node (for example a component
+    within one task graph); nodes without a seed start from themselves.
+    """
     und = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
            .union(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
            .where(F.col("a") != F.col("b")).distinct())
     und = _cut(und)
-    labels = _cut(graph_nodes(edges).select("node", F.col("node").alias("label")))
+    labels = graph_nodes(edges).select("node", F.col("node").alias("label"))
+    if seeds is not None:
+        best = seeds.groupBy("node").agg(F.min("label").alias("seed"))
+        labels = labels.join(best, "node", "left").select(
+            "node", F.least("label", F.coalesce("seed", "label")).alias("label"))
+    labels = _cut(labels)
     while True:
         offers = (und.join(labels.withColumnRenamed("node", "a"), "a")
                   .groupBy(F.col("b").alias("node")).agg(F.min("label").alias("offer")))
@@ -74,6 +86,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 ANALYSIS_FIELDS = [
     T.StructField("node_key", T.LongType()),
+    T.StructField("weak_component", T.LongType()),
     T.StructField("on_cycle", T.BooleanType()),
     T.StructField("level", T.IntegerType()),
     T.StructField("downstream", T.LongType()),
@@ -104,6 +117,24 @@ def analyze_edge_arrays(src, dst) -> pd.DataFrame:
     self_loop = np.zeros(n, dtype=bool)
     self_loop[s[s == d]] = True
 
+    # Weak components by union-find; each is named by its smallest node.
+    parent = list(range(n))
+
+    def find(x: int) -> int:
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in zip(s.tolist(), d.tolist()):
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            if ra < rb:
+                parent[rb] = ra
+            else:
+                parent[ra] = rb
+    weak = [int(keys[find(v)]) for v in range(n)]
+
     # Tarjan's strongly connected components, iterative. Components come out
     # in reverse topological order (sinks first).
     index = [-1] * n
@@ -186,6 +217,7 @@ def analyze_edge_arrays(src, dst) -> pd.DataFrame:
         level = lv
     return pd.DataFrame({
         "node_key": keys,
+        "weak_component": np.asarray(weak, dtype=np.int64),
         "on_cycle": on_cycle,
         "level": pd.array(level, dtype="Int32"),
         "downstream": np.asarray(downstream, dtype=np.int64),
@@ -245,59 +277,94 @@ def _analyze_distributed(edges: DataFrame) -> DataFrame:
     return out
 
 
-def analyze_graph(edges: DataFrame, graph_column: str | None = None,
-                  local_node_limit: int = DEFAULT_LOCAL_NODE_LIMIT) -> DataFrame:
-    """Per node: ``[graph,] node, component, on_cycle, level, downstream, component_acyclic``.
+def _group_sizes(edges: DataFrame, group: str) -> DataFrame:
+    nodes = edges.select(group, F.explode(F.array("src", "dst")).alias("node")).distinct()
+    return nodes.groupBy(group).agg(F.count(F.lit(1)).alias("size"))
 
-    ``edges`` has bigint columns ``src`` and ``dst`` (non-NULL) and, when
-    ``graph_column`` is given, a column naming the graph each edge belongs to;
-    a node is then identified by (graph, id), so equal ids in two graphs are
-    different nodes. ``level`` is NULL for every node of a component that
-    contains a cycle.
-    """
-    gcols = [graph_column] if graph_column else []
-    edges = edges.select(*gcols, "src", "dst").distinct()
+
+def _analyze_groups(edges: DataFrame, group: str) -> DataFrame:
+    """Run :func:`analyze_edge_arrays` once per group of edges (one task per group)."""
+    out_schema = T.StructType([T.StructField(group, edges.schema[group].dataType)] + ANALYSIS_FIELDS)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        res = analyze_edge_arrays(pdf["src"].to_numpy(), pdf["dst"].to_numpy())
+        res.insert(0, group, [pdf[group].iloc[0]] * len(res))
+        return res
+
+    return edges.select(group, "src", "dst").groupBy(group).applyInPandas(run, out_schema)
+
+
+def _analyze_large(edges: DataFrame, graph_column: str | None) -> DataFrame:
+    """The distributed path: components, then cycles, levels and reachability by rounds."""
     if graph_column:
         keyed = edges.select(F.struct(graph_column, F.col("src").alias("id")).alias("src"),
                              F.struct(graph_column, F.col("dst").alias("id")).alias("dst"))
     else:
-        keyed = edges
+        keyed = edges.select("src", "dst")
     comps = connected_components(keyed)
-    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    tagged = _cut(keyed.join(comps.withColumnRenamed("node", "src"), "src").join(sizes, "component"))
+    dist = _analyze_distributed(keyed).join(comps, "node")
+    acyc = dist.groupBy("component").agg((~F.max("on_cycle")).alias("component_acyclic"))
+    dist = dist.join(acyc, "component")
 
     def plain(c):
         return F.col(c)["id"] if graph_column else F.col(c)
 
-    small = tagged.where(F.col("size") <= local_node_limit) \
-        .select("component", plain("src").alias("s"), plain("dst").alias("d"))
-    large = tagged.where(F.col("size") > local_node_limit).select("src", "dst")
-
-    comp_type = tagged.schema["component"].dataType
-    out_schema = T.StructType([T.StructField("component", comp_type)] + ANALYSIS_FIELDS)
+    return dist.select(
+        *([F.col("node")[graph_column].alias(graph_column)] if graph_column else []),
+        plain("node").alias("node"), plain("component").alias("component"), "on_cycle",
+        F.when(F.col("component_acyclic"), F.col("level")).cast("int").alias("level"),
+        F.col("downstream").cast("bigint"), "component_acyclic")
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        res = analyze_edge_arrays(pdf["s"].to_numpy(), pdf["d"].to_numpy())
-        res.insert(0, "component", [pdf["component"].iloc[0]] * len(res))
-        return res
 
-    # Within one component every node has the same graph, so the plain id is a
-    # unique key there and the graph is read back from the component.
-    local = small.groupBy("component").applyInPandas(run, out_schema).select(
-        *([F.col("component")[graph_column].alias(graph_column)] if graph_column else []),
-        F.col("node_key").alias("node"), "component", "on_cycle", "level", "downstream",
-        "component_acyclic")
+def analyze_graph(edges: DataFrame, graph_column: str | None = None,
+                  local_node_limit: int = DEFAULT_LOCAL_NODE_LIMIT,
+                  hint_column: str | None = None) -> DataFrame:
+    """Per node: ``[graph,] node, component, on_cycle, level, downstream, component_acyclic``.
 
+    ``edges`` has bigint columns ``src`` and ``dst`` (non-NULL). With
+    ``graph_column``, every value of that column is a graph of its own and a
+    node is identified by (graph, id). Without it, all edges form one graph;
+    ``hint_column`` may then name a column that groups edges into pieces that
+    are usually whole components (such as the task graph of each edge), which
+    only speeds up the component search.
+
+    ``component`` is the smallest node of the node's weak component (within
+    its graph). ``level`` is the longest path ending at the node and is NULL
+    when the analysed unit (a graph, or a component when no graph column is
+    given) contains a cycle. ``downstream`` counts the other nodes reachable
+    from the node.
+    """
+    if graph_column:
+        edges = edges.select(graph_column, "src", "dst").distinct()
+        sizes = _group_sizes(edges, graph_column)
+        tagged = _cut(edges.join(sizes, graph_column))
+        small = tagged.where(F.col("size") <= local_node_limit)
+        local = _analyze_groups(small, graph_column).select(
+            graph_column, F.col("node_key").alias("node"), F.col("weak_component").alias("component"),
+            "on_cycle", "level", "downstream", "component_acyclic")
+        large = tagged.where(F.col("size") > local_node_limit).select(graph_column, "src", "dst")
+        if large.limit(1).count() == 0:
+            return local
+        return local.unionByName(_analyze_large(large, graph_column))
+
+    hinted = edges.select(*([hint_column] if hint_column else []), "src", "dst").distinct()
+    plain_edges = _cut(hinted.select("src", "dst").distinct())
+    seeds = None
+    if hint_column:
+        sizes = _group_sizes(hinted, hint_column)
+        pieces = hinted.join(sizes, hint_column).where(F.col("size") <= local_node_limit)
+        seeds = _analyze_groups(pieces, hint_column).select(
+            F.col("node_key").alias("node"), F.col("weak_component").alias("label"))
+    comps = connected_components(plain_edges, seeds)
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    tagged = _cut(plain_edges.join(comps.withColumnRenamed("node", "src"), "src").join(sizes, "component"))
+    small = tagged.where(F.col("size") <= local_node_limit).select("component", "src", "dst")
+    local = _analyze_groups(small, "component").select(
+        F.col("node_key").alias("node"), "component", "on_cycle", "level", "downstream", "component_acyclic")
+    large = tagged.where(F.col("size") > local_node_limit).select("src", "dst")
     if large.limit(1).count() == 0:
         return local
-    dist = _analyze_distributed(large).join(comps, "node")
-    acyc = dist.groupBy("component").agg((~F.max("on_cycle")).alias("component_acyclic"))
-    dist = dist.join(acyc, "component").select(
-        *([F.col("node")[graph_column].alias(graph_column)] if graph_column else []),
-        (plain("node")).alias("node"), "component", "on_cycle",
-        F.when(F.col("component_acyclic"), F.col("level")).cast("int").alias("level"),
-        "downstream", "component_acyclic")
-    return local.unionByName(dist)
+    return local.unionByName(_analyze_large(large, None))
 
 
 __all__ = ["analyze_edge_arrays", "analyze_graph", "connected_components", "graph_nodes",

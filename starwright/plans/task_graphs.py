@@ -22,6 +22,13 @@ def task_edges(task_edge: DataFrame, per_graph: bool = False) -> DataFrame:
             .select(*cols).distinct())
 
 
+def _whole_table_edges(task_edge: DataFrame) -> DataFrame:
+    """Distinct non-NULL edges with their graph as a grouping hint."""
+    cols = ["dag_id", F.col("src_task").alias("src"), F.col("dst_task").alias("dst")]
+    return (task_edge.where(F.col("src_task").isNotNull() & F.col("dst_task").isNotNull())
+            .select(*cols).distinct())
+
+
 def graph_summary(task_edge: DataFrame) -> DataFrame:
     """One row: node count, distinct edge count, and whether there is no edge."""
     e = task_edges(task_edge)
@@ -31,9 +38,21 @@ def graph_summary(task_edge: DataFrame) -> DataFrame:
     return counted.select("n_nodes", "n_edges", (F.col("n_edges") == 0).alias("is_empty"))
 
 
-def task_components(task_edge: DataFrame) -> DataFrame:
-    """Every task with the smallest task id of its weakly connected component."""
-    return connected_components(task_edges(task_edge)) \
+def task_components(task_edge: DataFrame, local_node_limit: int = DEFAULT_LOCAL_NODE_LIMIT) -> DataFrame:
+    """Every task with the smallest task id of its weakly connected component.
+
+    The graph id is ignored (an edge between two graphs merges them); it only
+    seeds the search with each graph's own components, so that it converges
+    in one round when no edge crosses graphs.
+    """
+    from starwright.operators.graph import _analyze_groups, _group_sizes
+
+    hinted = _whole_table_edges(task_edge)
+    sizes = _group_sizes(hinted, "dag_id")
+    pieces = hinted.join(sizes, "dag_id").where(F.col("size") <= local_node_limit)
+    seeds = _analyze_groups(pieces, "dag_id").select(F.col("node_key").alias("node"),
+                                                    F.col("weak_component").alias("label"))
+    return connected_components(hinted.select("src", "dst").distinct(), seeds) \
         .select(F.col("node").alias("task_id"), F.col("component").alias("component_id"))
 
 
@@ -46,7 +65,8 @@ def graph_is_weakly_connected(task_edge: DataFrame) -> DataFrame:
 
 def graph_is_acyclic(task_edge: DataFrame, local_node_limit: int = DEFAULT_LOCAL_NODE_LIMIT) -> DataFrame:
     """One row: false when some task reaches itself along the edges."""
-    nodes = analyze_graph(task_edges(task_edge), local_node_limit=local_node_limit)
+    nodes = analyze_graph(_whole_table_edges(task_edge), local_node_limit=local_node_limit,
+                          hint_column="dag_id")
     return nodes.agg(F.coalesce(~F.max("on_cycle"), F.lit(True)).alias("is_acyclic"))
 
 

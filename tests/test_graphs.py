@@ -115,3 +115,22 @@ def test_per_graph_checks_keep_graphs_apart(spark):
     assert {r["dag_id"]: r["longest_path"] for r in G.dag_critical_path(te).collect()} == {1: 2, 3: 1}
     down = {(r["dag_id"], r["task_id"]): r["downstream"] for r in G.task_downstream_counts(te).collect()}
     assert down[(1, 1)] == 2 and down[(2, 1)] == 1 and down[(3, 3)] == 1
+
+
+def test_per_graph_distributed_path_equals_local_path(spark):
+    rows = [(g, a, b) for g, edges in enumerate(GRAPHS) for a, b in sorted(set(edges))]
+    df = spark.createDataFrame(rows, "g bigint, src bigint, dst bigint")
+
+    def collect(limit):
+        out = analyze_graph(df, "g", local_node_limit=limit)
+        return Counter(tuple(r) for r in out.select("g", "node", "component", "on_cycle", "downstream").collect())
+    assert collect(0) == collect(10_000)
+
+
+def test_whole_table_components_ignore_graph_ids(spark):
+    # An edge joins graph 1 to graph 2, so their tasks form one component.
+    rows = [(1, 1, 2), (1, 2, 3), (2, 10, 11), (2, 3, 10), (3, 20, 21)]
+    te = spark.createDataFrame(rows, EDGE_SCHEMA)
+    got = {r["task_id"]: r["component_id"] for r in G.task_components(te).collect()}
+    assert got == {1: 1, 2: 1, 3: 1, 10: 1, 11: 1, 20: 20, 21: 20}
+    assert tuple(G.graph_is_weakly_connected(te).first()) == (2, False)
