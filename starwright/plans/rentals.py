@@ -32,13 +32,14 @@ def customer_current(renter: DataFrame) -> DataFrame:
 def customers_without_rentals(renter: DataFrame, rental: DataFrame) -> DataFrame:
     """Customers of the customer table that no rental row refers to."""
     renters = renter.select("customer_id").distinct()
-    rented = rental.select("customer_id").where(F.col("customer_id").isNotNull())
+    # Distinct first: a customer with millions of rentals sends one row per partition.
+    rented = rental.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
     return renters.join(rented, "customer_id", "left_anti")
 
 
 def films_never_rented(film: DataFrame, inventory: DataFrame, rental: DataFrame) -> DataFrame:
     """Films with no rental of any of their copies (films without copies included)."""
-    rented_copies = rental.select("inventory_id").where(F.col("inventory_id").isNotNull())
+    rented_copies = rental.select("inventory_id").where(F.col("inventory_id").isNotNull()).distinct()
     rented_films = (inventory.select("inventory_id", "film_id")
                     .join(rented_copies, "inventory_id", "left_semi")
                     .select("film_id").where(F.col("film_id").isNotNull()))
@@ -113,7 +114,8 @@ def rental_orphans(rental: DataFrame, inventory: DataFrame, renter: DataFrame,
     The three reference columns are unpivoted into ``(column_name, value)`` and
     checked with one anti-join against the known ids of all three tables.
     """
-    refs = rental.select("rental_id", F.explode(F.array(
+    refs = rental.select("rental_id", "inventory_id", "customer_id", "staff_id").distinct() \
+        .select("rental_id", F.explode(F.array(
         F.struct(F.lit("inventory_id").alias("column_name"), F.col("inventory_id").alias("value")),
         F.struct(F.lit("customer_id").alias("column_name"), F.col("customer_id").alias("value")),
         F.struct(F.lit("staff_id").alias("column_name"), F.col("staff_id").alias("value")),
@@ -150,10 +152,15 @@ def approx_monthly_active_customers(rental: DataFrame, rsd: float = 0.01) -> Dat
 
 
 def film_rental_credits(rental: DataFrame, inventory: DataFrame) -> DataFrame:
-    """``(film_id, credits)``: rental rows credited to each distinct film of their copy."""
+    """``(film_id, credits)``: rental rows credited to each distinct film of their copy.
+
+    Rentals are first counted per copy (a partial aggregate, so a hot copy
+    costs one row per partition), and only those counts are joined to films.
+    """
     copy_films = inventory.select("inventory_id", "film_id").where(F.col("film_id").isNotNull()).distinct()
-    return (rental.select("inventory_id").join(copy_films, "inventory_id")
-            .groupBy("film_id").agg(F.count(F.lit(1)).alias("credits")))
+    per_copy = rental.groupBy("inventory_id").agg(F.count(F.lit(1)).alias("n"))
+    return (per_copy.join(copy_films, "inventory_id")
+            .groupBy("film_id").agg(F.sum("n").alias("credits")))
 
 
 def approx_top_films(rental: DataFrame, inventory: DataFrame, share: float = 0.005,
