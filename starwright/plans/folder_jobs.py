@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starwright.plans import quality, rentals, reports
+from starwright.plans import quality, rentals, reports, task_graphs
 from starwright.plans import dimensions as dims
 from starwright.plans.star import build_dimensions, build_star
 from starwright.sources.locations import fresh_folder
@@ -144,6 +144,10 @@ def rentals_yoy_growth_job(spark, folder):
     return reports.rentals_yoy_growth(_star(spark, folder).fact_rental)
 
 
+def staff_rental_share_job(spark, folder):
+    return reports.staff_rental_share(_star(spark, folder).fact_rental)
+
+
 def approx_distinct_customers_by_store_job(spark, folder):
     return reports.approx_distinct_customers_by_store(_star(spark, folder).fact_rental)
 
@@ -197,6 +201,10 @@ def calendar_gaps_job(spark, folder):
     return rentals.calendar_gaps(read_parquet_table(spark, folder, "rental"))
 
 
+def late_rental_arrivals_job(spark, folder):
+    return rentals.late_rental_arrivals(read_parquet_table(spark, folder, "rental"))
+
+
 def approx_monthly_active_customers_job(spark, folder):
     return rentals.approx_monthly_active_customers(read_parquet_table(spark, folder, "rental"))
 
@@ -247,47 +255,38 @@ def _edges(spark, folder):
 
 
 def graph_summary_job(spark, folder):
-    from starwright.plans import task_graphs
     return task_graphs.graph_summary(_edges(spark, folder))
 
 
 def graph_is_acyclic_job(spark, folder):
-    from starwright.plans import task_graphs
     return task_graphs.graph_is_acyclic(_edges(spark, folder))
 
 
 def graph_is_weakly_connected_job(spark, folder):
-    from starwright.plans import task_graphs
     return task_graphs.graph_is_weakly_connected(_edges(spark, folder))
 
 
 def task_components_job(spark, folder):
-    from starwright.plans import task_graphs
     return task_graphs.task_components(_edges(spark, folder))
 
 
 def dag_checks_job(spark, folder):
-    from starwright.plans import task_graphs
     return task_graphs.dag_checks(_edges(spark, folder))
 
 
 def task_levels_job(spark, folder):
-    from starwright.plans import task_graphs
     return task_graphs.task_levels(_edges(spark, folder))
 
 
 def dag_cycle_tasks_job(spark, folder):
-    from starwright.plans import task_graphs
     return task_graphs.dag_cycle_tasks(_edges(spark, folder))
 
 
 def task_downstream_counts_job(spark, folder):
-    from starwright.plans import task_graphs
     return task_graphs.task_downstream_counts(_edges(spark, folder))
 
 
 def dag_critical_path_job(spark, folder):
-    from starwright.plans import task_graphs
     return task_graphs.dag_critical_path(_edges(spark, folder))
 
 

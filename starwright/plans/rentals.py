@@ -268,3 +268,30 @@ FIRST_QUARTER_2023_RENTALS_SQL = (
     "SELECT rental_id, rental_date, inventory_id, customer_id, staff_id FROM rental "
     "WHERE rental_date >= TIMESTAMP '2023-01-01 00:00:00' AND rental_date < TIMESTAMP '2023-04-01 00:00:00'"
 )
+
+
+def late_rental_arrivals(rental: DataFrame, late_after_hours: float = 24.0) -> DataFrame:
+    """Per rental day: rental rows, rows that arrived late, and the largest delay in days.
+
+    A row records a rental (or, once returned, its return); it is late when
+    its ``last_update`` comes more than ``late_after_hours`` after the event it
+    records. Late rows are what forces an incremental load to revisit old days.
+    """
+    recorded = F.coalesce(F.col("return_date"), F.col("rental_date"))
+    lag = hours_between("last_update", recorded)
+    return (rental.where(F.col("rental_date").isNotNull())
+            .groupBy(rental_day("rental_date").alias("date"))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("rental_rows"),
+                 F.count_if(lag > late_after_hours).cast("bigint").alias("late_rows"),
+                 (F.max(lag) / 24.0).alias("max_delay_days")))
+
+
+LATE_RENTAL_ARRIVALS_SQL = """
+SELECT CAST(rental_date AS DATE) AS date, CAST(count(*) AS BIGINT) AS rental_rows,
+       CAST(count(*) FILTER (WHERE date_diff('microsecond', coalesce(return_date, rental_date), last_update)
+                             / 3600000000.0 > 24) AS BIGINT) AS late_rows,
+       max(date_diff('microsecond', coalesce(return_date, rental_date), last_update) / 3600000000.0) / 24.0
+         AS max_delay_days
+FROM rental WHERE rental_date IS NOT NULL
+GROUP BY 1
+"""

@@ -275,3 +275,23 @@ SELECT a.sk_store, a.year, a.rentals, b.rentals AS prev_rentals,
             ELSE CAST(a.rentals AS DOUBLE) / b.rentals - 1 END AS growth
 FROM yearly a LEFT JOIN yearly b ON a.sk_store = b.sk_store AND b.year = a.year - 1
 """)
+
+
+def staff_rental_share(fact: DataFrame) -> DataFrame:
+    """Per store and staff member: rentals and their share of the store's rentals.
+
+    Exposes accounts (such as a self-service kiosk) that carry a large part of
+    a store's rentals. The window's partitions are one store's staff.
+    """
+    per = fact.groupBy("sk_store", "sk_staff").agg(F.sum("count_rentals").cast("bigint").alias("rentals"))
+    total = F.sum("rentals").over(Window.partitionBy("sk_store"))
+    share = F.when(total == 0, F.lit(None)).otherwise(F.col("rentals") / total)
+    return per.select("sk_store", "sk_staff", "rentals", share.cast("double").alias("share"))
+
+
+STAFF_RENTAL_SHARE_SQL = star_sql("""
+SELECT sk_store, sk_staff, rentals,
+       CASE WHEN sum(rentals) OVER (PARTITION BY sk_store) = 0 THEN NULL
+            ELSE CAST(rentals AS DOUBLE) / sum(rentals) OVER (PARTITION BY sk_store) END AS share
+FROM (SELECT sk_store, sk_staff, CAST(sum(count_rentals) AS BIGINT) AS rentals FROM fact_rental GROUP BY 1, 2) t
+""")

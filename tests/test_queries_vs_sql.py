@@ -58,6 +58,8 @@ CASES = {
     "dag_cycle_tasks": (folder_jobs.dag_cycle_tasks_job, task_graphs.DAG_CYCLE_TASKS_SQL),
     "task_downstream_counts": (folder_jobs.task_downstream_counts_job, task_graphs.TASK_DOWNSTREAM_COUNTS_SQL),
     "star_schema_load": (folder_jobs.star_schema_load_job, warehouse.STAR_SCHEMA_LOAD_SQL),
+    "staff_rental_share": (folder_jobs.staff_rental_share_job, reports.STAFF_RENTAL_SHARE_SQL),
+    "late_rental_arrivals": (folder_jobs.late_rental_arrivals_job, rentals.LATE_RENTAL_ARRIVALS_SQL),
     "fact_rental_folder_export": (folder_jobs.fact_rental_folder_export_job, loads.FACT_RENTAL_FOLDER_EXPORT_SQL),
 }
 
