@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starwright.plans import quality, rentals, reports, task_graphs
 from starwright.plans import dimensions as dims
+from starwright.plans.loads import export_fact_by_month, run_source_query
+from starwright.plans.rentals import FIRST_QUARTER_2023_RENTALS_SQL
 from starwright.plans.star import build_dimensions, build_star
+from starwright.plans.warehouse import load_star_schema
 from starwright.sources.locations import fresh_folder
 from starwright.sources.sinks import FolderWarehouse
 from starwright.sources.tables import read_parquet_sources, read_parquet_table
@@ -294,20 +297,16 @@ def dag_critical_path_job(spark, folder):
 
 def star_schema_load_job(spark, folder, warehouse: str | None = None):
     """Full refresh of the six warehouse tables; returns rows written per table."""
-    from starwright.plans.warehouse import load_star_schema
     return load_star_schema(spark, _sources(spark, folder), _warehouse(spark, warehouse))
 
 
 def fact_rental_folder_export_job(spark, folder, target: str | None = None):
     """Write the fact laid out by year and month and read the folder back."""
-    from starwright.plans.loads import export_fact_by_month
     return export_fact_by_month(build_star(_sources(spark, folder)).fact_rental,
                                 target or fresh_folder(spark, "fact-by-month"))
 
 
 def rental_source_query_job(spark, folder):
     """The rentals of the first quarter of 2023, by sending a SQL text to the source."""
-    from starwright.plans.loads import run_source_query
-    from starwright.plans.rentals import FIRST_QUARTER_2023_RENTALS_SQL
     return run_source_query(spark, {"rental": f"{folder.rstrip('/')}/rental.parquet"},
                             FIRST_QUARTER_2023_RENTALS_SQL)

@@ -1,5 +1,7 @@
 """Every batch job against its reference SQL, run by DuckDB over the same Parquet tables."""
 
+import os
+
 import pytest
 
 from starwright.plans import dimensions as dims
@@ -63,6 +65,7 @@ CASES = {
     "fact_rental_folder_export": (folder_jobs.fact_rental_folder_export_job, loads.FACT_RENTAL_FOLDER_EXPORT_SQL),
 }
 
+# "odd" holds the tables with extra NULLs, repeated rows and repeated keys.
 SCALES = ["sf0.01", "odd"]
 
 
@@ -71,4 +74,6 @@ SCALES = ["sf0.01", "odd"]
 def test_job_matches_reference_sql(spark, name, scale):
     job, sql = CASES[name]
     folder = data_dir(scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables under TEST_DATA_DIR")
     assert_same_rows(job(spark, folder), folder, sql)
