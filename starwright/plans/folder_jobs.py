@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starwright.plans import quality, rentals, reports, task_graphs
 from starwright.plans import dimensions as dims
-from starwright.plans.loads import export_fact_by_month, run_source_query
+from starwright.plans.loads import current_customers_table, export_fact_by_month, run_source_query
 from starwright.plans.rentals import FIRST_QUARTER_2023_RENTALS_SQL
 from starwright.plans.star import build_dimensions, build_star
 from starwright.plans.warehouse import load_star_schema
@@ -161,8 +161,12 @@ def rental_current_job(spark, folder):
     return rentals.rental_current(read_parquet_table(spark, folder, "rental"))
 
 
-def customer_current_job(spark, folder):
-    return rentals.customer_current(read_parquet_table(spark, folder, "renter"))
+def customer_current_job(spark, folder, warehouse: str | None = None):
+    """Upsert the customer extract into a current customer table, one row per customer."""
+    table = current_customers_table(_warehouse(spark, warehouse), "customer_current")
+    renter = read_parquet_table(spark, folder, "renter")
+    table.write(renter.limit(0))
+    return table.upsert(renter)
 
 
 def customers_without_rentals_job(spark, folder):

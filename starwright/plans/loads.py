@@ -4,9 +4,9 @@
   fact table without rewriting earlier rows.
 * :func:`refresh_fact_days` keeps the fact stored by ``sk_date`` and rebuilds
   only the days that new rental rows touch (dynamic partition overwrite).
-* :func:`upsert_current_rentals` merges a batch of changed rental rows into a
-  current-state rental table stored in hash buckets of ``rental_id``; only the
-  buckets the batch touches are rewritten.
+* :class:`CurrentStateTable` keeps one current row per key (rentals,
+  customers) in hash buckets of the key and merges batches of changed rows
+  into it, rewriting only the buckets a batch touches.
 * :func:`export_fact_by_month` writes the fact as files laid out by year and
   month of the rental day.
 * :func:`run_source_query` sends a SQL text to the source unchanged.
@@ -79,47 +79,88 @@ def _bucket(col: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
-CURRENT_TABLE_SCHEMA = ("rental_id bigint, rental_date timestamp_ntz, inventory_id bigint, "
-                        "customer_id bigint, return_date timestamp_ntz, staff_id bigint, "
-                        "last_update timestamp_ntz, bucket int")
+class CurrentStateTable:
+    """A current-state table: one row per key, the version with the greatest version column.
+
+    The table is stored as Parquet in ``buckets`` hash buckets of the key, so a
+    merge reads and rewrites only the buckets its batch touches.
+    """
+
+    def __init__(self, warehouse: FolderWarehouse, name: str, key: str, version: str,
+                 schema: str, buckets: int = 64):
+        self.warehouse, self.name, self.key, self.version = warehouse, name, key, version
+        self.schema, self.buckets = schema, buckets
+        self.columns = [part.strip().split(" ")[0] for part in schema.split(",")]
+
+    @property
+    def path(self) -> str:
+        return self.warehouse.path(self.name)
+
+    def _stored(self) -> DataFrame:
+        return self.warehouse.spark.read.schema(self.schema + ", bucket int").parquet(self.path)
+
+    def write(self, current: DataFrame) -> None:
+        """Replace the whole table with ``current`` (already one row per key)."""
+        (current.select(*self.columns).withColumn("bucket", _bucket(self.key, self.buckets))
+         .write.mode("overwrite").partitionBy("bucket").parquet(self.path))
+
+    def read(self) -> DataFrame:
+        """The table's rows (empty when nothing was stored yet)."""
+        return self._stored().select(*self.columns)
+
+    def upsert(self, batch: DataFrame) -> DataFrame:
+        """Merge a batch of changed rows by key and return the table's final rows.
+
+        For every key in ``batch`` its latest batch row replaces the stored row
+        when that is older by the version column and is inserted when the key
+        is new; other rows stay. Applying the same batch again changes nothing,
+        and an older version arriving late never replaces a newer one. The
+        merged buckets are checkpointed first, so the overwrite never reads the
+        files it replaces.
+        """
+        changes = latest_version(batch.select(*self.columns), self.key, self.version) \
+            .withColumn("bucket", _bucket(self.key, self.buckets))
+        touched = [r[0] for r in changes.select("bucket").distinct().collect()]  # at most `buckets` values
+        if touched:
+            stored = self._stored().where(F.col("bucket").isin(touched))
+            merged = latest_version(stored.unionByName(changes), self.key, self.version).checkpoint(eager=True)
+            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("bucket").parquet(self.path))
+        return self.read()
+
+
+RENTAL_TABLE_SCHEMA = ("rental_id bigint, rental_date timestamp_ntz, inventory_id bigint, "
+                       "customer_id bigint, return_date timestamp_ntz, staff_id bigint, last_update timestamp_ntz")
+CUSTOMER_TABLE_SCHEMA = ("customer_id bigint, store_id bigint, first_name string, last_name string, "
+                         "email string, address_id bigint, active int, last_update timestamp_ntz")
+
+
+def current_rentals_table(warehouse: FolderWarehouse, name: str, buckets: int = 64) -> CurrentStateTable:
+    """The current-state rental table ``name``, keyed by rental_id and versioned by last_update."""
+    return CurrentStateTable(warehouse, name, "rental_id", "last_update", RENTAL_TABLE_SCHEMA, buckets)
+
+
+def current_customers_table(warehouse: FolderWarehouse, name: str, buckets: int = 64) -> CurrentStateTable:
+    """The current-state customer table ``name``, keyed by customer_id and versioned by last_update."""
+    return CurrentStateTable(warehouse, name, "customer_id", "last_update", CUSTOMER_TABLE_SCHEMA, buckets)
 
 
 def write_current_rentals(current: DataFrame, warehouse: FolderWarehouse, name: str,
                           buckets: int = 64) -> None:
     """Write a current-state rental table in ``buckets`` hash buckets of rental_id."""
-    (current.select(*RENTAL_COLUMNS).withColumn("bucket", _bucket("rental_id", buckets))
-     .write.mode("overwrite").partitionBy("bucket").parquet(warehouse.path(name)))
+    current_rentals_table(warehouse, name, buckets).write(current)
 
 
 def read_current_rentals(warehouse: FolderWarehouse, name: str) -> DataFrame:
     """The current-state rental table (empty when nothing was stored yet)."""
-    return warehouse.spark.read.schema(CURRENT_TABLE_SCHEMA).parquet(warehouse.path(name)) \
-        .select(*RENTAL_COLUMNS)
+    return current_rentals_table(warehouse, name).read()
 
 
 def upsert_current_rentals(warehouse: FolderWarehouse, name: str, batch: DataFrame,
                            buckets: int = 64) -> DataFrame:
-    """Merge changed rental rows into the current-state table by rental_id.
-
-    For every rental_id in ``batch`` its latest batch row replaces the stored
-    row when that is older by ``last_update`` and is inserted when the id is
-    new; other rows stay. Applying the same batch again changes nothing.
-    Only the hash buckets the batch touches are read and rewritten; the merged
-    buckets are checkpointed first, so the overwrite never reads the files it
-    replaces. Returns the table's final rows.
-    """
-    spark = warehouse.spark
-    path = warehouse.path(name)
-    changes = latest_version(batch.select(*RENTAL_COLUMNS), "rental_id", "last_update") \
-        .withColumn("bucket", _bucket("rental_id", buckets))
-    touched = [r[0] for r in changes.select("bucket").distinct().collect()]  # at most `buckets` values
-    if touched:
-        stored = spark.read.schema(CURRENT_TABLE_SCHEMA).parquet(path).where(F.col("bucket").isin(touched))
-        merged = latest_version(stored.select(*RENTAL_COLUMNS, "bucket").unionByName(changes),
-                                "rental_id", "last_update").checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(path))
-    return read_current_rentals(warehouse, name)
+    """Merge changed rental rows into the current-state table by rental_id (see
+    :meth:`CurrentStateTable.upsert`); returns the table's final rows."""
+    return current_rentals_table(warehouse, name, buckets).upsert(batch)
 
 
 def export_fact_by_month(fact: DataFrame, folder: str) -> DataFrame:
