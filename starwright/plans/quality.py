@@ -46,23 +46,52 @@ CHECK_SCHEMA = "table_name string, column_name string, rule string, violations b
 
 INT_MIN, INT_MAX = -2147483648, 2147483647
 
+# Declared type names and the Spark type a value must fit.
+DECLARED_TYPES = {"int": "int", "bigint": "bigint", "text": None, "date": "date", "timestamp": "timestamp_ntz"}
 
-def _check_table(df: DataFrame, table: str, checks: list[tuple[str, str, F.Column]],
-                 missing: list[str]) -> DataFrame:
-    """One aggregate over ``df`` counting each rule; rows with violations > 0."""
-    spark = df.sparkSession
-    aggs = [F.count(F.lit(1)).alias("_rows")] + [F.count_if(cond).alias(f"_c{i}")
-                                                 for i, (_, _, cond) in enumerate(checks)]
-    counted = df.agg(*aggs)
-    stacked = counted.select(F.explode(F.array(
-        *[F.struct(F.lit(col).alias("column_name"), F.lit(rule).alias("rule"),
-                   F.col(f"_c{i}").cast("bigint").alias("violations"))
-          for i, (col, rule, _) in enumerate(checks)],
-        *[F.struct(F.lit(col).alias("column_name"), F.lit("missing").alias("rule"),
-                   F.col("_rows").cast("bigint").alias("violations")) for col in missing],
-    )).alias("v")) if (checks or missing) else None
-    if stacked is None:
-        return spark.createDataFrame([], CHECK_SCHEMA)
+
+def column_contract_check(df: DataFrame, table: str, declared: list[tuple[str, str, int | None]],
+                          null_rule: str = "not_null", unique_column: str | None = None) -> DataFrame:
+    """Check ``df`` against declared ``(column, type, text length limit)`` triples.
+
+    Rules, counted in one aggregate over the table:
+
+    * ``missing``: a declared column is absent (violations = row count);
+    * ``null_rule`` (default ``not_null``): rows where the column is NULL;
+    * ``type``: non-NULL values that do not fit the declared type (for
+      ``int``, values outside the 32-bit range);
+    * ``max_length``: text longer than its limit, in characters;
+    * ``repeated`` (only for ``unique_column``): rows minus distinct non-NULL
+      values minus NULL rows.
+
+    Returns ``(table_name, column_name, rule, violations)`` for rules with
+    violations above 0. Column names match case-insensitively.
+    """
+    cols = {c.lower(): c for c in df.columns}
+    rules: list[tuple[str, str, F.Column]] = []
+    missing = []
+    for name, kind, limit in declared:
+        if name.lower() not in cols:
+            missing.append(name)
+            continue
+        c = F.col(f"`{cols[name.lower()]}`")
+        rules.append((name, null_rule, F.count_if(c.isNull())))
+        target = DECLARED_TYPES.get(kind)
+        if target is not None and df.schema[cols[name.lower()]].dataType.simpleString() != target:
+            rules.append((name, "type", F.count_if(c.isNotNull() & c.try_cast(target).isNull())))
+        if limit is not None:
+            rules.append((name, "max_length", F.count_if(F.char_length(c.cast("string")) > limit)))
+    if unique_column is not None and unique_column.lower() in cols:
+        k = F.col(f"`{cols[unique_column.lower()]}`")
+        rules.append((unique_column, "repeated", F.count(F.lit(1)) - F.count_distinct(k) - F.count_if(k.isNull())))
+    rules += [(name, "missing", F.count(F.lit(1))) for name in missing]
+    if not rules:
+        return df.sparkSession.createDataFrame([], CHECK_SCHEMA)
+    counted = df.agg(*[expr.alias(f"_c{i}") for i, (_, _, expr) in enumerate(rules)])
+    stacked = counted.select(F.explode(F.array(*[
+        F.struct(F.lit(col).alias("column_name"), F.lit(rule).alias("rule"),
+                 F.col(f"_c{i}").cast("bigint").alias("violations"))
+        for i, (col, rule, _) in enumerate(rules)])).alias("v"))
     return stacked.select(F.lit(table).alias("table_name"), "v.column_name", "v.rule", "v.violations") \
         .where(F.col("violations") > 0)
 
@@ -71,29 +100,16 @@ def source_contract_check(tables: dict[str, DataFrame]) -> DataFrame:
     """Required columns present, NULLs in them, and repeated ids, per source table.
 
     ``repeated`` for a table's first required column counts rows minus distinct
-    non-NULL values minus NULL rows.
+    non-NULL values minus NULL rows. The language label may be named ``name``
+    or ``language``.
     """
     out = None
     for table, required in SOURCE_REQUIRED_COLUMNS.items():
         df = tables[table]
-        cols = {c.lower(): c for c in df.columns}
-        if table == "film_language" and "name" not in cols and "language" in cols:
-            cols["name"] = cols["language"]
-        checks, missing = [], []
-        for c in required:
-            if c in cols:
-                checks.append((c, "null", F.col(f"`{cols[c]}`").isNull()))
-            else:
-                missing.append(c)
-        part = _check_table(df, table, checks, missing)
-        first = required[0]
-        if first in cols:
-            key = F.col(f"`{cols[first]}`")
-            rep = df.agg((F.count(F.lit(1)) - F.count_distinct(key) - F.count_if(key.isNull()))
-                         .cast("bigint").alias("violations")) \
-                .select(F.lit(table).alias("table_name"), F.lit(first).alias("column_name"),
-                        F.lit("repeated").alias("rule"), "violations").where(F.col("violations") > 0)
-            part = part.unionByName(rep)
+        if table == "film_language" and "name" not in df.columns and "language" in df.columns:
+            df = df.withColumnRenamed("language", "name")
+        part = column_contract_check(df, table, [(c, "any", None) for c in required], null_rule="null",
+                                     unique_column=required[0])
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -102,21 +118,7 @@ def warehouse_contract_check(tables: dict[str, DataFrame]) -> DataFrame:
     """Declared columns, NOT NULL, 32-bit integer range and text lengths of the six tables."""
     out = None
     for table, declared in WAREHOUSE_CONTRACTS.items():
-        df = tables[table]
-        cols = {c.lower(): c for c in df.columns}
-        checks, missing = [], []
-        for name, kind, limit in declared:
-            if name not in cols:
-                missing.append(name)
-                continue
-            c = F.col(f"`{cols[name]}`")
-            checks.append((name, "not_null", c.isNull()))
-            if kind == "int":
-                v = c.cast("decimal(38,0)")
-                checks.append((name, "type", (v < INT_MIN) | (v > INT_MAX)))
-            if limit is not None:
-                checks.append((name, "max_length", F.char_length(c.cast("string")) > limit))
-        part = _check_table(df, table, checks, missing)
+        part = column_contract_check(tables[table], table, declared)
         out = part if out is None else out.unionByName(part)
     return out
 

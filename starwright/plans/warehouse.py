@@ -69,8 +69,25 @@ def _report(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(counts, REPORT_SCHEMA)
 
 
+def stable_sources(src: SourceTables) -> SourceTables:
+    """Sources that read the same rows every time they are evaluated.
+
+    File-backed tables already do. A table read from a live database (no input
+    files) is checkpointed once, so the dimensions and the fact of one load
+    see a single snapshot of it.
+    """
+    changed = {}
+    for name in ["renter", "staff", "film", "film_language", "store", "address", "city", "country",
+                 "inventory", "rental"]:
+        df = getattr(src, name)
+        if not df.inputFiles():
+            changed[name] = df.checkpoint(eager=True)
+    return src.replace(**changed) if changed else src
+
+
 def _write_tables(spark: SparkSession, src: SourceTables, warehouse: FolderWarehouse,
                   keep_complete: bool) -> DataFrame:
+    src = stable_sources(src)
     tag = source_tag(spark, src)
     dims = build_dimensions(src)
     counts = []

@@ -105,3 +105,11 @@ def test_store_rank_breaks_no_ties(spark):
                                    "sk_store bigint, country string")
     got = Counter(tuple(r) for r in reports.store_rank_in_country(fact, stores).collect())
     assert got == Counter([("X", 3, 9, 1), ("X", 1, 5, 2), ("X", 2, 5, 2), (None, 4, 1, 1)])
+
+
+def test_generic_contract_counts_values_that_do_not_fit(spark):
+    # Made-up rows: one text value that is no integer, one over-long code.
+    df = spark.createDataFrame([("12", "AB"), ("x1", "ABC"), (None, "A")], "qty string, code string")
+    got = {tuple(r)[1:3]: r[3] for r in quality.column_contract_check(
+        df, "t", [("qty", "int", None), ("code", "text", 2), ("absent", "int", None)]).collect()}
+    assert got == {("qty", "not_null"): 1, ("qty", "type"): 1, ("code", "max_length"): 1, ("absent", "missing"): 3}
