@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starwright.operators import join_null_safe
+from starwright.operators.ranking import rank_within_groups
 from starwright.plans.facts import star_sql
 
 
@@ -122,20 +122,13 @@ def monthly_active_customers(fact: DataFrame) -> DataFrame:
 def store_rank_in_country(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
     """Rank stores within each country by total rentals (ties share a rank).
 
-    rank = 1 + number of stores of the country with strictly larger totals. It
-    is computed over the *distinct totals* of a country (with how many stores
-    share each), so a country holding most stores still orders only its
-    distinct totals, then the rank is joined back to the stores.
+    rank = 1 + number of stores of the country with strictly larger totals,
+    computed with :func:`~starwright.operators.ranking.rank_within_groups`, so
+    a country holding most of the stores is never ranked inside one task.
     """
     totals = fact.groupBy("sk_store").agg(F.sum("count_rentals").cast("bigint").alias("rentals"))
     members = totals.join(dim_store.select("sk_store", "country").distinct(), "sk_store")
-    levels = members.groupBy("country", "rentals").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("country").orderBy(F.col("rentals").desc()) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    ranks = levels.select("country", "rentals",
-                          (F.coalesce(F.sum("n").over(w), F.lit(0)) + 1).cast("int").alias("rank"))
-    out = join_null_safe(members, ranks, ["country", "rentals"])
-    return out.select("country", "sk_store", "rentals", "rank")
+    return rank_within_groups(members, ["country"], "rentals").select("country", "sk_store", "rentals", "rank")
 
 
 def repeat_customers_by_store(fact: DataFrame) -> DataFrame:

@@ -113,3 +113,18 @@ def test_generic_contract_counts_values_that_do_not_fit(spark):
     got = {tuple(r)[1:3]: r[3] for r in quality.column_contract_check(
         df, "t", [("qty", "int", None), ("code", "text", 2), ("absent", "int", None)]).collect()}
     assert got == {("qty", "not_null"): 1, ("qty", "type"): 1, ("code", "max_length"): 1, ("absent", "missing"): 3}
+
+
+def test_rank_within_groups_matches_a_window_rank(spark):
+    from pyspark.sql import Window
+
+    from starwright.operators.ranking import rank_within_groups
+
+    # Made-up values with many ties, a dominant group, a NULL group and NULL values.
+    rows = [("big", i, (i * 7919) % 53) for i in range(3000)] + [("small", i, i % 3) for i in range(10)] \
+        + [(None, 1, 5), (None, 2, 5), ("big", 9000, None)]
+    df = spark.createDataFrame(rows, "g string, id bigint, v bigint")
+    want = df.withColumn("rank", F.rank().over(Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())))
+    got = rank_within_groups(df, ["g"], "v", buckets=16)
+    assert Counter(tuple(r) for r in got.select("g", "id", "v", "rank").collect()) == \
+        Counter(tuple(r) for r in want.select("g", "id", "v", "rank").collect())
