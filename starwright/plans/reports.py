@@ -274,12 +274,13 @@ def staff_rental_share(fact: DataFrame) -> DataFrame:
     """Per store and staff member: rentals and their share of the store's rentals.
 
     Exposes accounts (such as a self-service kiosk) that carry a large part of
-    a store's rentals. The window's partitions are one store's staff.
+    a store's rentals. Store totals are a grouped sum joined back, so a store
+    credited through very many staff members needs no single-task window.
     """
     per = fact.groupBy("sk_store", "sk_staff").agg(F.sum("count_rentals").cast("bigint").alias("rentals"))
-    total = F.sum("rentals").over(Window.partitionBy("sk_store"))
-    share = F.when(total == 0, F.lit(None)).otherwise(F.col("rentals") / total)
-    return per.select("sk_store", "sk_staff", "rentals", share.cast("double").alias("share"))
+    totals = fact.groupBy("sk_store").agg(F.sum("count_rentals").alias("total"))
+    share = F.when(F.col("total") == 0, F.lit(None)).otherwise(F.col("rentals") / F.col("total"))
+    return per.join(totals, "sk_store").select("sk_store", "sk_staff", "rentals", share.cast("double").alias("share"))
 
 
 STAFF_RENTAL_SHARE_SQL = star_sql("""
