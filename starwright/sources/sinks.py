@@ -100,3 +100,61 @@ def write_folder(df: DataFrame, path: str, mode: str = "replace",
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+class CatalogWarehouse:
+    """Warehouse tables as managed tables of the Spark catalog, in one database.
+
+    Same interface as :class:`FolderWarehouse`. A table appears in the catalog
+    only when its write has committed, so an existing table is a complete one;
+    the load tag is kept as a table property.
+    """
+
+    TAG_PROPERTY = "starwright.load_tag"
+
+    def __init__(self, spark: SparkSession, database: str):
+        self.spark = spark
+        self.database = database
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+
+    def qualified(self, name: str) -> str:
+        return f"`{self.database}`.`{name}`"
+
+    def exists(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(name, self.database)
+
+    def is_complete(self, name: str) -> bool:
+        return self.exists(name)
+
+    def load_tag(self, name: str) -> str | None:
+        if not self.exists(name):
+            return None
+        for row in self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect():
+            if row["key"] == self.TAG_PROPERTY:
+                return row["value"]
+        return None
+
+    def read(self, name: str) -> DataFrame:
+        if not self.exists(name):
+            raise FileNotFoundError(f"table {name} is missing from database {self.database}")
+        return self.spark.table(self.qualified(name))
+
+    def write(self, df: DataFrame, name: str, mode: str = "replace", tag: str | None = None,
+              partition_by: list[str] | None = None) -> None:
+        """Write ``df`` as table ``name`` in ``replace``, ``append`` or ``fail`` mode."""
+        if mode not in WRITE_MODES:
+            raise ValueError(f"unknown write mode {mode!r}; use one of {sorted(WRITE_MODES)}")
+        if mode == "fail" and self.exists(name):
+            raise TableExistsError(f"table {name} already exists in database {self.database}")
+        writer = df.write.mode(WRITE_MODES[mode]).format("parquet")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        try:
+            writer.saveAsTable(self.qualified(name))
+        except AnalysisException as exc:
+            if mode == "fail":
+                raise TableExistsError(str(exc)) from exc
+            raise
+        if tag is not None:
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES "
+                           f"('{self.TAG_PROPERTY}' = '{tag}')")

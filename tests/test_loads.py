@@ -143,3 +143,22 @@ def test_source_query_runs_text_unchanged(spark, scratch_dir):
         assert got == want
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_catalog_sources_and_catalog_warehouse(spark, src, star):
+    from starwright.sources.sinks import CatalogWarehouse
+    from starwright.sources.tables import read_catalog_sources
+
+    for name in ["renter", "staff", "film", "film_language", "store", "address", "city", "country",
+                 "inventory", "rental"]:
+        getattr(src, name).createOrReplaceTempView(name)
+    catalog_src = read_catalog_sources(spark)
+    w = CatalogWarehouse(spark, "warehouse_test")
+    report = rows(wh.load_star_schema(spark, catalog_src, w))
+    assert report == Counter((t, star.table(t).count()) for t in WAREHOUSE_TABLES)
+    assert rows(w.read("fact_rental")) == rows(star.fact_rental)
+    tags = {t: w.load_tag(t) for t in WAREHOUSE_TABLES}
+    assert rows(wh.restart_star_schema(spark, catalog_src, w)) == report
+    assert {t: w.load_tag(t) for t in WAREHOUSE_TABLES} == tags
+    with pytest.raises(TableExistsError):
+        w.write(star.dim_date, "dim_date", "fail")
