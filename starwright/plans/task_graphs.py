@@ -195,3 +195,23 @@ SELECT g.dag_id, g.n_nodes, ne.n_edges, cyc.dag_id IS NULL AS is_acyclic, g.is_w
        (cyc.dag_id IS NULL) AND g.is_weakly_connected AND ne.n_edges > 0 AS passes
 FROM g JOIN ne ON g.dag_id = ne.dag_id LEFT JOIN cyc ON g.dag_id = cyc.dag_id
 """
+
+_ACYCLIC_LEVELS = f"""
+WITH RECURSIVE e AS ({_DAG_EDGES}),
+r(dag_id, a, b) AS (SELECT dag_id, src, dst FROM e
+                    UNION SELECT r.dag_id, r.a, e.dst FROM r JOIN e ON r.dag_id = e.dag_id AND r.b = e.src),
+ae AS (SELECT * FROM e WHERE dag_id NOT IN (SELECT dag_id FROM r WHERE a = b)),
+src AS (SELECT DISTINCT dag_id, src AS task FROM ae x
+        WHERE NOT EXISTS (SELECT 1 FROM ae y WHERE y.dag_id = x.dag_id AND y.dst = x.src)),
+p(dag_id, task, len) AS (SELECT dag_id, task, 0 FROM src
+                         UNION SELECT p.dag_id, ae.dst, p.len + 1 FROM p JOIN ae
+                               ON p.dag_id = ae.dag_id AND p.task = ae.src),
+lv AS (SELECT dag_id, task AS task_id, CAST(max(len) AS INT) AS level FROM p GROUP BY 1, 2)
+"""
+
+TASK_LEVELS_SQL = _ACYCLIC_LEVELS + "SELECT dag_id, task_id, level FROM lv"
+
+DAG_CRITICAL_PATH_SQL = _ACYCLIC_LEVELS + """
+SELECT dag_id, CAST(max(level) AS INT) AS longest_path, CAST(max(level) + 1 AS INT) AS waves
+FROM lv GROUP BY 1
+"""

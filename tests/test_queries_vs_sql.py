@@ -59,6 +59,8 @@ CASES = {
     "dag_checks": (folder_jobs.dag_checks_job, task_graphs.DAG_CHECKS_SQL),
     "dag_cycle_tasks": (folder_jobs.dag_cycle_tasks_job, task_graphs.DAG_CYCLE_TASKS_SQL),
     "task_downstream_counts": (folder_jobs.task_downstream_counts_job, task_graphs.TASK_DOWNSTREAM_COUNTS_SQL),
+    "task_levels": (folder_jobs.task_levels_job, task_graphs.TASK_LEVELS_SQL),
+    "dag_critical_path": (folder_jobs.dag_critical_path_job, task_graphs.DAG_CRITICAL_PATH_SQL),
     "star_schema_load": (folder_jobs.star_schema_load_job, warehouse.STAR_SCHEMA_LOAD_SQL),
     "staff_rental_share": (folder_jobs.staff_rental_share_job, reports.STAFF_RENTAL_SHARE_SQL),
     "late_rental_arrivals": (folder_jobs.late_rental_arrivals_job, rentals.LATE_RENTAL_ARRIVALS_SQL),
