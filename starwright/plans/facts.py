@@ -158,7 +158,7 @@ def fact_rental(rental: DataFrame, inventory: DataFrame, dim_date: DataFrame,
 
 
 # The star schema as SQL common table expressions over the source tables
-# (valid in DuckDB and Spark SQL); reports' reference SQL starts from these.
+# (valid in DuckDB and Spark SQL); the reports' equivalent SQL starts from these.
 STAR_SQL_CTES = """
 dim_date AS (
   SELECT CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INT) AS sk_date, d AS date,

@@ -126,7 +126,7 @@ def task_downstream_counts(task_edge: DataFrame, local_node_limit: int = DEFAULT
     return nodes.select("dag_id", F.col("node").alias("task_id"), F.col("downstream").cast("bigint"))
 
 
-# ---- Reference SQL over the edge table (recursive reachability; small inputs only) ----
+# ---- The same checks stated in SQL over the edge table (recursive reachability; small inputs only) ----
 
 _EDGES = ("SELECT DISTINCT src_task AS src, dst_task AS dst FROM task_edge "
           "WHERE src_task IS NOT NULL AND dst_task IS NOT NULL")

@@ -1,4 +1,4 @@
-"""Every batch job against its reference SQL, run by DuckDB over the same Parquet tables."""
+"""Every batch job against the same result stated in SQL, run by DuckDB over the same Parquet tables."""
 
 import os
 
@@ -73,7 +73,7 @@ SCALES = ["sf0.01", "odd"]
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, name, scale):
+def test_job_matches_its_sql_statement(spark, name, scale):
     job, sql = CASES[name]
     folder = data_dir(scale)
     if not os.path.isdir(folder):
