@@ -20,13 +20,18 @@ def full_name(first: Column | str, last: Column | str) -> Column:
                     F.col(last) if isinstance(last, str) else last)
 
 
-def rental_day(ts: Column | str) -> Column:
+def rental_day(ts: Column | str, fmt: str | None = None) -> Column:
     """Calendar day of a wall-clock timestamp, with no time-zone shift.
 
-    The value is first read as ``TIMESTAMP_NTZ`` so that the session time zone
-    never moves a rental to a neighbouring day.
+    The value (a timestamp, a date or ISO text) is first read as
+    ``TIMESTAMP_NTZ`` so that the session time zone never moves a rental to a
+    neighbouring day. Text in another layout needs its pattern in ``fmt``
+    (Spark datetime pattern, for example ``"dd/MM/yyyy HH:mm"``). Under ANSI
+    mode, text that is no timestamp fails the job instead of becoming NULL.
     """
     c = F.col(ts) if isinstance(ts, str) else ts
+    if fmt is not None:
+        return F.to_timestamp_ntz(c, F.lit(fmt)).cast("date")
     return c.cast("timestamp_ntz").cast("date")
 
 
@@ -59,15 +64,28 @@ def date_parts(day: Column | str) -> dict[str, Column]:
     }
 
 
+def wall_clock_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock timestamp, by calendar arithmetic.
+
+    Built from the day number and the time of day of the ``TIMESTAMP_NTZ``
+    value, so no time zone takes part: a clock time that a zone skips
+    (a daylight-saving gap, a dropped calendar day) keeps its exact value.
+    """
+    c = (F.col(ts) if isinstance(ts, str) else ts).cast("timestamp_ntz")
+    seconds = F.date_part(F.lit("SECOND"), c)  # seconds with their fraction
+    return (F.unix_date(c.cast("date")).cast("long") * F.lit(86_400_000_000)
+            + F.hour(c).cast("long") * F.lit(3_600_000_000)
+            + F.minute(c).cast("long") * F.lit(60_000_000)
+            + (seconds * F.lit(1_000_000)).cast("long"))
+
+
 def hours_between(later: Column | str, earlier: Column | str) -> Column:
     """Difference of two wall-clock timestamps in hours, as a double.
 
-    Both sides are taken as ``TIMESTAMP_NTZ``, so daylight-saving changes of the
-    session time zone do not alter the result.
+    Computed from calendar arithmetic (see :func:`wall_clock_micros`), so the
+    session time zone never changes the result.
     """
-    a = (F.col(later) if isinstance(later, str) else later).cast("timestamp_ntz")
-    b = (F.col(earlier) if isinstance(earlier, str) else earlier).cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", b, a) / F.lit(3_600_000_000.0)
+    return (wall_clock_micros(later) - wall_clock_micros(earlier)) / F.lit(3_600_000_000.0)
 
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
@@ -80,8 +98,7 @@ def wall_clock_instant(ts: Column | str) -> Column:
     the distance between any two values equal to their wall-clock distance,
     whatever the session time zone.
     """
-    c = (F.col(ts) if isinstance(ts, str) else ts).cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), c))
+    return F.timestamp_micros(wall_clock_micros(ts))
 
 
 def instant_wall_clock(ts: Column | str) -> Column:
