@@ -19,11 +19,13 @@ whose rows carry a multiplicity:
 
 ``count_rentals`` of a group is then ``sum(film_pairs * store_pairs * day_rows)``
 over its rentals with a non-NULL ``rental_id``, which equals the number of
-joined combinations without ever producing them. Bridges are broadcast only
-when a bounded count proves them small; otherwise Spark shuffle-joins them and
+joined combinations without ever producing them. A bridge is broadcast only
+when its measured size is small: adaptive execution measures it after its
+aggregation and switches the join to a broadcast (or, on request, a bounded
+row count proves it small first). Otherwise Spark shuffle-joins it and
 adaptive execution splits hot keys (a kiosk account handling a tenth of all
-rentals, a blockbuster copy). The final aggregate runs a partial aggregation on
-each partition before its shuffle.
+rentals, a blockbuster copy). The final aggregate runs a partial aggregation
+on each partition before its shuffle.
 """
 
 from __future__ import annotations
@@ -37,39 +39,6 @@ from starwright.operators import broadcast_if_bounded, join_null_safe
 FACT_KEYS = ["sk_customer", "sk_date", "sk_store", "sk_film", "sk_staff"]
 FACT_COLUMNS = FACT_KEYS + ["count_rentals"]
 
-FACT_RENTAL_SQL = """
-WITH dim_date AS (
-  SELECT DISTINCT CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INT) AS sk_date, d AS date
-  FROM (SELECT DISTINCT CAST(rental_date AS DATE) AS d FROM rental) x
-), dim_film AS (
-  SELECT DISTINCT f.film_id AS sk_film, f.rating AS rating_code, f.length AS film_duration,
-         f.rental_duration, l.name, f.release_year, f.title
-  FROM film f JOIN film_language l ON f.language_id IS NOT DISTINCT FROM l.language_id
-), dim_staff AS (
-  SELECT DISTINCT staff_id AS sk_staff, first_name || ' ' || last_name AS name, email FROM staff
-), dim_store AS (
-  SELECT s.store_id AS sk_store, m.first_name || ' ' || m.last_name AS name
-  FROM store s
-  JOIN staff m   ON s.manager_staff_id IS NOT DISTINCT FROM m.staff_id
-  JOIN address a ON s.address_id IS NOT DISTINCT FROM a.address_id
-  JOIN city c    ON a.city_id IS NOT DISTINCT FROM c.city_id
-  JOIN country k ON c.country_id IS NOT DISTINCT FROM k.country_id
-)
-SELECT CAST(r.customer_id AS BIGINT) AS sk_customer, d.sk_date, CAST(t.sk_store AS BIGINT) AS sk_store,
-       CAST(f.sk_film AS BIGINT) AS sk_film, CAST(s.sk_staff AS BIGINT) AS sk_staff,
-       count(r.rental_id) AS count_rentals
-FROM rental r
-JOIN dim_date d  ON CAST(r.rental_date AS DATE) IS NOT DISTINCT FROM d.date
-JOIN inventory i ON r.inventory_id IS NOT DISTINCT FROM i.inventory_id
-JOIN dim_film f  ON i.film_id IS NOT DISTINCT FROM f.sk_film
-JOIN dim_staff s ON r.staff_id IS NOT DISTINCT FROM s.sk_staff
-JOIN dim_store t ON s.name IS NOT DISTINCT FROM t.name
-WHERE r.customer_id IS NOT NULL AND d.sk_date IS NOT NULL AND t.sk_store IS NOT NULL
-  AND f.sk_film IS NOT NULL AND s.sk_staff IS NOT NULL
-GROUP BY 1, 2, 3, 4, 5
-"""
-
-
 def film_bridge(inventory: DataFrame, dim_film: DataFrame) -> DataFrame:
     """``(inventory_id, sk_film, film_pairs)``: copy-to-film links with multiplicity."""
     copies = inventory.select("inventory_id", "film_id")
@@ -203,3 +172,7 @@ dim_date AS (
 def star_sql(select: str) -> str:
     """A SQL query over the star schema's CTEs."""
     return "WITH " + STAR_SQL_CTES + select
+
+
+# The rental fact stated in SQL over the source tables.
+FACT_RENTAL_SQL = star_sql("SELECT * FROM fact_rental")
