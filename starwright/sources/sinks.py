@@ -7,10 +7,13 @@ one root (``<root>/<table>``), written by Spark's file commit protocol:
 * ``append`` adds files and creates the table when absent;
 * ``fail`` refuses to touch an existing table (``mode("errorifexists")``).
 
-A table counts as *complete* only when Spark's ``_SUCCESS`` marker is present,
-so a write that stopped half way is never taken for a finished table. Each
-completed write also records which load produced it (a *load tag*), so that a
-restarted load can tell tables of the current load from older ones.
+A table counts as *complete* only when its write committed: the writer drops a
+``_COMPLETE`` marker after Spark's commit (Spark's own ``_SUCCESS`` marker is
+accepted too, where the cluster writes it), so a write that stopped half way
+is never taken for a finished table. A replacing write starts by clearing the
+folder, markers included. Each completed write can also record which load
+produced it (a *load tag*), so that a restarted load can tell tables of the
+current load from older ones.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 WRITE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
 LOAD_TAG_PREFIX = "_LOADTAG_"
+COMPLETE_MARKER = "_COMPLETE"
 
 
 class TableExistsError(RuntimeError):
@@ -49,8 +53,11 @@ class FolderWarehouse:
         return fs.exists(p)
 
     def is_complete(self, name: str) -> bool:
-        fs, p = self._fs_path(self.path(name) + "/_SUCCESS")
-        return fs.exists(p)
+        for marker in (COMPLETE_MARKER, "_SUCCESS"):
+            fs, p = self._fs_path(f"{self.path(name)}/{marker}")
+            if fs.exists(p):
+                return True
+        return False
 
     def load_tag(self, name: str) -> str | None:
         """The tag of the load that completed this table, if any."""
@@ -63,8 +70,8 @@ class FolderWarehouse:
                 return n[len(LOAD_TAG_PREFIX):]
         return None
 
-    def _mark(self, name: str, tag: str) -> None:
-        fs, p = self._fs_path(f"{self.path(name)}/{LOAD_TAG_PREFIX}{tag}")
+    def _touch(self, name: str, marker: str) -> None:
+        fs, p = self._fs_path(f"{self.path(name)}/{marker}")
         fs.create(p, True).close()
 
     # -- reads and writes --
@@ -89,8 +96,9 @@ class FolderWarehouse:
             if mode == "fail":
                 raise TableExistsError(str(exc)) from exc
             raise
+        self._touch(name, COMPLETE_MARKER)
         if tag is not None:
-            self._mark(name, tag)
+            self._touch(name, LOAD_TAG_PREFIX + tag)
 
 
 def write_folder(df: DataFrame, path: str, mode: str = "replace",
