@@ -50,13 +50,21 @@ def source_tag(spark: SparkSession, src: SourceTables) -> str:
     for name in ["renter", "staff", "film", "film_language", "store", "address", "city",
                  "country", "inventory", "rental"]:
         df: DataFrame = getattr(src, name)
-        files = sorted(df.inputFiles())
+        files = {jvm.org.apache.hadoop.fs.Path(f).toUri().getPath(): f for f in df.inputFiles()}
         h.update(name.encode())
         if files:
-            for f in files:
-                p = jvm.org.apache.hadoop.fs.Path(f)
-                st = p.getFileSystem(conf).getFileStatus(p)
-                h.update(f"{f}|{st.getLen()}|{st.getModificationTime()}".encode())
+            # One listing per folder instead of one status call per file.
+            folders = sorted({f.rsplit("/", 1)[0] for f in df.inputFiles()})
+            seen = 0
+            for folder in folders:
+                p = jvm.org.apache.hadoop.fs.Path(folder)
+                for st in sorted(p.getFileSystem(conf).listStatus(p), key=lambda x: x.getPath().toString()):
+                    path = st.getPath().toUri().getPath()
+                    if path in files:
+                        seen += 1
+                        h.update(f"{path}|{st.getLen()}|{st.getModificationTime()}".encode())
+            if seen != len(files):
+                raise RuntimeError(f"source files of {name} changed while being listed")
         else:
             row = df.select(F.count(F.lit(1)).alias("n"),
                             F.sum(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
