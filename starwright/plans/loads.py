@@ -100,8 +100,13 @@ class CurrentStateTable:
         return self.warehouse.spark.read.schema(self.schema + ", bucket int").parquet(self.path)
 
     def write(self, current: DataFrame) -> None:
-        """Replace the whole table with ``current`` (already one row per key)."""
+        """Replace the whole table with ``current`` (already one row per key).
+
+        Rows are shuffled by bucket first, so each bucket is written by one
+        task as one file; size ``buckets`` so that a bucket fits a task.
+        """
         (current.select(*self.columns).withColumn("bucket", _bucket(self.key, self.buckets))
+         .repartition(self.buckets, "bucket")
          .write.mode("overwrite").partitionBy("bucket").parquet(self.path))
 
     def read(self) -> DataFrame:
@@ -118,12 +123,18 @@ class CurrentStateTable:
         merged buckets are checkpointed first, so the overwrite never reads the
         files it replaces.
         """
+        # The batch is reduced to its latest row per key first (a partial
+        # aggregate, so a key with very many versions costs one row per partition).
         changes = latest_version(batch.select(*self.columns), self.key, self.version) \
-            .withColumn("bucket", _bucket(self.key, self.buckets))
+            .withColumn("bucket", _bucket(self.key, self.buckets)).checkpoint(eager=True)
         touched = [r[0] for r in changes.select("bucket").distinct().collect()]  # at most `buckets` values
         if touched:
             stored = self._stored().where(F.col("bucket").isin(touched))
-            merged = latest_version(stored.unionByName(changes), self.key, self.version).checkpoint(eager=True)
+            # One shuffle by bucket serves both the per-key merge (keys never
+            # cross buckets) and the write of one file per bucket.
+            both = stored.unionByName(changes).repartition(len(touched), "bucket")
+            merged = latest_version(both.select(*self.columns, "bucket"), ["bucket", self.key], self.version) \
+                .checkpoint(eager=True)
             (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("bucket").parquet(self.path))
         return self.read()
