@@ -106,3 +106,10 @@ def instant_wall_clock(ts: Column | str) -> Column:
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.expr(_EPOCH_NTZ) + F.make_dt_interval(
         F.lit(0), F.lit(0), F.lit(0), (F.unix_micros(c) / F.lit(1_000_000)).cast("decimal(18,6)"))
+
+
+def hour_start(ts: Column | str) -> Column:
+    """Start of the wall-clock hour of a timestamp, as ``TIMESTAMP_NTZ`` (time-zone free)."""
+    hour_micros = F.lit(3_600_000_000)
+    micros = F.floor(wall_clock_micros(ts) / hour_micros) * hour_micros
+    return instant_wall_clock(F.timestamp_micros(micros.cast("long")))

@@ -65,3 +65,18 @@ def test_wall_clock_arithmetic_in_a_zone_that_skipped_a_day(spark):
         assert row["back"] == dt.datetime(2011, 12, 30, 12, 0, 0, 250)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_hour_start_ignores_the_session_time_zone(spark):
+    from starwright.functions.expressions import hour_start
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ["UTC", "America/New_York", "Pacific/Apia", "Asia/Kathmandu"]:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            df = spark.createDataFrame([(dt.datetime(2024, 3, 10, 2, 30, 15),), (dt.datetime(2011, 12, 30, 9, 59),)],
+                                       "t timestamp_ntz")
+            got = [r[0] for r in df.select(hour_start("t")).collect()]
+            assert got == [dt.datetime(2024, 3, 10, 2, 0), dt.datetime(2011, 12, 30, 9, 0)], zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
