@@ -38,7 +38,7 @@ def _join_on(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def rank_within_groups(df: DataFrame, groups: Sequence[str], value: str, rank_column: str = "rank",
-                       buckets: int = 256) -> DataFrame:
+                       buckets: int = 64) -> DataFrame:
     """Add ``rank_column``: 1 + rows of the same group with a strictly larger ``value``.
 
     NULL group values form a group of their own. Rows with a NULL ``value``
@@ -52,12 +52,13 @@ def rank_within_groups(df: DataFrame, groups: Sequence[str], value: str, rank_co
     tagged = tagged.withColumn("_bucket", F.when(F.col(value).isNull(), F.lit(-1)).otherwise(bucket)) \
         .drop("_splits")
 
-    per_bucket = tagged.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    levels = tagged.groupBy(*keys, "_bucket", value).agg(F.count(F.lit(1)).alias("_m"))
+
+    per_bucket = levels.groupBy(*keys, "_bucket").agg(F.sum("_m").alias("_n"))
     higher = Window.partitionBy(*keys).orderBy(F.col("_bucket").desc()) \
         .rowsBetween(Window.unboundedPreceding, -1)
     above = per_bucket.select(*keys, "_bucket", F.coalesce(F.sum("_n").over(higher), F.lit(0)).alias("_above"))
 
-    levels = tagged.groupBy(*keys, "_bucket", value).agg(F.count(F.lit(1)).alias("_m"))
     before = Window.partitionBy(*keys, "_bucket").orderBy(F.col(value).desc_nulls_last()) \
         .rowsBetween(Window.unboundedPreceding, -1)
     inner = levels.select(*keys, "_bucket", value, F.coalesce(F.sum("_m").over(before), F.lit(0)).alias("_inner"))

@@ -127,7 +127,9 @@ def store_rank_in_country(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
     a country holding most of the stores is never ranked inside one task.
     """
     totals = fact.groupBy("sk_store").agg(F.sum("count_rentals").cast("bigint").alias("rentals"))
-    members = totals.join(dim_store.select("sk_store", "country").distinct(), "sk_store")
+    # One row per (store, country): checkpointed so the ranking's passes read it
+    # back instead of recomputing the fact each time.
+    members = totals.join(dim_store.select("sk_store", "country").distinct(), "sk_store").checkpoint(eager=True)
     return rank_within_groups(members, ["country"], "rentals").select("country", "sk_store", "rentals", "rank")
 
 
