@@ -71,9 +71,22 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str,
 
 
 def read_jdbc_query(spark: SparkSession, url: str, sql: str,
-                    properties: Mapping[str, str] | None = None) -> DataFrame:
-    """Send a SQL text to the database unchanged and return its result rows."""
-    reader = spark.read.format("jdbc").option("url", url).option("query", sql)
+                    properties: Mapping[str, str] | None = None,
+                    partition: tuple[str, int, int, int] | None = None) -> DataFrame:
+    """Send a SQL text to the database unchanged and return its result rows.
+
+    With ``partition`` = ``(column, lower, upper, num_partitions)`` the text is
+    wrapped as a derived table and fetched by parallel range queries on one of
+    its numeric columns (the text itself is still sent as written).
+    """
+    reader = spark.read.format("jdbc").option("url", url)
+    if partition is None:
+        reader = reader.option("query", sql)
+    else:
+        column, lower, upper, n = partition
+        reader = (reader.option("dbtable", f"({sql}) source_query")
+                  .option("partitionColumn", column).option("lowerBound", str(lower))
+                  .option("upperBound", str(upper)).option("numPartitions", str(n)))
     for k, v in (properties or {}).items():
         reader = reader.option(k, v)
     return reader.option("preferTimestampNTZ", "true").load()
