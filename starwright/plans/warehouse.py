@@ -94,7 +94,7 @@ def stable_sources(src: SourceTables) -> SourceTables:
 
 
 def _write_tables(spark: SparkSession, src: SourceTables, warehouse: FolderWarehouse,
-                  keep_complete: bool) -> DataFrame:
+                  keep_complete: bool, fact_bucket_by: tuple[str, int] | None = None) -> DataFrame:
     src = stable_sources(src)
     tag = source_tag(spark, src)
     dims = build_dimensions(src)
@@ -111,25 +111,32 @@ def _write_tables(spark: SparkSession, src: SourceTables, warehouse: FolderWareh
         fact = fact_rental(src.rental, src.inventory, warehouse.read("dim_date"),
                            warehouse.read("dim_film"), warehouse.read("dim_staff"),
                            warehouse.read("dim_store"))
-        warehouse.write(fact, name, "replace", tag=tag)
+        if fact_bucket_by:
+            warehouse.write(fact, name, "replace", tag=tag, bucket_by=fact_bucket_by)
+        else:
+            warehouse.write(fact, name, "replace", tag=tag)
     counts.append((name, warehouse.read(name).count()))
     return _report(spark, counts)
 
 
-def load_star_schema(spark: SparkSession, src: SourceTables, warehouse: FolderWarehouse) -> DataFrame:
+def load_star_schema(spark: SparkSession, src: SourceTables, warehouse: FolderWarehouse,
+                     fact_bucket_by: tuple[str, int] | None = None) -> DataFrame:
     """Full refresh of all six warehouse tables; returns ``(table_name, row_count)``.
 
     Dimensions are written before the fact. A NULL ``rental_date`` fails the
     date dimension's write, so the fact is never written in that case. The six
     replacements are not one transaction: readers may see some tables new and
-    some old while the load runs.
+    some old while the load runs. ``fact_bucket_by = (column, buckets)``
+    stores the fact bucketed (catalog warehouses), for example by
+    ``sk_store`` so per-store reports need no shuffle.
     """
-    return _write_tables(spark, src, warehouse, keep_complete=False)
+    return _write_tables(spark, src, warehouse, keep_complete=False, fact_bucket_by=fact_bucket_by)
 
 
-def restart_star_schema(spark: SparkSession, src: SourceTables, warehouse: FolderWarehouse) -> DataFrame:
+def restart_star_schema(spark: SparkSession, src: SourceTables, warehouse: FolderWarehouse,
+                        fact_bucket_by: tuple[str, int] | None = None) -> DataFrame:
     """Finish a stopped load: rewrite only tables not completed from the current sources."""
-    return _write_tables(spark, src, warehouse, keep_complete=True)
+    return _write_tables(spark, src, warehouse, keep_complete=True, fact_bucket_by=fact_bucket_by)
 
 
 def create_if_absent(spark: SparkSession, src: SourceTables, warehouse: FolderWarehouse) -> DataFrame:

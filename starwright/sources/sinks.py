@@ -81,8 +81,13 @@ class FolderWarehouse:
         return self.spark.read.parquet(self.path(name))
 
     def write(self, df: DataFrame, name: str, mode: str = "replace", tag: str | None = None,
-              partition_by: list[str] | None = None) -> None:
-        """Write ``df`` as table ``name`` in ``replace``, ``append`` or ``fail`` mode."""
+              partition_by: list[str] | None = None, bucket_by: tuple[str, int] | None = None) -> None:
+        """Write ``df`` as table ``name`` in ``replace``, ``append`` or ``fail`` mode.
+
+        Bucketed tables need the catalog (:class:`CatalogWarehouse`).
+        """
+        if bucket_by:
+            raise ValueError("bucketed tables need a catalog warehouse")
         if mode not in WRITE_MODES:
             raise ValueError(f"unknown write mode {mode!r}; use one of {sorted(WRITE_MODES)}")
         if mode == "fail" and self.exists(name):
@@ -148,8 +153,13 @@ class CatalogWarehouse:
         return self.spark.table(self.qualified(name))
 
     def write(self, df: DataFrame, name: str, mode: str = "replace", tag: str | None = None,
-              partition_by: list[str] | None = None) -> None:
-        """Write ``df`` as table ``name`` in ``replace``, ``append`` or ``fail`` mode."""
+              partition_by: list[str] | None = None, bucket_by: tuple[str, int] | None = None) -> None:
+        """Write ``df`` as table ``name`` in ``replace``, ``append`` or ``fail`` mode.
+
+        ``bucket_by = (column, buckets)`` stores the table hash-bucketed (and
+        sorted) by that column, so later joins and aggregations on it read the
+        table already co-located and skip their shuffle.
+        """
         if mode not in WRITE_MODES:
             raise ValueError(f"unknown write mode {mode!r}; use one of {sorted(WRITE_MODES)}")
         if mode == "fail" and self.exists(name):
@@ -157,6 +167,9 @@ class CatalogWarehouse:
         writer = df.write.mode(WRITE_MODES[mode]).format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        if bucket_by:
+            column, buckets = bucket_by
+            writer = writer.bucketBy(buckets, column).sortBy(column)
         try:
             writer.saveAsTable(self.qualified(name))
         except AnalysisException as exc:

@@ -51,3 +51,16 @@ def test_reports_plan_without_python_or_cartesian_products(spark, job):
 def test_source_query_filter_reaches_the_scan(spark):
     text = plan_text(folder_jobs.rental_source_query_job(spark, data_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(rental_date), GreaterThanOrEqual(rental_date" in text
+
+
+def test_reports_over_a_store_bucketed_fact_skip_the_shuffle(spark, star):
+    from starwright.plans.reports import rentals_by_store_month, top_films_by_store
+    from starwright.sources.sinks import CatalogWarehouse
+
+    w = CatalogWarehouse(spark, "bucketed_test")
+    w.write(star.fact_rental, "fact_rental", "replace", bucket_by=("sk_store", 8))
+    fact = w.read("fact_rental")
+    for report in (rentals_by_store_month(fact), top_films_by_store(fact)):
+        assert "Exchange" not in plan_text(report)
+    assert sorted(map(tuple, rentals_by_store_month(fact).collect())) == \
+        sorted(map(tuple, rentals_by_store_month(star.fact_rental).collect()))
