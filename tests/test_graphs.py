@@ -134,3 +134,20 @@ def test_whole_table_components_ignore_graph_ids(spark):
     got = {r["task_id"]: r["component_id"] for r in G.task_components(te).collect()}
     assert got == {1: 1, 2: 1, 3: 1, 10: 1, 11: 1, 20: 20, 21: 20}
     assert tuple(G.graph_is_weakly_connected(te).first()) == (2, False)
+
+
+@pytest.mark.parametrize("limit", [0, 10_000])
+def test_hinted_whole_table_analysis_equals_unhinted(spark, limit):
+    # Pieces: a cyclic graph, an acyclic one with two islands, and two graphs
+    # joined by one edge (so their pieces must not be reused as they are).
+    rows = ([(1, a, b) for a, b in [(1, 2), (2, 3), (3, 1), (3, 4)]]
+            + [(2, a, b) for a, b in [(10, 11), (12, 13)]]
+            + [(3, a, b) for a, b in [(20, 21), (21, 22)]]
+            + [(4, a, b) for a, b in [(30, 31), (22, 30)]])
+    df = spark.createDataFrame(rows, "g bigint, src bigint, dst bigint")
+
+    def collect(hint):
+        out = analyze_graph(df, local_node_limit=limit, hint_column=hint)
+        return Counter(tuple(r) for r in out.select("node", "component", "on_cycle", "level", "downstream",
+                                                    "component_acyclic").collect())
+    assert collect("g") == collect(None)
