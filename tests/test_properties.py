@@ -13,7 +13,10 @@ from tests.fixture_rows import SCHEMAS
 
 @st.composite
 def clean_database(draw):
-    """Unique keys that all resolve; each staff member has a distinct name and manages one store."""
+    """Unique keys that all resolve; each staff member has a distinct name and manages one store.
+
+    Names, emails and places are made up for the test.
+    """
     n_staff = draw(st.integers(1, 4))
     n_films = draw(st.integers(1, 4))
     n_copies = draw(st.integers(1, 6))
