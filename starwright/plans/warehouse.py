@@ -37,12 +37,13 @@ UNION ALL SELECT 'fact_rental', count(*) FROM fact_rental
 """)
 
 
-def source_tag(spark: SparkSession, src: SourceTables) -> str:
+def source_tag(spark: SparkSession, src: SourceTables, files_only: bool = False) -> str:
     """A fingerprint of the source tables.
 
     File-backed sources are fingerprinted from file metadata (path, length,
     modification time) without reading data; other sources (JDBC, views) by an
-    order-independent checksum computed by Spark over their rows.
+    order-independent checksum computed by Spark over their rows, unless
+    ``files_only`` leaves them out.
     """
     h = hashlib.sha256()
     jvm = spark.sparkContext._jvm
@@ -65,7 +66,7 @@ def source_tag(spark: SparkSession, src: SourceTables) -> str:
                         h.update(f"{path}|{st.getLen()}|{st.getModificationTime()}".encode())
             if seen != len(files):
                 raise RuntimeError(f"source files of {name} changed while being listed")
-        else:
+        elif not files_only:
             row = df.select(F.count(F.lit(1)).alias("n"),
                             F.sum(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
                                   .cast("decimal(38,0)")).alias("s")).first()
@@ -97,6 +98,7 @@ def _write_tables(spark: SparkSession, src: SourceTables, warehouse: FolderWareh
                   keep_complete: bool, fact_bucket_by: tuple[str, int] | None = None) -> DataFrame:
     src = stable_sources(src)
     tag = source_tag(spark, src)
+    files_before = source_tag(spark, src, files_only=True)
     dims = build_dimensions(src)
     counts = []
     for name in WAREHOUSE_TABLES[:-1]:
@@ -116,6 +118,10 @@ def _write_tables(spark: SparkSession, src: SourceTables, warehouse: FolderWareh
         else:
             warehouse.write(fact, name, "replace", tag=tag)
     counts.append((name, warehouse.read(name).count()))
+    if source_tag(spark, src, files_only=True) != files_before:
+        # File sources are read lazily by several jobs; if their files changed
+        # while the load ran, the tables may mix two versions of the sources.
+        raise RuntimeError("source files changed during the load; run it again")
     return _report(spark, counts)
 
 
