@@ -166,6 +166,11 @@ def staff_rental_share_job(spark, folder):
     return reports.staff_rental_share(_star(spark, folder).fact_rental)
 
 
+def customer_cohort_retention_job(spark, folder):
+    """Customers by month of first rental, and how many rent again N months later."""
+    return reports.customer_cohort_retention(_star(spark, folder).fact_rental)
+
+
 def approx_distinct_customers_by_store_job(spark, folder):
     """Estimated distinct customers per store (about 1% error)."""
     return reports.approx_distinct_customers_by_store(_star(spark, folder).fact_rental)

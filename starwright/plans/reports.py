@@ -291,3 +291,33 @@ SELECT sk_store, sk_staff, rentals,
             ELSE CAST(rentals AS DOUBLE) / sum(rentals) OVER (PARTITION BY sk_store) END AS share
 FROM (SELECT sk_store, sk_staff, CAST(sum(count_rentals) AS BIGINT) AS rentals FROM fact_rental GROUP BY 1, 2) t
 """)
+
+
+def customer_cohort_retention(fact: DataFrame) -> DataFrame:
+    """Monthly cohorts: customers by month of first rental, active again N months later.
+
+    A customer's cohort is the month of their first fact row; ``customers``
+    counts the cohort's customers with fact rows ``months_since`` months after
+    it (0 is the cohort month itself).
+    """
+    month_no = (_year() * 12 + _month() - 1).alias("m")
+    active = fact.select("sk_customer", month_no).distinct()
+    first = active.groupBy("sk_customer").agg(F.min("m").alias("c"))
+    joined = active.join(first, "sk_customer")
+    return (joined.groupBy("c", (F.col("m") - F.col("c")).alias("months_since"))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("customers"))
+            .select(F.floor(F.col("c") / 12).cast("int").alias("cohort_year"),
+                    ((F.col("c") % 12) + 1).cast("int").alias("cohort_month"),
+                    F.col("months_since").cast("int"), "customers"))
+
+
+CUSTOMER_COHORT_RETENTION_SQL = star_sql("""
+, active AS (
+  SELECT DISTINCT f.sk_customer, d.year * 12 + d.month - 1 AS m
+  FROM fact_rental f JOIN dim_date d ON f.sk_date = d.sk_date
+), first AS (SELECT sk_customer, min(m) AS c FROM active GROUP BY 1)
+SELECT CAST(first.c // 12 AS INT) AS cohort_year, CAST(first.c % 12 + 1 AS INT) AS cohort_month,
+       CAST(active.m - first.c AS INT) AS months_since, CAST(count(*) AS BIGINT) AS customers
+FROM active JOIN first ON active.sk_customer = first.sk_customer
+GROUP BY 1, 2, 3
+""")

@@ -64,6 +64,8 @@ CASES = {
     "star_schema_load": (folder_jobs.star_schema_load_job, warehouse.STAR_SCHEMA_LOAD_SQL),
     "staff_rental_share": (folder_jobs.staff_rental_share_job, reports.STAFF_RENTAL_SHARE_SQL),
     "late_rental_arrivals": (folder_jobs.late_rental_arrivals_job, rentals.LATE_RENTAL_ARRIVALS_SQL),
+    "customer_cohort_retention": (folder_jobs.customer_cohort_retention_job,
+                                  reports.CUSTOMER_COHORT_RETENTION_SQL),
     "fact_rental_folder_export": (folder_jobs.fact_rental_folder_export_job, loads.FACT_RENTAL_FOLDER_EXPORT_SQL),
 }
 
