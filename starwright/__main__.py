@@ -4,6 +4,7 @@
     python -m starwright load --jdbc --source-schema public --warehouse /data/warehouse
     python -m starwright load --jdbc --config database.ini --section postgresql --warehouse ...
     python -m starwright load ... --restart
+    python -m starwright load --sources /data/extract --catalog rental_dw --bucket-fact-by-store 256
 
 With ``--jdbc`` the connection comes from the environment variables ``host``,
 ``port``, ``user``, ``password``, ``db`` and ``dbtype``, or from a section of an
@@ -28,7 +29,11 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("--config", help="INI file with the connection settings")
     load.add_argument("--section", default="postgresql", help="section of the INI file")
     load.add_argument("--source-schema", default="public", help="database schema of the sources")
-    load.add_argument("--warehouse", required=True, help="folder of the warehouse tables")
+    target = load.add_mutually_exclusive_group(required=True)
+    target.add_argument("--warehouse", help="folder of the warehouse tables")
+    target.add_argument("--catalog", help="catalog database to hold the warehouse tables")
+    load.add_argument("--bucket-fact-by-store", type=int, metavar="BUCKETS",
+                      help="store the fact in this many buckets of sk_store (catalog only)")
     load.add_argument("--restart", action="store_true", help="finish a stopped load instead of a full refresh")
     return parser
 
@@ -36,7 +41,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     from starwright.plans.warehouse import load_star_schema, restart_star_schema
     from starwright.sources.jdbc import connection_settings
-    from starwright.sources.sinks import FolderWarehouse
+    from starwright.sources.sinks import CatalogWarehouse, FolderWarehouse
     from starwright.sources.tables import read_jdbc_sources, read_parquet_sources
 
     args = build_parser().parse_args(argv)
@@ -48,9 +53,13 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         sources = read_jdbc_sources(spark, url, args.source_schema, settings)
     else:
         sources = read_parquet_sources(spark, args.sources)
-    warehouse = FolderWarehouse(spark, args.warehouse)
+    if args.catalog:
+        warehouse = CatalogWarehouse(spark, args.catalog)
+    else:
+        warehouse = FolderWarehouse(spark, args.warehouse)
+    bucket_by = ("sk_store", args.bucket_fact_by_store) if args.bucket_fact_by_store else None
     run = restart_star_schema if args.restart else load_star_schema
-    for row in run(spark, sources, warehouse).collect():
+    for row in run(spark, sources, warehouse, fact_bucket_by=bucket_by).collect():
         print(f"{row['table_name']}\t{row['row_count']}")
     return 0
 

@@ -35,3 +35,12 @@ def test_command_line_load_and_restart(spark, scratch_dir, capsys):
     assert capsys.readouterr().out == first
     names = [line.split("\t")[0] for line in first.strip().splitlines()]
     assert names == ["dim_customer", "dim_staff", "dim_film", "dim_date", "dim_store", "fact_rental"]
+
+
+def test_command_line_load_into_a_bucketed_catalog(spark, capsys):
+    args = ["load", "--sources", data_dir("sf0.001"), "--catalog", "cli_test", "--bucket-fact-by-store", "4"]
+    assert main(args, spark) == 0
+    out = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
+    assert int(out["fact_rental"]) == spark.table("cli_test.fact_rental").count()
+    detail = spark.sql("DESCRIBE TABLE EXTENDED cli_test.fact_rental").collect()
+    assert any(r[0] == "Num Buckets" and r[1] == "4" for r in detail)
