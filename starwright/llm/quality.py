@@ -106,7 +106,8 @@ def ratio_limits(measured: DataFrame) -> DataFrame:
 
     groups = with_limits(own, "own").alias("g")
     languages = with_limits(merged("lang"), "by_lang").where(F.col("docs") >= MIN_GROUP).alias("l")
-    overall = with_limits(merged(), "overall").first()["overall"]
+    every = with_limits(merged().where("docs > 0"), "overall").first()
+    overall = every and every["overall"]
     overall = F.struct(*[F.struct(F.lit(overall[n]["low"]).alias("low"), F.lit(overall[n]["high"]).alias("high")).alias(n)
                          for n in names]) if overall else F.lit(None)
     return (groups.join(languages, F.col("g.lang").eqNullSafe(F.col("l.lang")), "left")

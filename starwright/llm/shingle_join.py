@@ -39,6 +39,7 @@ SHINGLE_WORDS = 5
 SMALLEST_BAND = 4  # smaller sets are similar only when equal
 PER_PARTITION = 3  # shingles per partition, at a band's upper end
 CROWDED = 16  # members from which a signature group is left by sets that can do without it
+HUB_SHARE = 4  # one in so many signatures takes part in the search for hubs
 REMEMBERED = 1_000_000  # set ids that a task remembers, to emit equal sets once
 
 
@@ -165,14 +166,25 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return both.where(100 * F.col("common") >= 80 * (F.size("a") + F.size("b") - F.col("common"))).select("src", "dst")
 
 
-def _hub_pairs(groups: DataFrame) -> DataFrame:
-    """One pair per set: with the hub that it meets in most of its signature groups."""
-    shared = groups.groupBy("set_id").agg(F.sum("members").alias("weight"))
-    hubs = (groups.join(shared, "set_id").groupBy("signature")
-            .agg(F.max(F.struct("weight", "set_id")).alias("hub")))
-    met = (groups.join(hubs, "signature").where(F.col("hub.set_id") != F.col("set_id"))
-           .groupBy("set_id", "hub").agg(F.count("*").alias("times")))
-    return (met.groupBy("set_id").agg(F.max(F.struct("times", "hub")).alias("best"))
+def _least_slack(sizes: DataFrame) -> DataFrame:
+    """``(set_id, slack)`` of every set."""
+    return sizes.where(F.col("set_id").isNotNull()).groupBy("set_id").agg(F.min("slack").alias("slack"))
+
+
+def _hub_pairs(groups: DataFrame, sizes: DataFrame) -> DataFrame:
+    """At most one pair per set: with the hub that it meets in most of its signature groups.
+
+    Hubs only decide which comparisons come first, so some of the signatures are enough to
+    find them, and sets that rarely meet their hub are left to the full comparison.
+    """
+    some = groups.where(F.pmod("signature", F.lit(HUB_SHARE)) == 0)
+    weights = some.groupBy("set_id").agg(F.sum("members").alias("weight"))
+    own = F.struct("weight", "set_id")
+    met = (some.join(weights, "set_id").select("signature", "set_id", own.alias("own"))
+           .withColumn("hub", F.max("own").over(Window.partitionBy("signature")))
+           .where(F.col("hub.set_id") != F.col("set_id")).groupBy("set_id", "hub").agg(F.count("*").alias("times")))
+    best = met.groupBy("set_id").agg(F.max(F.struct("times", "hub")).alias("best"))
+    return (best.join(_least_slack(sizes), "set_id").where(2 * HUB_SHARE * F.col("best.times") >= F.col("slack"))
             .select(F.col("best.hub.set_id").alias("src"), F.col("set_id").alias("dst")))
 
 
@@ -188,8 +200,7 @@ def _open_pairs(groups: DataFrame, sizes: DataFrame) -> DataFrame:
                                             F.max("component").alias("high"))
     mixed = mixed.where(F.col("low") < F.col("high")).select("signature", (F.col("members") > CROWDED).alias("crowded"))
     rows = groups.select("signature", "set_id", "component").join(mixed, "signature")
-    slack = sizes.where(F.col("set_id").isNotNull()).groupBy("set_id").agg(F.min("slack").alias("slack"))
-    needs = (rows.groupBy("set_id").agg(F.count_if("crowded").alias("crowds")).join(slack, "set_id")
+    needs = (rows.groupBy("set_id").agg(F.count_if("crowded").alias("crowds")).join(_least_slack(sizes), "set_id")
              .select("set_id", (F.col("slack") - F.col("crowds")).alias("needed")))
     rows = kept(rows.join(needs, "set_id").where(~F.col("crowded") | (F.col("needed") <= 0))
                 .select("signature", "set_id", "component", F.greatest("needed", F.lit(1)).alias("needed")), "open")
@@ -208,14 +219,13 @@ def similar_components(docs: DataFrame) -> DataFrame:
     included. Extra columns of ``docs`` are ignored.
     """
     sizes = kept(set_sizes(docs), "set-sizes")
-    ordered = Window.partitionBy("signature").orderBy("set_id")
+    group = Window.partitionBy("signature")
     groups = (signature_rows(docs)
-              .withColumn("before", F.lag("set_id").over(ordered)).withColumn("after", F.lead("set_id").over(ordered))
-              .where("before != set_id or (before is null and after is not null)").select("signature", "set_id"))
-    groups = kept(groups, "signatures")
-    members = groups.groupBy("signature").agg(F.count("*").alias("members")).where("members > 1")
-    groups = kept(groups.join(members, "signature"), "signature-groups")
-    links = kept(similar_pairs(docs, kept(_hub_pairs(groups), "hub-pairs")), "hub-links")
+              .select("*", F.lag("set_id").over(group.orderBy("set_id")).alias("before"), F.count("*").over(group).alias("members"),
+                      F.min("set_id").over(group).alias("low"), F.max("set_id").over(group).alias("high"))
+              .where("low < high and (before is null or before != set_id)").select("signature", "set_id", "members"))
+    groups = kept(groups, "signature-groups")
+    links = kept(similar_pairs(docs, kept(_hub_pairs(groups, sizes), "hub-pairs")), "hub-links")
     more = kept(_open_pairs(_labelled(groups, links), sizes), "open-pairs")
     if not more.isEmpty():
         links = links.union(kept(similar_pairs(docs, more), "open-links"))

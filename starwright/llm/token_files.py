@@ -14,7 +14,9 @@ a lost executor leaves no half-written or doubled chunk.
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,18 +28,23 @@ from pyspark.sql import functions as F
 CHUNK_IDS = 1 << 20
 BLOCK_IDS = 1 << 16
 END_ID = 1
-CACHED_WORDS, CACHED_PIECES = 250_000, 500_000  # a task's caches take about 150 MB
+CACHED_WORDS, CACHED_PIECES = 250_000, 750_000  # a worker's caches take about 200 MB
 
 # Letters that lower-casing and composition leave one by one, then marks that tokenize apart from them.
 LETTERS_THEN_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?;:*$%&#|]*)")
 
+# Byte-level vocabularies write bytes without a visible character of their own as characters from 256 on.
+_HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(_HIDDEN)}
+
 
 class WordEncoder:
     """Encodes texts word by word, remembering the ids of words met before.
 
     This equals encoding the whole text for vocabularies that drop white space. With
-    ``plain_words``, for vocabularies that also ignore case and split letters from
-    punctuation, words that differ only there share their remembered pieces.
+    ``plain_words``, for byte-level vocabularies that also ignore case and split letters from
+    punctuation, words that differ only there share their remembered pieces, and a run of
+    letters goes straight to the vocabulary's merges.
     """
 
     def __init__(self, vocabulary: str, plain_words: bool):
@@ -48,20 +55,25 @@ class WordEncoder:
         self.words: dict[bytes, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
-    def _piece(self, piece: str) -> bytes:
+        self.merges = self.tokenizer.model
+
+    def _piece(self, piece: str, letters: bool = False) -> bytes:
         ids = self.pieces.get(piece)
         if ids is None:
             if len(self.pieces) >= CACHED_PIECES:
                 self.pieces.clear()
-            ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
-            self.pieces[piece] = ids
+            if letters:
+                found = [token.id for token in self.merges.tokenize(piece.encode().decode("latin-1").translate(BYTE_LETTERS))]
+            else:
+                found = self.tokenizer.encode(piece, add_special_tokens=False).ids
+            ids = self.pieces[piece] = struct.pack(f"<{len(found)}I", *found)
         return ids
 
     def _word(self, word: bytes) -> bytes:
         text = word.decode()
         parts = self.plain_words and LETTERS_THEN_MARKS.fullmatch(text)
         if parts:
-            return self._piece(parts[1].lower()) + (self._piece(parts[2]) if parts[2] else b"")
+            return self._piece(parts[1].lower(), letters=True) + (self._piece(parts[2]) if parts[2] else b"")
         return self._piece(text)
 
     def encode(self, text: str) -> bytes:
@@ -70,13 +82,16 @@ class WordEncoder:
         if len(self.words) >= CACHED_WORDS:
             self.words.clear()
         known = self.words
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            new = {w: self._word(w) for w in set(words) - known.keys()}
-            ids = b"".join([new[w] if w in new else known[w] for w in words])
-            known.update(new)
-            return ids
+        for word in set(words):
+            if word not in known:
+                known[word] = self._word(word)
+        return b"".join([known[word] for word in words])
+
+
+@lru_cache(maxsize=1)
+def word_encoder(vocabulary: str, plain_words: bool) -> WordEncoder:
+    """The worker process's encoder; later tasks find the words that earlier ones met."""
+    return WordEncoder(vocabulary, plain_words)
 
 
 def to_planes(ids: np.ndarray, bits: int = 8) -> list[bytes]:
@@ -121,7 +136,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, plain_words: bool
                                           ["part", "chunk", "doc_ids", "lengths", "n_ids", "planes"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, chunk = WordEncoder(shared.value, plain_words), TaskContext.get().partitionId(), 0
+        encoder, part, chunk = word_encoder(shared.value, plain_words), TaskContext.get().partitionId(), 0
         ids, lengths, stream, held, id_type = [], [], [], 0, pa.int64()
         for batch in batches:
             id_type = batch.column(0).type
