@@ -13,10 +13,12 @@ Signatures decide which sets are compared; the decision itself is exact:
 2. Every set is compared with the hub of its signature groups, the member that
    shares most with others. This joins large groups of near copies with one
    comparison per set instead of one per pair.
-3. Signature groups that still hold several components are compared fully. A
-   similar pair shares at least ``slack`` signatures of either set. A set with
-   fewer crowded groups than that must meet its partners in small groups too, so
-   it leaves the crowded ones, and only pairs sharing enough are compared.
+3. Signature groups that still hold several components are compared fully, but few
+   sets are left there. A set shares at least ``slack`` signatures with any similar set, so it
+   may leave its ``slack - 1`` largest groups and still meets each partner in another one. A
+   set with fewer shared signatures than that has no partner at all. A few rounds compare
+   neighbours only, which joins most of what belongs together; the last compares all
+   pairs of sets that are still in different components.
 
 NULL or blank texts have no shingles and link with nothing. A text of fewer than
 five words counts as one shingle. Rows that repeat a ``doc_id`` are each returned.
@@ -38,8 +40,11 @@ from starwright.operators.graph import connected_components
 SHINGLE_WORDS = 5
 SMALLEST_BAND = 4  # smaller sets are similar only when equal
 PER_PARTITION = 3  # shingles per partition, at a band's upper end
-CROWDED = 16  # members from which a signature group is left by sets that can do without it
 HUB_SHARE = 4  # one in so many signatures takes part in the search for hubs
+CHAINS = 3  # rounds in which groups are compared along a chain, before all their pairs are
+JOINED = 16  # members up to which all pairs of a signature group are joined
+BLOCK = 4096  # members of a larger group that meet in one task, from each of two parts
+SKETCH_BITS = 1024
 REMEMBERED = 1_000_000  # set ids that a task remembers, to emit equal sets once
 
 
@@ -64,7 +69,7 @@ def _bands(sizes: np.ndarray, step: int) -> np.ndarray:
 def signatures(values: np.ndarray, first: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(signatures, their text, slack of each text)`` in the band that ``step`` names.
 
-    Slack is how many signatures a set must share with any similar set; sets
+    A signature's lowest bit is that of its band, which tells a set's two bands apart. Slack is how many signatures a set must share with any similar set; sets
     with none get one more signature, common to all such sets of the band.
     """
     sizes = np.diff(first)
@@ -86,7 +91,8 @@ def signatures(values: np.ndarray, first: np.ndarray, step: int) -> tuple[np.nda
     slack = np.where(bands < 0, np.iinfo(np.int64).max, np.bincount(text, minlength=len(sizes)) - sizes // 4)
     bare = np.flatnonzero(slack <= 0)
     found = np.concatenate([found, mix((bands[bare] + (1 << 50)).astype(np.uint64))])
-    return found, np.concatenate([text, bare]), np.maximum(slack, 0)
+    text = np.concatenate([text, bare])
+    return found & ~np.uint64(1) | (bands[text] & 1).astype(np.uint64), text, np.maximum(slack, 0)
 
 
 def _new_ids(ids: np.ndarray, seen: set[int]) -> np.ndarray:
@@ -111,19 +117,24 @@ def _longs(values: np.ndarray) -> pa.Array:
 
 
 def set_sizes(docs: DataFrame) -> DataFrame:
-    """``(doc_id, n_shingles, set_id, slack)`` per row; ``set_id`` is NULL for an empty set."""
+    """``(doc_id, n_shingles, set_id, slacks)`` per row; ``set_id`` is NULL for an empty set.
+
+    ``slacks`` holds the slack in the even and in the odd band.
+    """
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin, values, first, ids in shingle_sets(batch.column(1)):
                 sizes = np.diff(first)
-                slack = np.minimum(signatures(values, first, 0)[2], signatures(values, first, 1)[2])
+                slacks = np.stack([signatures(values, first, step)[2] for step in (0, 1)], axis=1)
+                odd = _bands(sizes, 0) & 1 == 1
+                slacks[odd] = slacks[odd][:, ::-1]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(begin, len(sizes)), pa.array(sizes),
-                     pa.array(ids.view(np.int64), mask=sizes == 0), pa.array(slack)],
-                    ["doc_id", "n_shingles", "set_id", "slack"])
+                     pa.array(ids.view(np.int64), mask=sizes == 0), pa.array(list(slacks), pa.list_(pa.int64()))],
+                    ["doc_id", "n_shingles", "set_id", "slacks"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        measure, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_id long, slack long")
+        measure, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_id long, slacks array<long>")
 
 
 def signature_rows(docs: DataFrame) -> DataFrame:
@@ -142,11 +153,9 @@ def signature_rows(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(sign, "signature long, set_id long")
 
 
-def similar_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs ``(src, dst)`` of set ids whose sets really are similar enough."""
-    spark = docs.sparkSession
-    wanted = pairs.select(F.col("src").alias("set_id")).union(pairs.select("dst")).distinct()
-    marked = spark.sparkContext.broadcast(key_filter(wanted))
+def set_contents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``(set_id, shingles)`` of the wanted set ids."""
+    marked = docs.sparkSession.sparkContext.broadcast(key_filter(wanted))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -159,16 +168,21 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([_longs(ids[keep]), lists], ["set_id", "shingles"])
 
     sets = docs.select("text").mapInArrow(emit, "set_id long, shingles array<long>")
-    sets = kept(sets.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.any_value("shingles").alias("shingles")),
+    return kept(sets.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.any_value("shingles").alias("shingles")),
                 "sets")
+
+
+def similar_pairs(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs ``(src, dst)`` of set ids whose sets really are similar enough."""
     both = (pairs.join(sets.toDF("src", "a"), "src").join(sets.toDF("dst", "b"), "dst")
             .withColumn("common", F.size(F.array_intersect("a", "b"))))
-    return both.where(100 * F.col("common") >= 80 * (F.size("a") + F.size("b") - F.col("common"))).select("src", "dst")
+    return kept(both.where(100 * F.col("common") >= 80 * (F.size("a") + F.size("b") - F.col("common")))
+                .select("src", "dst"), "links")
 
 
-def _least_slack(sizes: DataFrame) -> DataFrame:
-    """``(set_id, slack)`` of every set."""
-    return sizes.where(F.col("set_id").isNotNull()).groupBy("set_id").agg(F.min("slack").alias("slack"))
+def _slacks(sizes: DataFrame) -> DataFrame:
+    """``(set_id, slacks)`` of every set."""
+    return sizes.where(F.col("set_id").isNotNull()).groupBy("set_id").agg(F.any_value("slacks").alias("slacks"))
 
 
 def _hub_pairs(groups: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -184,7 +198,7 @@ def _hub_pairs(groups: DataFrame, sizes: DataFrame) -> DataFrame:
            .withColumn("hub", F.max("own").over(Window.partitionBy("signature")))
            .where(F.col("hub.set_id") != F.col("set_id")).groupBy("set_id", "hub").agg(F.count("*").alias("times")))
     best = met.groupBy("set_id").agg(F.max(F.struct("times", "hub")).alias("best"))
-    return (best.join(_least_slack(sizes), "set_id").where(2 * HUB_SHARE * F.col("best.times") >= F.col("slack"))
+    return (best.join(_slacks(sizes), "set_id").where(2 * HUB_SHARE * F.col("best.times") >= F.array_min("slacks"))
             .select(F.col("best.hub.set_id").alias("src"), F.col("set_id").alias("dst")))
 
 
@@ -194,22 +208,82 @@ def _labelled(sets: DataFrame, links: DataFrame) -> DataFrame:
     return sets.join(found, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
 
 
-def _open_pairs(groups: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Pairs from different components that share as many signatures as similar sets must."""
-    mixed = groups.groupBy("signature").agg(F.count("*").alias("members"), F.min("component").alias("low"),
-                                            F.max("component").alias("high"))
-    mixed = mixed.where(F.col("low") < F.col("high")).select("signature", (F.col("members") > CROWDED).alias("crowded"))
-    rows = groups.select("signature", "set_id", "component").join(mixed, "signature")
-    needs = (rows.groupBy("set_id").agg(F.count_if("crowded").alias("crowds")).join(_least_slack(sizes), "set_id")
-             .select("set_id", (F.col("slack") - F.col("crowds")).alias("needed")))
-    rows = kept(rows.join(needs, "set_id").where(~F.col("crowded") | (F.col("needed") <= 0))
-                .select("signature", "set_id", "component", F.greatest("needed", F.lit(1)).alias("needed")), "open")
-    a, b = rows.alias("a"), rows.alias("b")
-    return (a.join(b, (F.col("a.signature") == F.col("b.signature")) & (F.col("a.set_id") < F.col("b.set_id"))
-                   & (F.col("a.component") != F.col("b.component")))
-            .groupBy(F.col("a.set_id").alias("src"), F.col("b.set_id").alias("dst"))
-            .agg(F.count("*").alias("times"), F.max(F.greatest("a.needed", "b.needed")).alias("needed"))
-            .where(F.col("times") >= F.col("needed")).select("src", "dst"))
+def _mixed(groups: DataFrame) -> DataFrame:
+    """The signature groups that hold several components."""
+    mixed = (groups.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("signature"))
+    return groups.join(mixed, "signature", "left_semi")
+
+
+def _open_groups(groups: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``(signature, set_id)``: mixed groups without the sets that can do without them."""
+    odd = F.col("signature").bitwiseAND(1)
+    largest_first = Window.partitionBy("set_id", odd).orderBy(F.desc("members"), "signature")
+    return (_mixed(groups).join(_slacks(sizes), "set_id").withColumn("place", F.row_number().over(largest_first))
+            .where(F.col("place") >= F.get("slacks", odd.cast("int"))).select("signature", "set_id"))
+
+
+def _chained(groups: DataFrame, turn: int) -> DataFrame:
+    """Each set with its neighbour of another component in every group, in an order that changes by turn."""
+    order = Window.partitionBy("signature").orderBy(F.xxhash64("set_id", F.lit(turn)), "set_id")
+    before = F.lag(F.struct("set_id", "component")).over(order)
+    return (groups.withColumn("before", before).where(F.col("before.component") != F.col("component"))
+            .select(F.least("set_id", "before.set_id").alias("src"), F.greatest("set_id", "before.set_id").alias("dst"))
+            .distinct())
+
+
+def set_sketches(sets: DataFrame) -> DataFrame:
+    """``(set_id, size, sketch)``: for each of ``SKETCH_BITS`` bits, whether an odd number of shingles falls on it.
+
+    A shingle that only one of two sets has flips one bit, so their sketches never differ in
+    more bits than the sets differ in shingles.
+    """
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(1)
+            sizes = np.diff(lists.offsets.to_numpy())
+            bits = (mix(lists.flatten().to_numpy().view(np.uint64)) % np.uint64(SKETCH_BITS)).astype(np.int64)
+            of = np.repeat(np.arange(len(sizes)), sizes)
+            odd = np.bincount(of * SKETCH_BITS + bits, minlength=len(sizes) * SKETCH_BITS).reshape(-1, SKETCH_BITS) & 1
+            rows = [row.tobytes() for row in np.packbits(odd.astype(np.uint8), axis=1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int32()), pa.array(rows, pa.binary())],
+                                             ["set_id", "size", "sketch"])
+
+    return sets.select("set_id", "shingles").mapInArrow(sketch, "set_id long, size int, sketch binary")
+
+
+def _near_in_block(table: pa.Table) -> pa.Table:
+    """Pairs of different components in one block whose sketches allow them to be similar."""
+    ids, component, size = (table[c].to_numpy() for c in ("set_id", "component", "size"))
+    sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(ids), -1)
+    pairs = []
+    for i in range(len(ids) - 1):
+        apart = np.bitwise_count(sketch[i + 1:] ^ sketch[i]).sum(1, dtype=np.int64)
+        near = np.flatnonzero((9 * apart <= size[i + 1:].astype(np.int64) + size[i]) & (component[i + 1:] != component[i]))
+        pairs += [(min(ids[i], ids[j]), max(ids[i], ids[j])) for j in near + i + 1]
+    return pa.table({"src": pa.array([p[0] for p in pairs], pa.int64()), "dst": pa.array([p[1] for p in pairs], pa.int64())})
+
+
+def _all_pairs(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of different components that share a group and may be similar.
+
+    Members of small groups are joined. Larger groups are dealt into parts, and each two parts
+    are compared as a block of bounded size, which passes on only what the sketches leave.
+    """
+    sizes = groups.groupBy("signature").agg(F.count("*").alias("n"))
+    rows = groups.select("signature", "set_id", "component").join(sizes, "signature")
+    small = rows.where(F.col("n") <= JOINED)
+    a, b = small.alias("a"), small.alias("b")
+    joined = a.join(b, (F.col("a.signature") == F.col("b.signature")) & (F.col("a.set_id") < F.col("b.set_id"))
+                    & (F.col("a.component") != F.col("b.component"))
+                    ).select(F.col("a.set_id").alias("src"), F.col("b.set_id").alias("dst"))
+    parts = F.ceil(F.col("n") / BLOCK)
+    part = F.pmod(F.xxhash64("set_id"), parts)
+    blocks = (rows.where(F.col("n") > JOINED).join(set_sketches(sets), "set_id")
+              .withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+              .withColumn("block", F.struct(F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"))))
+    near = blocks.groupBy("signature", "block").applyInArrow(_near_in_block, "src long, dst long")
+    return joined.union(near).distinct()
 
 
 def similar_components(docs: DataFrame) -> DataFrame:
@@ -225,10 +299,15 @@ def similar_components(docs: DataFrame) -> DataFrame:
                       F.min("set_id").over(group).alias("low"), F.max("set_id").over(group).alias("high"))
               .where("low < high and (before is null or before != set_id)").select("signature", "set_id", "members"))
     groups = kept(groups, "signature-groups")
-    links = kept(similar_pairs(docs, kept(_hub_pairs(groups, sizes), "hub-pairs")), "hub-links")
-    more = kept(_open_pairs(_labelled(groups, links), sizes), "open-pairs")
-    if not more.isEmpty():
-        links = links.union(kept(similar_pairs(docs, more), "open-links"))
+    hubs = kept(_hub_pairs(groups, sizes), "hub-pairs")
+    links = similar_pairs(set_contents(docs, hubs.select(F.col("src").alias("set_id")).union(hubs.select("dst")).distinct()), hubs)
+    left = kept(_open_groups(_labelled(groups, links), sizes), "open-groups")
+    sets = set_contents(docs, left.select("set_id").distinct())
+    for turn in range(CHAINS + 1):
+        mixed = kept(_mixed(_labelled(left, links)), "mixed-groups")
+        if mixed.isEmpty():
+            break
+        links = links.union(similar_pairs(sets, _chained(mixed, turn) if turn < CHAINS else _all_pairs(mixed, sets)))
     labelled = _labelled(sizes, links)
     smallest = labelled.groupBy("component").agg(F.min("doc_id").alias("smallest"))
     return labelled.join(smallest, "component", "left").select(
