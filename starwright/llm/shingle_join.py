@@ -16,8 +16,8 @@ Signatures decide which sets are compared; the decision itself is exact:
 3. Signature groups that still hold several components are compared fully, but few
    sets are left there. A set shares at least ``slack`` signatures with any similar set, so it
    may leave its ``slack - 1`` largest groups and still meets each partner in another one. A
-   set with fewer shared signatures than that has no partner at all. A few rounds compare
-   neighbours only, which joins most of what belongs together; the last compares all
+   set with fewer shared signatures than that has no partner at all. A first round compares
+   neighbours only, which joins most of what belongs together; the last one compares all
    pairs of sets that are still in different components.
 
 NULL or blank texts have no shingles and link with nothing. A text of fewer than
@@ -41,7 +41,7 @@ SHINGLE_WORDS = 5
 SMALLEST_BAND = 4  # smaller sets are similar only when equal
 PER_PARTITION = 3  # shingles per partition, at a band's upper end
 HUB_SHARE = 4  # one in so many signatures takes part in the search for hubs
-CHAINS = 3  # rounds in which groups are compared along a chain, before all their pairs are
+CHAINS = 1  # rounds in which groups are compared along a chain, before all their pairs are
 JOINED = 16  # members up to which all pairs of a signature group are joined
 BLOCK = 4096  # members of a larger group that meet in one task, from each of two parts
 SKETCH_BITS = 1024
