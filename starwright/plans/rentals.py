@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions import hours_between, rental_day
 from starwright.operators import latest_version
+from starwright.operators.joins import join_null_safe
 
 RENTAL_COLUMNS = ["rental_id", "rental_date", "inventory_id", "customer_id", "return_date",
                   "staff_id", "last_update"]
@@ -124,9 +125,9 @@ def rental_orphans(rental: DataFrame, inventory: DataFrame, renter: DataFrame,
     known = (inventory.select(F.lit("inventory_id").alias("column_name"), F.col("inventory_id").alias("value"))
              .unionByName(renter.select(F.lit("customer_id").alias("column_name"),
                                         F.col("customer_id").alias("value")))
-             .unionByName(staff.select(F.lit("staff_id").alias("column_name"), F.col("staff_id").alias("value")))
-             .distinct())
-    return refs.join(known, ["column_name", "value"], "left_anti") \
+             .unionByName(staff.select(F.lit("staff_id").alias("column_name"), F.col("staff_id").alias("value"))))
+    # Without a grouping below the join, Spark can split the partition of a much used account.
+    return join_null_safe(refs, known, ["column_name", "value"], how="left_anti") \
         .select("rental_id", "column_name", "value").distinct()
 
 

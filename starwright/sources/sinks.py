@@ -26,6 +26,10 @@ LOAD_TAG_PREFIX = "_LOADTAG_"
 COMPLETE_MARKER = "_COMPLETE"
 
 
+# Spark's names for a conflict with an existing table, the only error reported as one.
+ALREADY_EXISTS = {"PATH_ALREADY_EXISTS", "TABLE_OR_VIEW_ALREADY_EXISTS", "TABLE_ALREADY_EXISTS"}
+
+
 class TableExistsError(RuntimeError):
     """A fail-if-exists write met an existing table."""
 
@@ -98,7 +102,7 @@ class FolderWarehouse:
         try:
             writer.parquet(self.path(name))
         except AnalysisException as exc:
-            if mode == "fail":
+            if mode == "fail" and exc.getCondition() in ALREADY_EXISTS:
                 raise TableExistsError(str(exc)) from exc
             raise
         self._touch(name, COMPLETE_MARKER)
@@ -173,7 +177,7 @@ class CatalogWarehouse:
         try:
             writer.saveAsTable(self.qualified(name))
         except AnalysisException as exc:
-            if mode == "fail":
+            if mode == "fail" and exc.getCondition() in ALREADY_EXISTS:
                 raise TableExistsError(str(exc)) from exc
             raise
         if tag is not None:
