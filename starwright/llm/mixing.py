@@ -6,6 +6,10 @@ below a threshold. The threshold is found through histograms: words are summed b
 and hash bucket, the bucket in which the budget runs out is split into finer buckets, and
 so on for ``LEVELS`` levels. Each level reads only the boundary buckets of the level above.
 
+The document at the threshold may be far longer than what is left of the budget. So the rest
+is filled by a further threshold for documents no longer than the rest, and that one's rest by
+another, ``FILLS`` thresholds in all. What a source gives misses its target by a few words.
+
 Targets: weights 3, 1, 2 repeat over the sources in code-point order, NULL last. The mix
 has 1.5 times all words, shared by weight; no source gives more than twice its size, and
 what it cannot give is shared again by weight among the others.
@@ -24,7 +28,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5  # words in the mix, as a multiple of all words
 MOST_REPEATS = 2
-LEVEL_BITS, LEVELS = 12, 5  # 4096 buckets per source and level; 60 of 64 hash bits
+LEVEL_BITS, LEVELS = 16, 3  # 65,536 buckets per source and level; 48 of 64 hash bits
+FILLS = 4
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -55,12 +60,17 @@ def _bucket(level: int):
     return F.shiftrightunsigned("hash", 64 - LEVEL_BITS * (level + 1)).bitwiseAND((1 << LEVEL_BITS) - 1)
 
 
-def hash_thresholds(sized: DataFrame, budgets: DataFrame) -> DataFrame:
-    """``(source_key, threshold)``: per source, documents with smaller hash prefixes fill its budget.
+def _prefix() -> Column:
+    """The hash bits that thresholds are compared with."""
+    return F.shiftrightunsigned("hash", 64 - LEVEL_BITS * LEVELS)
+
+
+def hash_thresholds(sized: DataFrame, budgets: DataFrame, nearest: bool = False) -> DataFrame:
+    """``(source_key, threshold, rest)``: per source, documents with smaller hash prefixes fit its budget.
 
     ``sized`` has ``(source_key, hash, size)`` and ``budgets`` has ``(source_key, budget)``.
-    A threshold is the number made of the hash's first ``LEVEL_BITS * LEVELS`` bits; the
-    last boundary bucket is taken whole when that comes nearer to the budget.
+    ``rest`` is what they leave of the budget. With ``nearest``, the document at the
+    threshold is taken too when that comes nearer to the budget.
     """
     state = budgets.select("source_key", "budget", F.lit(0).cast("long").alias("threshold"))
     inside, order = sized, Window.partitionBy("source_key").orderBy("bucket")
@@ -69,16 +79,43 @@ def hash_thresholds(sized: DataFrame, budgets: DataFrame) -> DataFrame:
         edge = (sums.withColumn("upto", F.sum("words").over(order)).join(state, "source_key")
                 .where("upto - words <= budget").groupBy("source_key", "budget", "threshold")
                 .agg(F.max(F.struct("bucket", "upto", "words")).alias("edge")))
-        left = F.col("budget") - (F.col("edge.upto") - F.col("edge.words"))
-        taken = ((left * 2 > F.col("edge.words")) if level == LEVELS - 1 else F.lit(False)).cast("long")
-        state = kept(edge.select("source_key", left.alias("budget"), (
-            F.col("threshold") * (1 << LEVEL_BITS) + F.col("edge.bucket") + taken).alias("threshold")), "thresholds")
+        left, words = F.col("budget") - (F.col("edge.upto") - F.col("edge.words")), F.col("edge.words")
+        whole = F.lit(False) if level < LEVELS - 1 else left * 2 > words if nearest else left >= words
+        state = kept(edge.select(
+            "source_key", (left - F.when(whole, words).otherwise(0)).alias("budget"),
+            (F.col("threshold") * (1 << LEVEL_BITS) + F.col("edge.bucket") + whole.cast("long")).alias("threshold")), "thresholds")
         if level < LEVELS - 1:
             prefix = F.shiftrightunsigned("hash", 64 - LEVEL_BITS * (level + 1))
             at = state.select("source_key", F.col("threshold").alias("prefix"))
             inside = (sized.withColumn("prefix", prefix).join(at, ["source_key", "prefix"], "left_semi")
                       .select("source_key", "hash", "size"))
-    return state.select("source_key", "threshold")
+    return state.select("source_key", "threshold", F.col("budget").alias("rest"))
+
+
+def _taken() -> Column:
+    """Whether one of the ``steps`` takes a document."""
+    return F.exists("steps", lambda s: (F.col("size") <= s["longest"]) & (_prefix() < s["threshold"]))
+
+
+def fill_steps(sized: DataFrame, budgets: DataFrame) -> DataFrame:
+    """``(source_key, steps)``: a step takes documents no longer than ``longest`` with hash prefixes below ``threshold``.
+
+    The last step may go over the budget where that comes nearer to it.
+    """
+    state = budgets.select("source_key", "budget", F.array().cast("array<struct<longest:double,threshold:long>>").alias("steps"))
+    for fill in range(FILLS):
+        last = fill == FILLS - 1
+        longest = F.lit(float("inf")) if fill == 0 else F.col("budget") * (2.0 if last else 1.0)
+        state = state.withColumn("longest", longest)
+        left = (sized.join(state, "source_key").where((F.col("size") <= F.col("longest")) & ~_taken())
+                .select("source_key", "hash", "size"))
+        found = hash_thresholds(left, state, nearest=last)
+        state = state.join(found, "source_key", "left").select(
+            "source_key", F.coalesce("rest", "budget").alias("budget"),
+            F.when(F.col("threshold").isNull(), F.col("steps")).otherwise(
+                F.array_append("steps", F.struct("longest", "threshold"))).alias("steps"))
+        state = kept(state, "steps")
+    return state.select("source_key", "steps")
 
 
 def _hash(seed: int) -> Column:
@@ -91,18 +128,20 @@ def _source_limits(sized: DataFrame) -> DataFrame:
     targets = kept(source_targets(sized).select(
         F.struct("source").alias("source_key"), "source_size", "target", whole.alias("whole"),
         (F.col("target") - whole * F.col("source_size")).alias("budget")), "targets")
-    return targets.join(hash_thresholds(sized.where("size > 0"), targets), "source_key", "left")
+    return targets.join(fill_steps(sized.where("size > 0"), targets), "source_key", "left")
 
 
 def _repeats() -> Column:
-    more = (F.shiftrightunsigned("hash", 64 - LEVEL_BITS * LEVELS) < F.col("threshold")) & (F.col("budget") > 0)
-    return (F.col("whole") + F.coalesce(more, F.lit(False)).cast("int")).cast("int")
+    return (F.col("whole") + F.coalesce(_taken() & (F.col("budget") > 0), F.lit(False)).cast("int")).cast("int")
+
+
+def _size() -> Column:
+    return F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
 
 
 def document_sizes(docs: DataFrame, seed: int) -> DataFrame:
     """``(doc_id, source, size, hash, source_key)``; a struct as key also matches NULL sources."""
-    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    return kept(docs.select("doc_id", "source", words.alias("size"), _hash(seed).alias("hash"),
+    return kept(docs.select("doc_id", "source", _size().alias("size"), _hash(seed).alias("hash"),
                             F.struct("source").alias("source_key")), "sizes")
 
 
@@ -115,7 +154,8 @@ def mixed(docs: DataFrame, seed: int = 17) -> DataFrame:
 
 def mixture(docs: DataFrame, seed: int = 17) -> DataFrame:
     """The mix itself: rows of ``docs`` with all their columns, each as often as it is taken."""
-    limits = _source_limits(document_sizes(docs, seed)).select("source_key", "whole", "budget", "threshold")
-    row = docs.select(F.struct(*docs.columns).alias("row"), _hash(seed).alias("hash"), F.struct("source").alias("source_key"))
+    limits = _source_limits(document_sizes(docs, seed)).select("source_key", "whole", "budget", "steps")
+    row = docs.select(F.struct(*docs.columns).alias("row"), _size().alias("size"), _hash(seed).alias("hash"),
+                      F.struct("source").alias("source_key"))
     return (row.join(limits, "source_key").select("row", F.explode(F.array_repeat(F.lit(0), _repeats())))
             .select("row.*"))

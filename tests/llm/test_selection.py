@@ -60,7 +60,7 @@ def test_each_source_gives_its_target(spark):
         target[s] = r.target
         assert r.taken <= 2 * r["size"]
     assert target == pytest.approx(targets(size))
-    assert all(abs(taken[s] - target[s]) <= 30 for s in size)
+    assert all(abs(taken[s] - target[s]) <= 5 for s in size)
     assert sorted(mixed(docs.repartition(3)).collect()) == sorted(rows)
     copies = Counter(r.doc_id for r in mixture(docs).collect())
     assert copies == Counter({r.doc_id: r.repeats for r in rows if r.repeats})
