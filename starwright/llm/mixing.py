@@ -28,7 +28,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5  # words in the mix, as a multiple of all words
 MOST_REPEATS = 2
-LEVEL_BITS, LEVELS = 16, 3  # 65,536 buckets per source and level; 48 of 64 hash bits
+LEVEL_BITS, LEVELS = 12, 4  # 4096 buckets per source and level; 48 of 64 hash bits
 FILLS = 4
 
 
