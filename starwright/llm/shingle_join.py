@@ -33,9 +33,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starwright.llm.components import linked_components
 from starwright.llm.storage import kept
 from starwright.llm.words import distinct_sorted, hashed_words, key_filter, may_contain, mix, shingles
-from starwright.operators.graph import connected_components
 
 SHINGLE_WORDS = 5
 SMALLEST_BAND = 4  # smaller sets are similar only when equal
@@ -202,9 +202,9 @@ def _hub_pairs(groups: DataFrame, sizes: DataFrame) -> DataFrame:
             .select(F.col("best.hub.set_id").alias("src"), F.col("set_id").alias("dst")))
 
 
-def _labelled(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """``sets`` with the smallest set id that ``links`` reach as ``component``."""
-    found = connected_components(links).withColumnRenamed("node", "set_id")
+def _labelled(sets: DataFrame, components: DataFrame) -> DataFrame:
+    """``sets`` with their ``component``; a set without links is its own."""
+    found = components.withColumnRenamed("node", "set_id")
     return sets.join(found, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
 
 
@@ -301,14 +301,16 @@ def similar_components(docs: DataFrame) -> DataFrame:
     groups = kept(groups, "signature-groups")
     hubs = kept(_hub_pairs(groups, sizes), "hub-pairs")
     links = similar_pairs(set_contents(docs, hubs.select(F.col("src").alias("set_id")).union(hubs.select("dst")).distinct()), hubs)
-    left = kept(_open_groups(_labelled(groups, links), sizes), "open-groups")
+    components = linked_components(links)
+    left = kept(_open_groups(_labelled(groups, components), sizes), "open-groups")
     sets = set_contents(docs, left.select("set_id").distinct())
     for turn in range(CHAINS + 1):
-        mixed = kept(_mixed(_labelled(left, links)), "mixed-groups")
+        mixed = kept(_mixed(_labelled(left, components)), "mixed-groups")
         if mixed.isEmpty():
             break
-        links = links.union(similar_pairs(sets, _chained(mixed, turn) if turn < CHAINS else _all_pairs(mixed, sets)))
-    labelled = _labelled(sizes, links)
+        links = similar_pairs(sets, _chained(mixed, turn) if turn < CHAINS else _all_pairs(mixed, sets))
+        components = linked_components(components.toDF("src", "dst").union(links))
+    labelled = _labelled(sizes, components)
     smallest = labelled.groupBy("component").agg(F.min("doc_id").alias("smallest"))
     return labelled.join(smallest, "component", "left").select(
         "doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
