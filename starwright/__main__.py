@@ -6,6 +6,10 @@
     python -m starwright load ... --restart
     python -m starwright load --sources /data/extract --catalog rental_dw --bucket-fact-by-store 256
 
+``--database-names`` reads the tables ``customer`` and ``language`` of the rental database for
+``renter`` and ``film_language``; ``--table NAME=OTHER`` renames any table. With
+``--partition rental=rental_id,1,3000000,32`` a table is read over 32 connections.
+
 With ``--jdbc`` the connection comes from the environment variables ``host``,
 ``port``, ``user``, ``password``, ``db`` and ``dbtype``, or from a section of an
 INI file. The report (rows written per table) is printed.
@@ -19,6 +23,19 @@ import sys
 from pyspark.sql import SparkSession
 
 
+def table_name(text: str) -> tuple[str, str]:
+    """``source table=its name in the database``."""
+    table, name = text.split("=")
+    return table, name
+
+
+def table_partition(text: str) -> tuple[str, tuple[str, int, int, int]]:
+    """``table=column,lowest value,highest value,connections``."""
+    table, parts = text.split("=")
+    column, lower, upper, connections = parts.split(",")
+    return table, (column, int(lower), int(upper), int(connections))
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starwright")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -29,6 +46,12 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("--config", help="INI file with the connection settings")
     load.add_argument("--section", default="postgresql", help="section of the INI file")
     load.add_argument("--source-schema", default="public", help="database schema of the sources")
+    load.add_argument("--database-names", action="store_true",
+                      help="read renter and film_language from the tables customer and language")
+    load.add_argument("--table", type=table_name, action="append", default=[], metavar="TABLE=NAME",
+                      help="a source table's name in the database")
+    load.add_argument("--partition", type=table_partition, action="append", default=[],
+                      metavar="TABLE=COLUMN,LOW,HIGH,N", help="read a table by N parallel range queries")
     target = load.add_mutually_exclusive_group(required=True)
     target.add_argument("--warehouse", help="folder of the warehouse tables")
     target.add_argument("--catalog", help="catalog database to hold the warehouse tables")
@@ -42,7 +65,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     from starwright.plans.warehouse import load_star_schema, restart_star_schema
     from starwright.sources.jdbc import connection_settings
     from starwright.sources.sinks import CatalogWarehouse, FolderWarehouse
-    from starwright.sources.tables import read_jdbc_sources, read_parquet_sources
+    from starwright.sources.tables import DATABASE_NAMES, read_jdbc_sources, read_parquet_sources
 
     args = build_parser().parse_args(argv)
     spark = spark or SparkSession.builder.appName("starwright-load").getOrCreate()
@@ -50,7 +73,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         settings = connection_settings(config_path=args.config, section=args.section) if args.config \
             else connection_settings()
         url = settings.pop("url")
-        sources = read_jdbc_sources(spark, url, args.source_schema, settings)
+        sources = read_jdbc_sources(spark, url, args.source_schema, settings, dict(args.partition),
+                                    table_names=(DATABASE_NAMES if args.database_names else {}) | dict(args.table))
     else:
         sources = read_parquet_sources(spark, args.sources)
     if args.catalog:

@@ -83,7 +83,9 @@ class CurrentStateTable:
     """A current-state table: one row per key, the version with the greatest version column.
 
     The table is stored as Parquet in ``buckets`` hash buckets of the key, so a
-    merge reads and rewrites only the buckets its batch touches.
+    merge reads and rewrites only the buckets its batch touches. The number of
+    buckets is stored with the rows, as a folder level: ``buckets`` counts for a
+    table written whole, merges keep the number the table has.
     """
 
     def __init__(self, warehouse: FolderWarehouse, name: str, key: str, version: str,
@@ -97,7 +99,7 @@ class CurrentStateTable:
         return self.warehouse.path(self.name)
 
     def _stored(self) -> DataFrame:
-        return self.warehouse.spark.read.schema(self.schema + ", bucket int").parquet(self.path)
+        return self.warehouse.spark.read.schema(self.schema + ", buckets int, bucket int").parquet(self.path)
 
     def write(self, current: DataFrame) -> None:
         """Replace the whole table with ``current`` (already one row per key).
@@ -105,9 +107,10 @@ class CurrentStateTable:
         Rows are shuffled by bucket first, so each bucket is written by one
         task as one file; size ``buckets`` so that a bucket fits a task.
         """
-        (current.select(*self.columns).withColumn("bucket", _bucket(self.key, self.buckets))
+        (current.select(*self.columns, F.lit(self.buckets).alias("buckets"),
+                        _bucket(self.key, self.buckets).alias("bucket"))
          .repartition(self.buckets, "bucket")
-         .write.mode("overwrite").partitionBy("bucket").parquet(self.path))
+         .write.mode("overwrite").partitionBy("buckets", "bucket").parquet(self.path))
 
     def read(self) -> DataFrame:
         """The table's rows (empty when nothing was stored yet)."""
@@ -125,8 +128,10 @@ class CurrentStateTable:
         """
         # The batch is reduced to its latest row per key first (a partial
         # aggregate, so a key with very many versions costs one row per partition).
+        first = self._stored().select("buckets").first()
+        buckets = first["buckets"] if first else self.buckets
         changes = latest_version(batch.select(*self.columns), self.key, self.version) \
-            .withColumn("bucket", _bucket(self.key, self.buckets)).checkpoint(eager=True)
+            .withColumns({"buckets": F.lit(buckets), "bucket": _bucket(self.key, buckets)}).checkpoint(eager=True)
         touched = [r[0] for r in changes.select("bucket").distinct().collect()]  # at most `buckets` values
         if touched:
             stored = self._stored().where(F.col("bucket").isin(touched))
@@ -134,9 +139,9 @@ class CurrentStateTable:
             # cross buckets) and the write of one file per bucket.
             both = stored.unionByName(changes).repartition(len(touched), "bucket")
             merged = latest_version(both.select(*self.columns, "bucket"), ["bucket", self.key], self.version) \
-                .checkpoint(eager=True)
+                .withColumn("buckets", F.lit(buckets)).checkpoint(eager=True)
             (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("bucket").parquet(self.path))
+             .partitionBy("buckets", "bucket").parquet(self.path))
         return self.read()
 
 

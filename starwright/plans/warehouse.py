@@ -149,7 +149,8 @@ def create_if_absent(spark: SparkSession, src: SourceTables, warehouse: FolderWa
     """Write each warehouse table in fail-if-exists mode, going on past refusals.
 
     Returns ``(table_name, created, row_count)``: ``created`` is false for a
-    table that already existed, which is left unchanged.
+    table that already existed, which is left unchanged. The count of a table
+    that another load left unfinished is NULL.
     """
     src = stable_sources(src)
     dims = build_dimensions(src)
@@ -165,7 +166,7 @@ def create_if_absent(spark: SparkSession, src: SourceTables, warehouse: FolderWa
             warehouse.write(df, name, "fail")
         except TableExistsError:
             created = False
-        rows.append((name, created, warehouse.read(name).count()))
+        rows.append((name, created, warehouse.read(name).count() if warehouse.is_complete(name) else None))
     return spark.createDataFrame(rows, "table_name string, created boolean, row_count bigint")
 
 

@@ -115,30 +115,39 @@ def read_parquet_sources(spark: SparkSession, folder: str, with_edges: bool = Fa
     return SourceTables(**tables)
 
 
+# Names of two source tables in the rental database itself.
+DATABASE_NAMES = {"renter": "customer", "film_language": "language"}
+
+
 def read_catalog_sources(spark: SparkSession, database: str | None = None,
-                         with_edges: bool = False) -> SourceTables:
-    """Read the source tables from the Spark catalog (``database.table``)."""
+                         with_edges: bool = False, table_names: dict[str, str] | None = None) -> SourceTables:
+    """Read the source tables from the Spark catalog (``database.table``).
+
+    ``table_names`` maps source tables to their names there, where these differ.
+    """
     prefix = f"{database}." if database else ""
     names = [f.name for f in fields(SourceTables) if f.name != "task_edge" or with_edges]
-    return SourceTables(**{n: with_declared_types(spark.table(prefix + n), n) for n in names})
+    return SourceTables(**{n: with_declared_types(spark.table(prefix + (table_names or {}).get(n, n)), n) for n in names})
 
 
 def read_jdbc_sources(spark: SparkSession, url: str, schema: str | None = None,
                       properties: dict[str, str] | None = None,
                       partitioning: dict[str, tuple[str, int, int, int]] | None = None,
-                      with_edges: bool = False) -> SourceTables:
+                      with_edges: bool = False, table_names: dict[str, str] | None = None) -> SourceTables:
     """Read the source tables over JDBC, each once, with declared types.
 
     ``partitioning`` maps a table to ``(column, lower, upper, num_partitions)`` so
     that a large table such as rental is fetched by parallel range queries
-    instead of through one connection.
+    instead of through one connection. ``table_names`` maps source tables to their
+    names in the database, where these differ.
     """
     from starwright.sources.jdbc import read_jdbc_table
 
     names = [f.name for f in fields(SourceTables) if f.name != "task_edge" or with_edges]
     out = {}
     for n in names:
-        qualified = f"{schema}.{n}" if schema else n
+        name = (table_names or {}).get(n, n)
+        qualified = f"{schema}.{name}" if schema else name
         out[n] = with_declared_types(
             read_jdbc_table(spark, url, qualified, properties, (partitioning or {}).get(n)), n)
     return SourceTables(**out)

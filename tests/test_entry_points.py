@@ -2,7 +2,7 @@
 
 import pytest
 
-from starwright.__main__ import main
+from starwright.__main__ import build_parser, main
 from starwright.sources.jdbc import connection_settings
 from tests.conftest import data_dir
 
@@ -44,3 +44,10 @@ def test_command_line_load_into_a_bucketed_catalog(spark, capsys):
     assert int(out["fact_rental"]) == spark.table("cli_test.fact_rental").count()
     detail = spark.sql("DESCRIBE TABLE EXTENDED cli_test.fact_rental").collect()
     assert any(r[0] == "Num Buckets" and r[1] == "4" for r in detail)
+
+
+def test_command_line_options_for_databases():
+    args = build_parser().parse_args(["load", "--jdbc", "--warehouse", "w", "--database-names", "--table", "rental=hire",
+                                      "--partition", "rental=rental_id,1,900,8"])
+    assert args.database_names and args.table == [("rental", "hire")]
+    assert args.partition == [("rental", ("rental_id", 1, 900, 8))]

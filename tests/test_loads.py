@@ -110,6 +110,27 @@ def test_upsert_is_a_merge_and_idempotent(spark, src, scratch_dir):
     assert rows(loads.upsert_current_rentals(w, "cur", after, buckets=8)) == once
     # An older version arriving late never replaces a newer one.
     assert rows(loads.upsert_current_rentals(w, "cur", before, buckets=8)) == once
+    # The stored number of buckets counts, whatever a later call asks for.
+    assert rows(loads.upsert_current_rentals(w, "cur", after, buckets=5)) == once
+
+
+def test_create_if_absent_goes_on_past_an_unfinished_table(spark, src, star, scratch_dir):
+    w = FolderWarehouse(spark, scratch_dir)
+    fs, folder = w._fs_path(w.path("dim_staff"))
+    fs.mkdirs(folder)
+    out = {r["table_name"]: (r["created"], r["row_count"]) for r in wh.create_if_absent(spark, src, w).collect()}
+    assert out == {t: (False, None) if t == "dim_staff" else (True, star.table(t).count()) for t in WAREHOUSE_TABLES}
+
+
+def test_sources_under_their_database_names(spark, src):
+    from starwright.sources.tables import DATABASE_NAMES, read_catalog_sources
+
+    for name in ["renter", "staff", "film", "film_language", "store", "address", "city", "country",
+                 "inventory", "rental"]:
+        getattr(src, name).createOrReplaceTempView(DATABASE_NAMES.get(name, name))
+    spark.catalog.dropTempView("renter")
+    read = read_catalog_sources(spark, table_names=DATABASE_NAMES)
+    assert rows(read.renter) == rows(src.renter) and rows(read.film_language) == rows(src.film_language)
 
 
 def test_folder_export_replaces_all_months(spark, star, scratch_dir):
