@@ -16,8 +16,9 @@ Work is split the way Spark scales it:
    make most graphs converge at once. Each round's labels are checkpointed, so
    lineage stays short and lost executors recompute one round only.
 3. **Large units never go to one task.** A component above the limit takes an
-   exact distributed path (source peeling for levels and acyclicity,
-   semi-naive transitive closure for reachability), round by round.
+   exact distributed path: single-predecessor nodes merge into their ancestors
+   until levels are known, and what is left of a graph with cycles is split by
+   reachability labels. Only downstream counts need all reachable pairs.
 
 Nodes may be plain ids or structs (for example ``(dag_id, task_id)``), as long
 as they are orderable.
@@ -26,18 +27,28 @@ as they are orderable.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starwright.sources.locations import fresh_folder
+
 # Components up to this many nodes are analysed inside a single task; the
 # reachability bitsets then need at most about 50 MB.
 DEFAULT_LOCAL_NODE_LIMIT = 20_000
 
+# What an edge of the level search starts from: a node, all sources, or some cycle.
+NODE, SOURCES, CYCLE = 0, 1, 2
+
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the session's checkpoint folder and cut its lineage."""
-    return df.checkpoint(eager=True)
+    """Write ``df`` to the shared folder and read it back.
+
+    This cuts its lineage, and Spark knows the size of what it reads, so small rounds join without a shuffle.
+    """
+    path = fresh_folder(df.sparkSession, "graph-round")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def graph_nodes(edges: DataFrame) -> DataFrame:
@@ -227,23 +238,115 @@ def analyze_edge_arrays(src, dst) -> pd.DataFrame:
 
 # ---------------------------------------------------------- distributed path
 
-def _peel_levels(edges: DataFrame) -> DataFrame:
-    """``(node, level)`` by peeling sources round by round; unpeeled nodes get NULL."""
-    nodes = _cut(graph_nodes(edges))
-    left_edges = _cut(edges.select("src", "dst"))
-    out = None
-    level = 0
+def _struct(kind: int, node) -> Column:
+    return F.struct(F.lit(kind).alias("kind"), node.alias("node"))
+
+
+def _anchored(single: DataFrame) -> DataFrame:
+    """``(node, up, dist)`` with ``up`` moved to the nearest ancestor that is no ``node`` itself.
+
+    Pointers double their reach in every round. One that still moves after as many rounds
+    as a chain of all nodes would need runs in a cycle, and ends at the cycle anchor.
+    """
+    pointers = _cut(single.select("node", "up", "dist", F.lit(True).alias("moved")))
+    for _ in range(pointers.count().bit_length() + 1):
+        step = pointers.select(F.col("node").alias("mid"), F.col("up").alias("next"), F.col("dist").alias("more"))
+        pointers = _cut(pointers.join(step, F.col("up.node") == F.col("mid"), "left").select(
+            "node", F.coalesce("next", "up").alias("up"), (F.col("dist") + F.coalesce("more", F.lit(0))).alias("dist"),
+            F.col("mid").isNotNull().alias("moved")))
+        if pointers.where("moved").isEmpty():
+            break
+    lost = F.struct(F.lit(CYCLE).alias("kind"), F.lit(None).cast(single.schema["node"].dataType).alias("node"))
+    return pointers.select("node", F.when(F.col("moved"), lost).otherwise(F.col("up")).alias("up"), "dist")
+
+
+def longest_paths(edges: DataFrame) -> DataFrame:
+    """``(node, level)``: the longest path that ends at each node, NULL on and after cycles.
+
+    A node with a single predecessor lies one step behind it. Such nodes are merged into the
+    nearest ancestor that has several, their outgoing edges become longer edges of that ancestor, and
+    of parallel edges the longest stays. This repeats until all nodes hang on the anchor that
+    all sources start from. Chains, trees and diamonds of any length vanish in one or two rounds.
+    """
+    node_type = edges.schema["src"].dataType
+    nobody = F.lit(None).cast(node_type)
+    sources = edges.select("src").distinct().join(edges.select(F.col("dst").alias("src")), "src", "left_anti")
+    work = _cut(edges.select(_struct(NODE, F.col("src")).alias("from"), F.col("dst").alias("node"), F.lit(1).cast("long").alias("dist"))
+                .union(sources.select(_struct(SOURCES, nobody), "src", F.lit(0).cast("long"))))
+    placed = None
     while True:
-        sources = _cut(nodes.join(left_edges.select(F.col("dst").alias("node")), "node", "left_anti"))
-        if sources.limit(1).count() == 0:
+        single = work.groupBy("node").agg(F.count("*").alias("n"), F.any_value("from").alias("up"), F.max("dist").alias("dist"))
+        single = _cut(single.where("n = 1").drop("n"))
+        if single.isEmpty():
             break
-        part = sources.select("node", F.lit(level).cast("int").alias("level"))
-        out = part if out is None else _cut(out.unionByName(part))
-        nodes = _cut(nodes.join(sources, "node", "left_anti"))
-        left_edges = _cut(left_edges.join(sources.withColumnRenamed("node", "src"), "src", "left_anti"))
-        level += 1
-    rest = nodes.select("node", F.lit(None).cast("int").alias("level"))
-    return rest if out is None else out.unionByName(rest)
+        anchored = _cut(_anchored(single))
+        step = anchored.select(F.col("node").alias("mid"), F.col("up").alias("next"), F.col("dist").alias("more"))
+
+        def moved(rows: DataFrame, column: str) -> DataFrame:
+            return rows.join(step, F.col(column)["node"] == F.col("mid"), "left").select(
+                F.coalesce("next", column).alias(column), "node", (F.col("dist") + F.coalesce("more", F.lit(0))).alias("dist"))
+
+        placed = _cut(anchored.select("up", "node", "dist") if placed is None
+                      else moved(placed, "up").union(anchored.select("up", "node", "dist")))
+        left = work.join(anchored.select("node"), "node", "left_anti")
+        work = _cut(moved(left, "from").groupBy("from", "node").agg(F.max("dist").alias("dist")))
+    nodes = graph_nodes(edges)
+    if placed is None:
+        return nodes.select("node", F.lit(None).cast("int").alias("level"))
+    levels = placed.where(F.col("up.kind") == SOURCES).select("node", F.col("dist").cast("int").alias("level"))
+    return _cut(nodes.join(levels, "node", "left"))
+
+
+def _least_reaching(edges: DataFrame) -> DataFrame:
+    """``(node, label)``: of each node and all that reach it, the one with the smallest hash.
+
+    What reaches a node's label reaches the node too, so labels also take over their own
+    label's label; in hash order that covers long paths in few rounds.
+    """
+    labels = _cut(graph_nodes(edges).select("node", F.struct(F.xxhash64("node").alias("hash"), "node").alias("label")))
+    while True:
+        offers = (edges.join(labels.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node"))
+                  .agg(F.min("label").alias("offer")))
+        known = labels.select(F.col("node").alias("of"), F.col("label").alias("further"))
+        hooked = labels.join(offers, "node", "left").withColumn("new", F.least("label", F.coalesce("offer", "label")))
+        after = _cut(hooked.join(known, F.col("new.node") == F.col("of")).select(
+            "node", F.least("new", "further").alias("new"), "label"))
+        labels = after.select("node", F.col("new").alias("label"))
+        if after.where("new != label").isEmpty():
+            return labels
+
+
+def _after_cycles(edges: DataFrame, levels: DataFrame) -> DataFrame:
+    """The edges between nodes on or after cycles, those without level."""
+    inner = levels.where("level is null").select("node")
+    return _cut(edges.join(inner.toDF("src"), "src", "left_semi").join(inner.toDF("dst"), "dst", "left_semi")
+                .select("src", "dst"))
+
+
+def _reversed(edges: DataFrame) -> DataFrame:
+    return edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+
+
+def nodes_on_cycles(edges: DataFrame, levels: DataFrame) -> DataFrame:
+    """The nodes (``node``) that reach themselves along one or more edges; ``levels`` are :func:`longest_paths`.
+
+    Nodes on a common cycle are reached by the same nodes and reach the same nodes, so edges
+    between nodes that differ in either label lie on no cycle. Where both labels are the same node, all
+    nodes with them are on its cycles.
+    """
+    found, edges = None, _after_cycles(edges, levels)
+    if not edges.isEmpty():  # drop what comes after the last cycle, too
+        back = _reversed(edges)
+        edges = _reversed(_after_cycles(back, longest_paths(back)))
+    while not edges.isEmpty():
+        labels = _cut(_least_reaching(edges).join(_least_reaching(_reversed(edges)).toDF("node", "ahead"), "node"))
+        ends = (edges.join(labels.toDF("src", "a", "b"), "src").join(labels.toDF("dst", "c", "d"), "dst")
+                .where("a = c and b = d").select("src", "dst", F.expr("a = b").alias("closed")))
+        ends = _cut(ends)
+        closed = graph_nodes(ends.where("closed"))
+        found = closed if found is None else found.union(closed)
+        edges = ends.where("not closed").select("src", "dst")
+    return graph_nodes(edges) if found is None else found
 
 
 def _closure(edges: DataFrame) -> DataFrame:
@@ -262,19 +365,10 @@ def _closure(edges: DataFrame) -> DataFrame:
         delta = new
 
 
-def _analyze_distributed(edges: DataFrame) -> DataFrame:
-    """Same output as the local path, for components too large for one task."""
-    closure = _closure(edges)
-    nodes = graph_nodes(edges)
-    cyc = closure.where(F.col("src") == F.col("dst")).select(F.col("src").alias("node")) \
-        .withColumn("on_cycle", F.lit(True))
-    down = closure.where(F.col("src") != F.col("dst")).groupBy(F.col("src").alias("node")) \
-        .agg(F.count(F.lit(1)).alias("downstream"))
-    levels = _peel_levels(edges)
-    out = (nodes.join(cyc, "node", "left").join(down, "node", "left").join(levels, "node", "left")
-           .select("node", F.coalesce("on_cycle", F.lit(False)).alias("on_cycle"), "level",
-                   F.coalesce("downstream", F.lit(0)).cast("bigint").alias("downstream")))
-    return out
+def _downstream_counts(edges: DataFrame) -> DataFrame:
+    """``(node, downstream)`` of the nodes that reach others; builds all reachable pairs."""
+    return (_closure(edges).where(F.col("src") != F.col("dst")).groupBy(F.col("src").alias("node"))
+            .agg(F.count(F.lit(1)).alias("downstream")))
 
 
 def _group_sizes(edges: DataFrame, group: str) -> DataFrame:
@@ -294,31 +388,36 @@ def _analyze_groups(edges: DataFrame, group: str) -> DataFrame:
     return edges.select(group, "src", "dst").groupBy(group).applyInPandas(run, out_schema)
 
 
-def _analyze_large(edges: DataFrame, graph_column: str | None) -> DataFrame:
+def _analyze_large(edges: DataFrame, graph_column: str | None, count_downstream: bool) -> DataFrame:
     """The distributed path: components, then cycles, levels and reachability by rounds."""
     if graph_column:
-        keyed = edges.select(F.struct(graph_column, F.col("src").alias("id")).alias("src"),
+        edges = edges.select(F.struct(graph_column, F.col("src").alias("id")).alias("src"),
                              F.struct(graph_column, F.col("dst").alias("id")).alias("dst"))
-    else:
-        keyed = edges.select("src", "dst")
-    comps = connected_components(keyed)
-    dist = _analyze_distributed(keyed).join(comps, "node")
-    acyc = dist.groupBy("component").agg((~F.max("on_cycle")).alias("component_acyclic"))
-    dist = dist.join(acyc, "component")
+    edges = _cut(edges.select("src", "dst"))
+    unit = F.col("node")[graph_column] if graph_column else F.col("component")
+    nodes = connected_components(edges).withColumn("unit", unit)
+    levels = longest_paths(edges)
+    cyclic = _cut(nodes_on_cycles(edges, levels).distinct().withColumn("on_cycle", F.lit(True)))
+    units = nodes.join(cyclic, "node").select("unit").distinct().withColumn("cyclic", F.lit(True))
+    out = (nodes.join(cyclic, "node", "left").join(units, "unit", "left").join(levels, "node", "left")
+           .withColumn("component_acyclic", F.col("cyclic").isNull()))
+    if count_downstream:
+        out = out.join(_downstream_counts(edges), "node", "left")
 
     def plain(c):
         return F.col(c)["id"] if graph_column else F.col(c)
 
-    return dist.select(
+    return out.select(
         *([F.col("node")[graph_column].alias(graph_column)] if graph_column else []),
-        plain("node").alias("node"), plain("component").alias("component"), "on_cycle",
-        F.when(F.col("component_acyclic"), F.col("level")).cast("int").alias("level"),
-        F.col("downstream").cast("bigint"), "component_acyclic")
+        plain("node").alias("node"), plain("component").alias("component"),
+        F.coalesce("on_cycle", F.lit(False)).alias("on_cycle"), F.when(F.col("component_acyclic"), F.col("level")).alias("level"),
+        *([F.coalesce("downstream", F.lit(0)).cast("bigint").alias("downstream")] if count_downstream else []),
+        "component_acyclic")
 
 
 def analyze_graph(edges: DataFrame, graph_column: str | None = None,
                   local_node_limit: int = DEFAULT_LOCAL_NODE_LIMIT,
-                  hint_column: str | None = None) -> DataFrame:
+                  hint_column: str | None = None, count_downstream: bool = True) -> DataFrame:
     """Per node: ``[graph,] node, component, on_cycle, level, downstream, component_acyclic``.
 
     ``edges`` has bigint columns ``src`` and ``dst`` (non-NULL). With
@@ -332,20 +431,23 @@ def analyze_graph(edges: DataFrame, graph_column: str | None = None,
     its graph). ``level`` is the longest path ending at the node and is NULL
     when the analysed unit (a graph, or a component when no graph column is
     given) contains a cycle. ``downstream`` counts the other nodes reachable
-    from the node.
+    from the node; it is left out without ``count_downstream``, which spares
+    large components the search for all reachable pairs. ``component_acyclic``
+    tells whether the analysed unit has no cycle. ``local_node_limit`` decides
+    where the work is done and changes no result.
     """
+    measures = ["on_cycle", "level", *(["downstream"] if count_downstream else []), "component_acyclic"]
     if graph_column:
         edges = edges.select(graph_column, "src", "dst").distinct()
         sizes = _group_sizes(edges, graph_column)
         tagged = _cut(edges.join(sizes, graph_column))
         small = tagged.where(F.col("size") <= local_node_limit)
         local = _analyze_groups(small, graph_column).select(
-            graph_column, F.col("node_key").alias("node"), F.col("weak_component").alias("component"),
-            "on_cycle", "level", "downstream", "component_acyclic")
+            graph_column, F.col("node_key").alias("node"), F.col("weak_component").alias("component"), *measures)
         large = tagged.where(F.col("size") > local_node_limit).select(graph_column, "src", "dst")
         if large.limit(1).count() == 0:
             return local
-        return local.unionByName(_analyze_large(large, graph_column))
+        return local.unionByName(_analyze_large(large, graph_column, count_downstream))
 
     hinted = edges.select(*([hint_column] if hint_column else []), "src", "dst").distinct()
     plain_edges = _cut(hinted.select("src", "dst").distinct())
@@ -360,12 +462,12 @@ def analyze_graph(edges: DataFrame, graph_column: str | None = None,
     tagged = _cut(plain_edges.join(comps.withColumnRenamed("node", "src"), "src").join(sizes, "component"))
     small = tagged.where(F.col("size") <= local_node_limit).select("component", "src", "dst")
     local = _analyze_groups(small, "component").select(
-        F.col("node_key").alias("node"), "component", "on_cycle", "level", "downstream", "component_acyclic")
+        F.col("node_key").alias("node"), "component", *measures)
     large = tagged.where(F.col("size") > local_node_limit).select("src", "dst")
     if large.limit(1).count() == 0:
         return local
-    return local.unionByName(_analyze_large(large, None))
+    return local.unionByName(_analyze_large(large, None, count_downstream))
 
 
-__all__ = ["analyze_edge_arrays", "analyze_graph", "connected_components", "graph_nodes",
+__all__ = ["analyze_edge_arrays", "analyze_graph", "connected_components", "graph_nodes", "longest_paths", "nodes_on_cycles",
            "DEFAULT_LOCAL_NODE_LIMIT"]

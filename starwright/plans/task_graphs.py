@@ -66,13 +66,15 @@ def graph_is_weakly_connected(task_edge: DataFrame) -> DataFrame:
 def graph_is_acyclic(task_edge: DataFrame, local_node_limit: int = DEFAULT_LOCAL_NODE_LIMIT) -> DataFrame:
     """One row: false when some task reaches itself along the edges."""
     nodes = analyze_graph(_whole_table_edges(task_edge), local_node_limit=local_node_limit,
-                          hint_column="dag_id")
+                          hint_column="dag_id", count_downstream=False)
     return nodes.agg(F.coalesce(~F.max("on_cycle"), F.lit(True)).alias("is_acyclic"))
 
 
-def analyze_task_graphs(task_edge: DataFrame, local_node_limit: int = DEFAULT_LOCAL_NODE_LIMIT) -> DataFrame:
-    """Per (dag_id, task): component, on_cycle, level, downstream, component_acyclic."""
-    return analyze_graph(task_edges(task_edge, per_graph=True), "dag_id", local_node_limit)
+def analyze_task_graphs(task_edge: DataFrame, local_node_limit: int = DEFAULT_LOCAL_NODE_LIMIT,
+                        count_downstream: bool = False) -> DataFrame:
+    """Per (dag_id, task): component, on_cycle, level, component_acyclic, and downstream on request."""
+    return analyze_graph(task_edges(task_edge, per_graph=True), "dag_id", local_node_limit,
+                         count_downstream=count_downstream)
 
 
 def dag_checks(task_edge: DataFrame, local_node_limit: int = DEFAULT_LOCAL_NODE_LIMIT) -> DataFrame:
@@ -122,7 +124,7 @@ def dag_cycle_tasks(task_edge: DataFrame, local_node_limit: int = DEFAULT_LOCAL_
 
 def task_downstream_counts(task_edge: DataFrame, local_node_limit: int = DEFAULT_LOCAL_NODE_LIMIT) -> DataFrame:
     """For every task, how many other tasks depend on it directly or indirectly."""
-    nodes = analyze_task_graphs(task_edge, local_node_limit)
+    nodes = analyze_task_graphs(task_edge, local_node_limit, count_downstream=True)
     return nodes.select("dag_id", F.col("node").alias("task_id"), F.col("downstream").cast("bigint"))
 
 

@@ -3,8 +3,9 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from starwright.operators.graph import analyze_edge_arrays, analyze_graph, connected_components
+from starwright.operators.graph import analyze_edge_arrays, analyze_graph, connected_components, longest_paths, nodes_on_cycles
 from starwright.plans import task_graphs as G
 
 EDGE_SCHEMA = "dag_id bigint, src_task bigint, dst_task bigint"
@@ -123,10 +124,27 @@ def test_per_graph_distributed_path_equals_local_path(spark):
 
     def collect(limit):
         out = analyze_graph(df, "g", local_node_limit=limit)
-        return Counter(tuple(r) for r in out.select("g", "node", "component", "on_cycle", "downstream").collect())
+        return Counter(tuple(r) for r in out.select("g", "node", "component", "on_cycle", "level", "downstream",
+                                                    "component_acyclic").collect())
     assert collect(0) == collect(10_000)
 
 
+def test_a_long_chain_is_decided_without_going_to_one_task(spark):
+    n = 50_000
+    chain = spark.range(n).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    levels = analyze_graph(chain, local_node_limit=0, count_downstream=False)
+    wrong = levels.where("on_cycle or level is null or level != node or not component_acyclic")
+    assert levels.count() == n + 1 and wrong.isEmpty()
+
+
+def test_a_long_cycle_is_found_with_its_tails(spark):
+    # 0 -> 1 -> ... -> 199 -> 0, with one task before the cycle and two after it.
+    edges = [(i, (i + 1) % 200) for i in range(200)] + [(2000, 5), (7, 2001), (2001, 2002)]
+    df = spark.createDataFrame(edges, "src bigint, dst bigint")
+    found = nodes_on_cycles(df, longest_paths(df))
+    assert sorted(r.node for r in found.distinct().collect()) == list(range(200))
+
+
 def test_whole_table_components_ignore_graph_ids(spark):
     # An edge joins graph 1 to graph 2, so their tasks form one component.
     rows = [(1, 1, 2), (1, 2, 3), (2, 10, 11), (2, 3, 10), (3, 20, 21)]
