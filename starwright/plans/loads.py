@@ -5,8 +5,8 @@
 * :func:`refresh_fact_days` keeps the fact stored by ``sk_date`` and rebuilds
   only the days that new rental rows touch (dynamic partition overwrite).
 * :class:`CurrentStateTable` keeps one current row per key (rentals,
-  customers) in hash buckets of the key and merges batches of changed rows
-  into it, rewriting only the buckets a batch touches.
+  customers); batches of changed rows are stored beside it and folded in from
+  time to time.
 * :func:`export_fact_by_month` writes the fact as files laid out by year and
   month of the rental day.
 * :func:`run_source_query` sends a SQL text to the source unchanged.
@@ -75,46 +75,58 @@ def write_fact_by_day(fact: DataFrame, warehouse: FolderWarehouse, name: str = "
     _clustered_by_day(fact).write.mode("overwrite").partitionBy("sk_date").parquet(warehouse.path(name))
 
 
-def _bucket(col: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
-
 class CurrentStateTable:
     """A current-state table: one row per key, the version with the greatest version column.
 
-    The table is stored as Parquet in ``buckets`` hash buckets of the key, so a
-    merge reads and rewrites only the buckets its batch touches. The number of
-    buckets is stored with the rows, as a folder level: ``buckets`` counts for a
-    table written whole, merges keep the number the table has.
+    The table is a folder of numbered parts: ``state-<n>`` holds the whole table as of part
+    ``n``, ``changes-<n>`` one batch merged since. Every part is written beside the others and counts
+    once it is complete, so a merge that stops half way changes nothing and can be repeated. A
+    merge writes only its batch; after ``fold_after`` batches they are folded into a new state. Reading takes
+    the newest state and the latest version of each key in later changes.
+
+    One writer at a time. It removes parts that are out of use and that it wrote itself, one fold
+    later than it could, for readers that still use them. Parts of earlier writers stay.
     """
 
-    def __init__(self, warehouse: FolderWarehouse, name: str, key: str, version: str,
-                 schema: str, buckets: int = 64):
+    def __init__(self, warehouse: FolderWarehouse, name: str, key: str, version: str, schema: str,
+                 fold_after: int = 8):
         self.warehouse, self.name, self.key, self.version = warehouse, name, key, version
-        self.schema, self.buckets = schema, buckets
+        self.schema, self.fold_after = schema, fold_after
         self.columns = [part.strip().split(" ")[0] for part in schema.split(",")]
+        self._written: list[str] = []
 
-    @property
-    def path(self) -> str:
-        return self.warehouse.path(self.name)
+    def _parts(self) -> list[str]:
+        """Names of all parts in the order of their numbers, complete or not."""
+        return sorted(self.warehouse.tables_in(self.name), key=lambda part: int(part.split("-")[1]))
 
-    def _stored(self) -> DataFrame:
-        return self.warehouse.spark.read.schema(self.schema + ", buckets int, bucket int").parquet(self.path)
+    def _in_use(self) -> list[str]:
+        """The newest complete state and the complete changes after it."""
+        parts = [p for p in self._parts() if self.warehouse.is_complete(f"{self.name}/{p}")]
+        states = [i for i, p in enumerate(parts) if p.startswith("state-")]
+        return parts[states[-1]:] if states else parts
 
-    def write(self, current: DataFrame) -> None:
-        """Replace the whole table with ``current`` (already one row per key).
+    def _add(self, kind: str, rows: DataFrame) -> None:
+        parts = self._parts()
+        part = f"{kind}-{int(parts[-1].split('-')[1]) + 1 if parts else 0}"
+        self.warehouse.write(rows.select(*self.columns), f"{self.name}/{part}", "fail")
+        self._written.append(part)
 
-        Rows are shuffled by bucket first, so each bucket is written by one
-        task as one file; size ``buckets`` so that a bucket fits a task.
-        """
-        (current.select(*self.columns, F.lit(self.buckets).alias("buckets"),
-                        _bucket(self.key, self.buckets).alias("bucket"))
-         .repartition(self.buckets, "bucket")
-         .write.mode("overwrite").partitionBy("buckets", "bucket").parquet(self.path))
+    def write(self, current: DataFrame) -> None:
+        """Replace the whole table with ``current`` (already one row per key)."""
+        used = set(self._in_use())
+        self._add("state", current)
+        used |= set(self._in_use())
+        for part in [p for p in self._written if p not in used]:
+            self.warehouse.remove(f"{self.name}/{part}")
+            self._written.remove(part)
 
     def read(self) -> DataFrame:
         """The table's rows (empty when nothing was stored yet)."""
-        return self._stored().select(*self.columns)
+        parts, spark = self._in_use(), self.warehouse.spark
+        if not parts:
+            return spark.createDataFrame([], self.schema)
+        rows = spark.read.schema(self.schema).parquet(*[self.warehouse.path(f"{self.name}/{p}") for p in parts])
+        return rows if parts[-1].startswith("state-") else latest_version(rows, self.key, self.version)
 
     def upsert(self, batch: DataFrame) -> DataFrame:
         """Merge a batch of changed rows by key and return the table's final rows.
@@ -122,26 +134,11 @@ class CurrentStateTable:
         For every key in ``batch`` its latest batch row replaces the stored row
         when that is older by the version column and is inserted when the key
         is new; other rows stay. Applying the same batch again changes nothing,
-        and an older version arriving late never replaces a newer one. The
-        merged buckets are checkpointed first, so the overwrite never reads the
-        files it replaces.
+        and an older version arriving late never replaces a newer one.
         """
-        # The batch is reduced to its latest row per key first (a partial
-        # aggregate, so a key with very many versions costs one row per partition).
-        first = self._stored().select("buckets").first()
-        buckets = first["buckets"] if first else self.buckets
-        changes = latest_version(batch.select(*self.columns), self.key, self.version) \
-            .withColumns({"buckets": F.lit(buckets), "bucket": _bucket(self.key, buckets)}).checkpoint(eager=True)
-        touched = [r[0] for r in changes.select("bucket").distinct().collect()]  # at most `buckets` values
-        if touched:
-            stored = self._stored().where(F.col("bucket").isin(touched))
-            # One shuffle by bucket serves both the per-key merge (keys never
-            # cross buckets) and the write of one file per bucket.
-            both = stored.unionByName(changes).repartition(len(touched), "bucket")
-            merged = latest_version(both.select(*self.columns, "bucket"), ["bucket", self.key], self.version) \
-                .withColumn("buckets", F.lit(buckets)).checkpoint(eager=True)
-            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("buckets", "bucket").parquet(self.path))
+        self._add("changes", latest_version(batch.select(*self.columns), self.key, self.version))
+        if len(self._in_use()) > self.fold_after:
+            self.write(self.read())
         return self.read()
 
 
@@ -151,20 +148,19 @@ CUSTOMER_TABLE_SCHEMA = ("customer_id bigint, store_id bigint, first_name string
                          "email string, address_id bigint, active int, last_update timestamp_ntz")
 
 
-def current_rentals_table(warehouse: FolderWarehouse, name: str, buckets: int = 64) -> CurrentStateTable:
+def current_rentals_table(warehouse: FolderWarehouse, name: str) -> CurrentStateTable:
     """The current-state rental table ``name``, keyed by rental_id and versioned by last_update."""
-    return CurrentStateTable(warehouse, name, "rental_id", "last_update", RENTAL_TABLE_SCHEMA, buckets)
+    return CurrentStateTable(warehouse, name, "rental_id", "last_update", RENTAL_TABLE_SCHEMA)
 
 
-def current_customers_table(warehouse: FolderWarehouse, name: str, buckets: int = 64) -> CurrentStateTable:
+def current_customers_table(warehouse: FolderWarehouse, name: str) -> CurrentStateTable:
     """The current-state customer table ``name``, keyed by customer_id and versioned by last_update."""
-    return CurrentStateTable(warehouse, name, "customer_id", "last_update", CUSTOMER_TABLE_SCHEMA, buckets)
+    return CurrentStateTable(warehouse, name, "customer_id", "last_update", CUSTOMER_TABLE_SCHEMA)
 
 
-def write_current_rentals(current: DataFrame, warehouse: FolderWarehouse, name: str,
-                          buckets: int = 64) -> None:
-    """Write a current-state rental table in ``buckets`` hash buckets of rental_id."""
-    current_rentals_table(warehouse, name, buckets).write(current)
+def write_current_rentals(current: DataFrame, warehouse: FolderWarehouse, name: str) -> None:
+    """Replace the current-state rental table ``name``."""
+    current_rentals_table(warehouse, name).write(current)
 
 
 def read_current_rentals(warehouse: FolderWarehouse, name: str) -> DataFrame:
@@ -172,11 +168,10 @@ def read_current_rentals(warehouse: FolderWarehouse, name: str) -> DataFrame:
     return current_rentals_table(warehouse, name).read()
 
 
-def upsert_current_rentals(warehouse: FolderWarehouse, name: str, batch: DataFrame,
-                           buckets: int = 64) -> DataFrame:
+def upsert_current_rentals(warehouse: FolderWarehouse, name: str, batch: DataFrame) -> DataFrame:
     """Merge changed rental rows into the current-state table by rental_id (see
     :meth:`CurrentStateTable.upsert`); returns the table's final rows."""
-    return current_rentals_table(warehouse, name, buckets).upsert(batch)
+    return current_rentals_table(warehouse, name).upsert(batch)
 
 
 def export_fact_by_month(fact: DataFrame, folder: str) -> DataFrame:

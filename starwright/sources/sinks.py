@@ -40,6 +40,7 @@ class FolderWarehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._created: set[str] = set()
 
     # -- file-system helpers (Hadoop FileSystem, so any shared store works) --
     def _fs_path(self, path: str):
@@ -56,6 +57,18 @@ class FolderWarehouse:
         fs, p = self._fs_path(self.path(name))
         return fs.exists(p)
 
+    def tables_in(self, name: str) -> list[str]:
+        """Names of the tables stored below ``name``, complete or not."""
+        fs, p = self._fs_path(self.path(name))
+        return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()] if fs.exists(p) else []
+
+    def remove(self, name: str) -> None:
+        """Delete a table that this object created; any other is refused."""
+        if name not in self._created:
+            raise ValueError(f"table {name} was not created here")
+        fs, p = self._fs_path(self.path(name))
+        fs.delete(p, True)
+
     def is_complete(self, name: str) -> bool:
         for marker in (COMPLETE_MARKER, "_SUCCESS"):
             fs, p = self._fs_path(f"{self.path(name)}/{marker}")
@@ -105,6 +118,8 @@ class FolderWarehouse:
             if mode == "fail" and exc.getCondition() in ALREADY_EXISTS:
                 raise TableExistsError(str(exc)) from exc
             raise
+        if mode == "fail":
+            self._created.add(name)
         self._touch(name, COMPLETE_MARKER)
         if tag is not None:
             self._touch(name, LOAD_TAG_PREFIX + tag)

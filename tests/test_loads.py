@@ -104,14 +104,33 @@ def test_upsert_is_a_merge_and_idempotent(spark, src, scratch_dir):
     w = FolderWarehouse(spark, scratch_dir)
     before = src.rental.where(F.col("last_update") < F.expr(CUT))
     after = src.rental.where(F.col("last_update") >= F.expr(CUT))
-    loads.write_current_rentals(rental_current(before), w, "cur", buckets=8)
-    once = rows(loads.upsert_current_rentals(w, "cur", after, buckets=8))
+    loads.write_current_rentals(rental_current(before), w, "cur")
+    once = rows(loads.upsert_current_rentals(w, "cur", after))
     assert once == rows(rental_current(src.rental))
-    assert rows(loads.upsert_current_rentals(w, "cur", after, buckets=8)) == once
+    assert rows(loads.upsert_current_rentals(w, "cur", after)) == once
     # An older version arriving late never replaces a newer one.
-    assert rows(loads.upsert_current_rentals(w, "cur", before, buckets=8)) == once
-    # The stored number of buckets counts, whatever a later call asks for.
-    assert rows(loads.upsert_current_rentals(w, "cur", after, buckets=5)) == once
+    assert rows(loads.upsert_current_rentals(w, "cur", before)) == once
+
+
+def test_upserts_survive_a_stop_and_keep_storage_bounded(spark, scratch_dir):
+    w = FolderWarehouse(spark, scratch_dir)
+    table = loads.CurrentStateTable(w, "t", "k", "v", "k bigint, v bigint, x string", fold_after=3)
+
+    def batch(turn):  # every batch changes keys 0 to 4 and brings a new one
+        return spark.createDataFrame([(k, turn, f"{k}/{turn}") for k in [*range(5), 100 + turn]], table.schema)
+
+    for turn in range(10):
+        # A merge that stopped while it wrote leaves a folder without its marker.
+        batch(99).write.parquet(w.path(f"t/changes-{1000 * turn + 500}"))
+        fs, marker = w._fs_path(w.path(f"t/changes-{1000 * turn + 500}/_SUCCESS"))
+        fs.delete(marker, False)
+        got = {r.k: r.v for r in table.upsert(batch(turn)).collect()}
+        assert got == {k: turn for k in range(5)} | {100 + t: t for t in range(turn + 1)}
+    finished = [p for p in w.tables_in("t") if w.is_complete(f"t/{p}")]
+    assert len(finished) <= 2 * (table.fold_after + 1)
+    # Another writer goes on with the same rows.
+    again = loads.CurrentStateTable(w, "t", "k", "v", table.schema, fold_after=3)
+    assert rows(again.upsert(batch(0))) == rows(table.read())
 
 
 def test_create_if_absent_goes_on_past_an_unfinished_table(spark, src, star, scratch_dir):
