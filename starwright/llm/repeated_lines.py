@@ -8,9 +8,13 @@ more than once take part.
 Any two positions share a common prefix of n lines exactly when their ranks agree at the
 largest 2^k <= n, both at the start and 2^k lines before the end. So each position is grouped with
 all others that share its next lines, as many as make up ``MIN_WORDS`` words: an interval of the
-suffix array with that longest common prefix. The first copy stays, lines of later copies
-go. Overlapping intervals join up to the maximal repeated run. As a line has a word at least,
-``log2(MIN_WORDS)`` rounds are enough, however long the texts are.
+suffix array with that longest common prefix. The same is done with the lines before each
+position. The first copy stays, lines of later copies go.
+
+Together these windows cover every maximal repeated run of ``MIN_WORDS`` words, and nothing else: a
+line with too few words of the run after it has enough before it, or lies in the window of an
+earlier line. As a line has a word at least, ``log2(MIN_WORDS)`` rounds are enough, however long
+the texts are.
 
 Blank lines are no part of runs and always stay. NULL texts have no lines. Copies are ordered by
 ``doc_id`` (NULL first) and line. All work is done by Spark's own functions.
@@ -18,7 +22,7 @@ Blank lines are no part of runs and always stay. NULL texts have no lines. Copie
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.llm.storage import kept
@@ -46,19 +50,33 @@ def next_ranks(ranks: DataFrame, step: int) -> DataFrame:
     return kept(pairs.join(order, ["rank", "next"]).select("row", "at", F.col("new").alias("rank")), "ranks")
 
 
-def _enough_lines(lines: DataFrame, min_words: int) -> DataFrame:
-    """Add ``n``: how many lines from here make up ``min_words`` words; NULL where the text ends before."""
-    ahead = Window.partitionBy("row").orderBy("at").rowsBetween(0, min_words - 1)
-    counts = F.collect_list("words").over(ahead)  # at most ``min_words`` numbers
-    begin = F.struct(F.lit(0).alias("words"), F.lit(0).alias("n"))
-
-    def add(state: Column, words: Column) -> Column:
-        more = state["words"] < min_words
-        return F.struct((state["words"] + F.when(more, words).otherwise(0)).alias("words"),
-                        (state["n"] + more.cast("int")).alias("n"))
+def _repeated_stretches(lines: DataFrame, min_words: int) -> DataFrame:
+    """Unbroken stretches of lines that occur more than once, of at least ``min_words`` words.
 
-    return (lines.withColumn("run", F.aggregate(counts, begin, add))
-            .withColumn("n", F.when(F.col("run.words") >= min_words, F.col("run.n"))).drop("run"))
+    ``start`` and ``end`` count the stretch's words before and up to the end of each line, ``total`` all of them.
+    """
+    shared = lines.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select("id")
+    stretch = Window.partitionBy("row", "stretch")
+    return (lines.join(shared, "id", "left_semi")
+            .withColumn("stretch", F.col("at") - F.row_number().over(Window.partitionBy("row").orderBy("at")))
+            .withColumn("end", F.sum("words").over(stretch.orderBy("at")))
+            .withColumn("total", F.max("end").over(stretch)).where(F.col("total") >= min_words)
+            .withColumn("start", F.col("end") - F.col("words")))
+
+
+def _windows(stretches: DataFrame, min_words: int) -> DataFrame:
+    """``(row, doc_id, at, n)``: the fewest lines from each line on, and up to each line, with ``min_words`` words."""
+    stretch = Window.partitionBy("row", "stretch")
+    ahead = stretch.orderBy("start").rangeBetween(0, min_words - 1)
+    behind = stretch.orderBy("end").rangeBetween(1 - min_words, 0)
+    sized = (stretches.withColumn("ahead", F.count("*").over(ahead).cast("int"))
+             .withColumn("behind", F.count("*").over(behind).cast("int"))
+             .withColumn("first", F.min("start").over(behind)))
+    onward = F.when(F.col("total") - F.col("start") >= min_words, F.struct("at", F.col("ahead").alias("n")))
+    # With enough words even before this line, the window up to it is not also one from its first line on.
+    back = F.when(F.col("start") - F.col("first") >= min_words,
+                  F.struct((F.col("at") - F.col("behind") + 1).alias("at"), F.col("behind").alias("n")))
+    return sized.select("row", "doc_id", F.explode(F.array_compact(F.array(onward, back))).alias("x")).select("row", "doc_id", "x.*")
 
 
 def repeated_run_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -67,9 +85,9 @@ def repeated_run_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
     ``n_lines`` counts non-blank lines; ``removed`` lists the numbers, from 0, of lines in later copies.
     """
     lines = kept(numbered_lines(docs), "lines")
-    shared = lines.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select("id")
-    runs = kept(_enough_lines(lines, min_words).where("n is not null").join(shared, "id", "left_semi"), "runs")
-    ranks = kept(lines.join(shared, "id", "left_semi").select("row", "at", F.col("id").alias("rank")), "ranks")
+    stretches = kept(_repeated_stretches(lines, min_words), "stretches")
+    runs = kept(_windows(stretches, min_words), "runs")
+    ranks = stretches.select("row", "at", F.col("id").alias("rank"))
     copies, step = None, 1
     while step <= min_words:
         here = runs.where(F.col("n").between(step, 2 * step - 1)).select("row", "doc_id", "at", "n")

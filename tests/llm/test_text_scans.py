@@ -88,19 +88,36 @@ def test_looser_forms_are_added_where_labelers_agree(spark):
 
 
 def later_copies(texts, least):
-    seen, gone = set(), {i: set() for i in range(len(texts))}
-    for i, text in enumerate(texts):
-        lines = [(n, x, len(x.encode().split())) for n, x in enumerate((text or "").split("\n")) if x.encode().split()]
-        for a in range(len(lines)):
-            for b in range(a, len(lines)):
-                if sum(x[2] for x in lines[a:b + 1]) >= least:
-                    run = tuple(x[1] for x in lines[a:b + 1])
-                    gone[i] |= {x[0] for x in lines[a:b + 1]} if run in seen else set()
-                    seen.add(run)
-                    break
+    """Lines of every run of ``least`` words that repeats an earlier one, extended as far as both agree."""
+    lines = [(i, n, x, len(x.encode().split())) for i, text in enumerate(texts)
+             for n, x in enumerate((text or "").split("\n")) if x.encode().split()]
+    gone = {i: set() for i in range(len(texts))}
+
+    def agree(a, b, step):
+        inside = min(a, b) + step >= 0 and max(a, b) + step < len(lines)
+        return inside and all(lines[x + step][0] == lines[x][0] for x in (a, b)) and lines[a + step][2] == lines[b + step][2]
+
+    for a in range(len(lines)):
+        for b in range(a + 1, len(lines)):
+            if lines[a][2] == lines[b][2] and not agree(a, b, -1):
+                n = 0
+                while agree(a + n, b + n, 1):
+                    n += 1
+                if sum(x[3] for x in lines[b:b + n + 1]) >= least:
+                    gone[lines[b][0]] |= {x[1] for x in lines[b:b + n + 1]}
     return gone
 
 
+def test_a_repeated_run_goes_to_its_end(spark):
+    rng = random.Random(3)
+    texts, expected = [], {}
+    for sizes in ([60, 10, 10, 10], [10, 10, 10, 60], [30, 10, 30], [20, 20, 20, 5, 1], [1] * 70, [49]):
+        run = [" ".join(words(rng, n, 10**9)) for n in sizes]
+        expected |= {len(texts): [], len(texts) + 1: list(range(1, len(run) + 1)) if sum(sizes) >= 50 else []}
+        texts += ["\n".join([f"before {len(texts)}"] + run + [f"after {len(texts)}"]), "\n".join([f"other {len(texts)}"] + run)]
+    assert {r.doc_id: r.removed for r in repeated_run_lines(frame(spark, texts)).collect()} == expected
+
+
 def test_later_copies_of_line_runs_go(spark):
     rng = random.Random(9)
     stock = [" ".join(words(rng, rng.randrange(1, 30))) for _ in range(40)]
