@@ -1,7 +1,8 @@
 """Find benchmark passages inside documents.
 
 Every document is read whole, in one scan. A benchmark item of n five-word shingles
-is looked for in windows of n shingles:
+is looked for in windows of n shingles. A text that is shorter than the item, but
+has at least 80% of its shingles, is one window:
 
 1. A window is worth a fingerprint only if at most 20% of its shingles are unknown
    to the benchmark; any other has a similarity below 0.8 with every item.
@@ -109,17 +110,20 @@ class ItemIndex:
         votes = np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(_signs(run), axis=0, dtype=np.int32)])
         best: dict[int, tuple[float, int]] = {}
         for size in self.blocks:
-            misses = unknown[size:] - unknown[:-size] if size <= len(run) else np.empty(0)
+            width = min(size, len(run))
+            if width < similarity * size - 1e-9:
+                continue
+            misses = unknown[width:] - unknown[:-width]
             starts = np.flatnonzero(misses <= (1 - similarity) * size + 1e-9)
             if not len(starts):
                 continue
-            for window, item in self.near(size, _fingerprints(votes[starts + size] - votes[starts])):
+            for window, item in self.near(size, _fingerprints(votes[starts + width] - votes[starts])):
                 at = int(starts[window])
-                found = self.similarity(run[at:at + size], self.runs[item])
+                found = self.similarity(run[at:at + width], self.runs[item])
                 if found >= similarity - 1e-12:
                     best[item] = max(best.get(item, (0.0, 0)), (found, -at))
         for item, (found, at) in best.items():
-            yield item, -at, len(self.runs[item]), found
+            yield item, -at, min(len(self.runs[item]), len(run)), found
 
 
 def _item_runs(benchmark: DataFrame) -> DataFrame:

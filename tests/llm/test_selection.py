@@ -35,6 +35,16 @@ def test_passages_are_found_and_clean_documents_left(spark):
     assert benchmark_matches(docs, benchmark.where("false")).count() == 0
 
 
+def test_texts_shorter_than_the_passage_are_found(spark):
+    item = words(random.Random(5), 55, 10**6)
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    texts = [item[:-1], item[1:], item[:45], item[:44], item[:30], item[:3]]
+    found = benchmark_matches(frame(spark, [" ".join(t) for t in texts]), benchmark).collect()
+    # 55 words have 51 shingles; 45 words have 41 of them, 44 words 40.
+    assert {(r.doc_id, r.first_word, r.n_words, round(r.similarity * 51)) for r in found} == {
+        (0, 0, 54, 50), (1, 0, 54, 50), (2, 0, 45, 41)}
+
+
 def targets(sizes):
     weights = {s: (3, 1, 2)[i % 3] for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
     total, full = 1.5 * sum(sizes.values()), {}
