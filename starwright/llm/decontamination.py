@@ -4,13 +4,14 @@ Every document is read whole, in one scan. A benchmark item of n five-word shing
 is looked for in windows of n shingles. A text that is shorter than the item, but
 has at least 80% of its shingles, is one window:
 
-1. A window is worth a fingerprint only if at most 20% of its shingles are unknown
-   to the benchmark; any other has a similarity below 0.8 with every item.
+1. A window is worth a fingerprint only if the shingles in it that are unknown to the
+   benchmark are at most 25% of the item's number; any other has a similarity below 0.8.
 2. The window's 64-bit SimHash is compared with those of the items of its size.
    Fingerprints are cut into ``RADIUS + 1`` blocks: two that differ in at most
    ``RADIUS`` bits agree in some block, so an index by block finds all of them.
 3. Candidates are verified exactly: weighted Jaccard similarity of the two shingle
-   multisets, where a shingle that k items share weighs 1 / k.
+   multisets. A shingle of the item that k different items of the benchmark share weighs
+   1 / k, any other as much as the item's shingles on average.
 
 The benchmark reaches the tasks in parts of at most ``PART_WORDS`` words, each a
 bounded broadcast; a larger benchmark takes several scans.
@@ -59,20 +60,23 @@ def _block_keys(prints: np.ndarray, radius: int) -> Iterator[np.ndarray]:
         yield np.uint64(block << 32) + ((prints >> np.uint64(low)) & np.uint64((1 << (high - low)) - 1))
 
 
+def _spare(similarity: float) -> float:
+    """How many unknown shingles a similar window may hold, as a share of the item's."""
+    return 1 / similarity - 1
+
+
 @dataclass
 class ItemIndex:
     """Fingerprints of benchmark items by size and block."""
 
     ids: list
     runs: list[np.ndarray]
+    shares: dict[int, float]  # weights of the shingles that several items have
     radius: int = RADIUS
-    shares: dict[int, float] = field(default_factory=dict)
     blocks: dict[int, dict[int, list[int]]] = field(default_factory=dict)
 
     def __post_init__(self):
-        known, counts = np.unique(np.concatenate([np.unique(r) for r in self.runs]), return_counts=True)
-        self.known = known
-        self.shares = dict(zip(known[counts > 1].tolist(), (1 / counts[counts > 1]).tolist()))
+        self.known = np.unique(np.concatenate(self.runs))
         self.prints = np.array([_fingerprints(_signs(r).sum(0, keepdims=True))[0] for r in self.runs])
         for i, run in enumerate(self.runs):
             index = self.blocks.setdefault(len(run), defaultdict(list))
@@ -96,13 +100,15 @@ class ItemIndex:
                     pairs.update(zip(windows[w].tolist(), np.asarray(items)[i].tolist()))
         return pairs
 
-    def similarity(self, a: np.ndarray, b: np.ndarray) -> float:
-        """Weighted Jaccard similarity of two shingle multisets."""
-        values, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+    def similarity(self, window: np.ndarray, item: int) -> float:
+        """Weighted Jaccard similarity of a window's and an item's shingle multisets."""
+        run = self.runs[item]
+        values, at = np.unique(np.concatenate([window, run]), return_inverse=True)
+        in_window = np.bincount(at[:len(window)], minlength=len(values))
+        in_item = np.bincount(at[len(window):], minlength=len(values))
         weights = np.array([self.shares.get(v, 1.0) for v in values.tolist()])
-        in_a = np.bincount(at[:len(a)], minlength=len(values))
-        in_b = np.bincount(at[len(a):], minlength=len(values))
-        return float((weights * np.minimum(in_a, in_b)).sum() / (weights * np.maximum(in_a, in_b)).sum())
+        weights[in_item == 0] = (weights * in_item).sum() / len(run)
+        return float((weights * np.minimum(in_window, in_item)).sum() / (weights * np.maximum(in_window, in_item)).sum())
 
     def matches(self, run: np.ndarray, known: np.ndarray, similarity: float) -> Iterator[tuple[int, int, int, float]]:
         """The best window of each item that the text contains: ``(item, first shingle, size, similarity)``."""
@@ -114,12 +120,12 @@ class ItemIndex:
             if width < similarity * size - 1e-9:
                 continue
             misses = unknown[width:] - unknown[:-width]
-            starts = np.flatnonzero(misses <= (1 - similarity) * size + 1e-9)
+            starts = np.flatnonzero(misses <= _spare(similarity) * size + 1e-9)
             if not len(starts):
                 continue
             for window, item in self.near(size, _fingerprints(votes[starts + width] - votes[starts])):
                 at = int(starts[window])
-                found = self.similarity(run[at:at + width], self.runs[item])
+                found = self.similarity(run[at:at + width], item)
                 if found >= similarity - 1e-12:
                     best[item] = max(best.get(item, (0.0, 0)), (found, -at))
         for item, (found, at) in best.items():
@@ -141,6 +147,12 @@ def _item_runs(benchmark: DataFrame) -> DataFrame:
     return benchmark.select("item_id", "text").mapInArrow(emit, f"item_id {kind}, run array<long>").where("size(run) > 0")
 
 
+def _shared_shingles(runs: DataFrame) -> DataFrame:
+    """``(shingle, items)``: how many different items have each shingle that more than one has."""
+    return (runs.select("run").distinct().select(F.explode(F.array_distinct("run")).alias("shingle"))
+            .groupBy("shingle").agg(F.count("*").alias("items")).where("items > 1"))
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``(item_id, doc_id, first_word, n_words, similarity)``: the best window of each item in each document.
 
@@ -151,18 +163,21 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
     parts = max(1, -(-total // PART_WORDS))
     schema = MATCH_SCHEMA.format(item=runs.schema["item_id"].dataType.simpleString(),
                                  doc=docs.schema["doc_id"].dataType.simpleString())
-    found = [_scan(docs, runs.where(F.pmod(F.xxhash64("run"), F.lit(parts)) == part), similarity, schema)
+    shared = kept(_shared_shingles(runs), "shared-shingles")
+    found = [_scan(docs, runs.where(F.pmod(F.xxhash64("run"), F.lit(parts)) == part), shared, similarity, schema)
              for part in range(parts)]
     return reduce(DataFrame.union, found)
 
 
-def _scan(docs: DataFrame, runs: DataFrame, similarity: float, schema: str) -> DataFrame:
+def _scan(docs: DataFrame, runs: DataFrame, shared: DataFrame, similarity: float, schema: str) -> DataFrame:
     items = runs.collect()  # at most about PART_WORDS shingles
     spark = docs.sparkSession
     if not items:
         return spark.createDataFrame([], schema)
+    own = shared.join(runs.select(F.explode("run").alias("shingle")), "shingle", "left_semi")
+    shares = {r.shingle % (1 << 64): 1 / r["items"] for r in own.collect()}  # no more than the items' shingles
     index = spark.sparkContext.broadcast(
-        ItemIndex([r.item_id for r in items], [np.array(r.run, np.int64).view(np.uint64) for r in items]))
+        ItemIndex([r.item_id for r in items], [np.array(r.run, np.int64).view(np.uint64) for r in items], shares))
     smallest = min(len(r.run) for r in items)
     names = [part.split()[0] for part in schema.split(", ")]
 
@@ -174,7 +189,8 @@ def _scan(docs: DataFrame, runs: DataFrame, similarity: float, schema: str) -> D
                 values, first = shingles(words, SHINGLE_WORDS, keep_short=False)
                 known = wanted.is_known(values)
                 hits = np.concatenate([[0], np.cumsum(known)])
-                enough = np.flatnonzero(hits[first[1:]] - hits[first[:-1]] >= similarity * smallest - 1e-9)
+                least = (similarity - _spare(similarity)) * smallest  # a short text of which some is unknown
+                enough = np.flatnonzero(hits[first[1:]] - hits[first[:-1]] >= least - 1e-9)
                 for text in enough.tolist():
                     a, b = int(first[text]), int(first[text + 1])
                     doc = ids[words.begin + text].as_py()

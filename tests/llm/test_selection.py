@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from starwright.llm import decontamination
 from starwright.llm.decontamination import benchmark_matches, without_benchmark
 from starwright.llm.mixing import mixed, mixture
 from starwright.llm.sharding import sharded_documents
@@ -45,6 +46,23 @@ def test_texts_shorter_than_the_passage_are_found(spark):
         (0, 0, 54, 50), (1, 0, 54, 50), (2, 0, 45, 41)}
 
 
+def test_repeated_items_and_benchmark_size_change_no_verdict(spark, monkeypatch):
+    rng = random.Random(6)
+    item, other = words(rng, 55, 10**6), words(rng, 55, 10**6)
+    related = item[:30] + words(rng, 25, 10**6)
+    items = [item, item, item, other, related]
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    edited = [t[:27] + ["edit"] + t[28:] for t in (item, other)]
+    docs = frame(spark, [" ".join(words(rng, 20, 10**6) + t + words(rng, 20, 10**6)) for t in edited])
+    whole = {(r.doc_id, r.item_id, round(r.similarity, 9)) for r in benchmark_matches(docs, benchmark).collect()}
+    # 26 of the item's 51 shingles are shared with the related one and weigh half: 38 in all. The edit takes
+    # 3 of those and 2 others away, and adds 5 of average weight.
+    changed = round((38 - 3.5) / (38 + 5 * 38 / 51), 9)
+    assert whole == {(0, i, changed) for i in range(3)} | {(1, 3, round(46 / 56, 9))}
+    monkeypatch.setattr(decontamination, "PART_WORDS", 60)
+    assert {(r.doc_id, r.item_id, round(r.similarity, 9)) for r in benchmark_matches(docs, benchmark).collect()} == whole
+
+
 def targets(sizes):
     weights = {s: (3, 1, 2)[i % 3] for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
     total, full = 1.5 * sum(sizes.values()), {}
