@@ -32,6 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starwright.llm.row_keys import join_by_key, row_key
 from starwright.llm.storage import kept
 from starwright.llm.words import hashed_words, mix, shingles
 
@@ -205,5 +206,6 @@ def _scan(docs: DataFrame, runs: DataFrame, shared: DataFrame, similarity: float
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that contain no benchmark passage, with all their columns."""
-    leaks = kept(benchmark_matches(docs, benchmark).select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["doc_id"]), "left_anti")
+    keyed = docs.select(row_key("text").alias("doc_id"), "text")
+    leaks = kept(benchmark_matches(keyed, benchmark).select("doc_id").distinct(), "leaks")
+    return join_by_key(docs, leaks, "left_anti", "text")

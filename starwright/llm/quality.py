@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starwright.llm.row_keys import join_by_key, row_key
 from starwright.llm.storage import kept
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -133,6 +134,8 @@ def judged(docs: DataFrame) -> DataFrame:
 
 
 def passing(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass, with all their columns; of repeated ids, all must pass."""
-    failed = kept(judged(docs).where(~F.col("kept")).select("doc_id").distinct(), "failed")
-    return docs.join(failed, docs["doc_id"].eqNullSafe(failed["doc_id"]), "left_anti")
+    """The rows of ``docs`` that pass, with all their columns."""
+    judged_by = ("text", "lang", "source")
+    keyed = docs.select(row_key(*judged_by).alias("doc_id"), *judged_by)
+    failed = kept(judged(keyed).where(~F.col("kept")).select("doc_id").distinct(), "failed")
+    return join_by_key(docs, failed, "left_anti", *judged_by)

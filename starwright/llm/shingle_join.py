@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.llm.components import linked_components
+from starwright.llm.row_keys import join_by_key, row_key
 from starwright.llm.storage import kept
 from starwright.llm.words import distinct_sorted, hashed_words, key_filter, may_contain, mix, shingles
 
@@ -319,13 +320,13 @@ def similar_components(docs: DataFrame) -> DataFrame:
 def without_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each component, the one with the smallest ``doc_id``, and all columns.
 
-    Of rows that share a ``doc_id``, one stays. Rows without ``doc_id`` all stay.
+    Rows that share or lack a ``doc_id`` are told apart by their text. Texts without shingles all stay.
     """
-    found = kept(similar_components(docs), "components").where(F.col("doc_id").isNotNull())
-    gone = found.where("component_id != doc_id").select("doc_id")
-    left = docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
-    repeated = kept(found.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id"), "repeated")
+    found = kept(similar_components(docs.select(row_key("text").alias("doc_id"), "text")), "components").where("n_shingles > 0")
+    left = join_by_key(docs, found.where("component_id != doc_id").select("doc_id"), "left_anti", "text")
+    repeated = kept(found.where("component_id = doc_id").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1")
+                    .select("doc_id"), "repeated")
     if repeated.isEmpty():
         return left
-    once = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
-    return left.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(once)
+    once = join_by_key(left, repeated, "left_semi", "text").dropDuplicates(["doc_id", "text"])
+    return join_by_key(left, repeated, "left_anti", "text").union(once)
