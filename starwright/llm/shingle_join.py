@@ -192,7 +192,8 @@ def _hub_pairs(groups: DataFrame, sizes: DataFrame) -> DataFrame:
     Hubs only decide which comparisons come first, so some of the signatures are enough to
     find them, and sets that rarely meet their hub are left to the full comparison.
     """
-    some = groups.where(F.pmod("signature", F.lit(HUB_SHARE)) == 0)
+    # The lowest bit is that of the band, and all bands take part.
+    some = groups.where(F.pmod(F.shiftright("signature", 1), F.lit(HUB_SHARE)) == 0)
     weights = some.groupBy("set_id").agg(F.sum("members").alias("weight"))
     own = F.struct("weight", "set_id")
     met = (some.join(weights, "set_id").select("signature", "set_id", own.alias("own"))

@@ -1,6 +1,9 @@
 import random
 
-from starwright.llm.shingle_join import similar_components, without_near_copies
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from starwright.llm.shingle_join import _hub_pairs, set_sizes, signature_rows, similar_components, without_near_copies
 from tests.llm.corpus import corpus, frame, near_copy, words
 
 
@@ -43,3 +46,16 @@ def test_one_of_each_group_stays_and_empty_tables_work(spark):
     assert left.columns == docs.columns
     assert sorted(r.doc_id for r in left.collect()) == [0, 2, 3, 4]
     assert similar_components(docs.where("false")).count() == 0
+
+
+def test_sets_of_every_size_band_get_hubs(spark):
+    rng = random.Random(12)
+    texts = []
+    for n in (24, 44, 84, 164):
+        base = words(rng, n - 1, 10**6)
+        texts += [" ".join(base + [f"end{i}"]) for i in range(8)]
+    docs = frame(spark, texts)
+    sizes = set_sizes(docs)
+    groups = signature_rows(docs).withColumn("members", F.count("*").over(Window.partitionBy("signature"))).where("members > 1")
+    found = _hub_pairs(groups, sizes).join(sizes, F.col("dst") == F.col("set_id"))
+    assert {r.n_shingles for r in found.collect()} == {20, 40, 80, 160}
