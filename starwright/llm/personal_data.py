@@ -19,6 +19,8 @@ NULL texts count as empty. Everything runs in Spark's own functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,27 +55,53 @@ GAZETTEER = {  # starts or ends that are typical (first) or impossible (second)
 CONTEXT = (r"(?i)\b(?:mail|contact|write|call|phone|tel|mobile|fax|card|visa|pay|ip|host|address|from)\b",
            r"(?i)\b(?:version|isbn|order|invoice|page|section|figure|build|release)\b")
 CONTEXT_LENGTH = 30
+BLOCK = 256  # matches
 LABELERS = 4
 EM_ROUNDS = 25
 
 
 def _spans(text: Column, kind: str, pattern: str, worth: Column) -> Column:
-    """All matches with their places in code points, from the pieces between them."""
+    """All matches with their places in code points, from the pieces between them.
+
+    Places are running sums. They are taken within blocks of matches first and then over the blocks, so that
+    a text full of matches copies no long list per match.
+    """
     pieces, matches = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     shape = "array<struct<kind:string,start:int,end:int,match:string,before:string,after:string>>"
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.array().cast(shape).alias("found"))
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast(shape).alias("found"))
 
     def add(state: Column, piece: Column) -> Column:
         start = state["at"] + F.length(piece["piece"])
         end = start + F.length(piece["match"])
         span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), piece["match"].alias("match"),
                         F.right(piece["piece"], F.lit(CONTEXT_LENGTH)).alias("before"), piece["next"].alias("after"))
-        return F.struct(end.alias("at"), F.lit("").alias("before"),
+        return F.struct(end.alias("at"),
                         F.when(piece["match"].isNull(), state["found"]).otherwise(F.concat(state["found"], F.array(span))).alias("found"))
 
+    def moved(block: Column, by: Column) -> Column:
+        return F.transform(block["found"], lambda s: F.struct(
+            s["kind"].alias("kind"), (s["start"] + by).alias("start"), (s["end"] + by).alias("end"), s["match"].alias("match"),
+            s["before"].alias("before"), s["after"].alias("after")))
+
     following = F.transform(F.slice(F.transform(F.array(pieces), lambda p: p)[0], 2, 1 << 30), lambda p: F.left(p, F.lit(1)))
     rows = F.arrays_zip(pieces.alias("piece"), matches.alias("match"), following.alias("next"))
-    return F.when(worth, F.aggregate(rows, begin, add)["found"]).otherwise(F.array().cast(shape))
+
+    def placed(rows: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(1), F.size(rows), F.lit(BLOCK)),
+                             lambda first: F.aggregate(F.slice(rows, first, F.lit(BLOCK)), begin, add))
+        return F.transform(F.array(blocks), _after_each_other(moved))[0]
+
+    # One-element arrays bind a value to a name, so that it is computed once.
+    return F.when(worth, F.transform(F.array(rows), placed)[0]).otherwise(F.array().cast(shape))
+
+
+def _after_each_other(moved: Callable[[Column, Column], Column]) -> Callable[[Column], Column]:
+    """Join blocks whose places count from the block's begin."""
+    def join(blocks: Column) -> Column:
+        begins = F.aggregate(blocks, F.array(F.lit(0)), lambda sums, b: F.concat(
+            sums, F.array(F.element_at(sums, -1) + F.coalesce(b["at"], F.lit(0)))))
+        return F.flatten(F.zip_with(blocks, F.slice(begins, F.lit(1), F.size(blocks)), moved))
+    return join
 
 
 def _luhn(digits: Column) -> Column:

@@ -1,10 +1,11 @@
 """Score documents for toxicity by their maximum-scoring word segments.
 
-Words are scored by how much more often they occur in toxic than in other labelled
-documents: log-odds with a Dirichlet prior that follows the words' overall frequency, so
-rare words need more evidence. Words whose log-odds are significant form the lexicon;
-every other word costs a little. A linear-time scan then finds all maximal-scoring
-segments of a text, its toxic passages.
+A token is a word or its first few letters, since insults are inflected and compounded. Tokens are
+scored by how many more toxic than other labelled documents hold them: log-odds with a Dirichlet
+prior that follows the tokens' overall frequency, so rare tokens need more evidence. Tokens
+whose log-odds are significant form the lexicon. A word scores as its best token there; every
+word without one costs a little. A linear-time scan then finds all maximal-scoring segments of a
+text, its toxic passages.
 
 Long texts reach high scores by chance. By extreme-value theory the expected number of
 chance segments that score S or more in n words is proportional to ``n * exp(-S)``, so a
@@ -19,7 +20,6 @@ segment and get the probability that the model gives to texts without any.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,29 +27,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.llm.storage import kept
-from starwright.llm.words import NOT_LETTERS, hashed_words
+from starwright.llm.words import NOT_LETTERS, Words, distinct_sorted, hashed_words
 
 TRAINING_ROWS = 50_000
-PRIOR_WORDS = 1_000.0  # weight of the prior, in words
-SIGNIFICANT = 3.0  # standard errors
-LEXICON_WORDS = 100_000  # the most significant words are kept
+HEADS = (4, 5, 6, 7, 9)  # lengths of the word beginnings that count as tokens
+PRIOR_SHARE = 0.02  # weight of the prior, as a share of all counts
+SIGNIFICANT = 4.0  # standard errors
+LEXICON_TOKENS = 100_000  # the most significant tokens are kept
+MARKS = 1 << 22  # places of the table that sorts out most words without a search
 
 
-@dataclass
 class Lexicon:
-    """Word scores by hash, in ascending order of hashes, and the cost of any other word."""
-
-    words: np.ndarray
-    scores: np.ndarray
-    cost: float
-
-    def hits(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places and scores of lexicon words."""
-        if not len(self.words):
-            return np.empty(0, np.int64), np.empty(0)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        places = np.flatnonzero(self.words[at] == hashes)
-        return places, self.scores[at[places]]
+    """Token scores by hash, and the cost of a word without any token here."""
+
+    def __init__(self, tokens: np.ndarray, scores: np.ndarray, cost: float):
+        order = np.argsort(tokens)
+        self.tokens, self.scores, self.cost = tokens[order], scores[order], cost
+        self.marks = np.zeros(MARKS, bool)
+        self.marks[tokens & np.uint64(MARKS - 1)] = True
+
+    def hits(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Places of words with a token in the lexicon, and the scores of their best ones."""
+        best = np.zeros(len(words.hashes))
+        for tokens in (words.hashes, *words.heads.T):
+            maybe = np.flatnonzero(self.marks[tokens & np.uint64(MARKS - 1)])
+            if len(maybe):
+                at = np.minimum(np.searchsorted(self.tokens, tokens[maybe]), len(self.tokens) - 1)
+                known = self.tokens[at] == tokens[maybe]
+                best[maybe[known]] = np.maximum(best[maybe[known]], self.scores[at[known]])
+        places = np.flatnonzero(best)
+        return places, best[places]
 
 
 def segments(places: list[int], scores: list[float], cost: float) -> list[tuple[int, int, float]]:
@@ -77,36 +84,40 @@ def segments(places: list[int], scores: list[float], cost: float) -> list[tuple[
 
 
 def learn_lexicon(labelled: DataFrame) -> Lexicon:
-    """Word scores from ``labelled (text, toxic)``, with ``toxic`` 0 or 1."""
+    """Token scores from ``labelled (text, toxic)``, with ``toxic`` 0 or 1.
+
+    A token counts once per document, so one that repeats by chance does not become suspicious.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             toxic = batch.column(1).to_numpy(zero_copy_only=False) == 1
-            for words in hashed_words(batch.column(0), NOT_LETTERS):
-                marks = np.repeat(toxic[words.begin:words.begin + len(words.counts)], words.counts)
-                values, at = np.unique(words.hashes, return_inverse=True)
+            for words in hashed_words(batch.column(0), NOT_LETTERS, HEADS):
+                tokens = np.column_stack([words.hashes, words.heads])
+                once, first = distinct_sorted(tokens.ravel(), words.first * tokens.shape[1])
+                marks = np.repeat(toxic[words.begin:words.begin + len(words.counts)], np.diff(first))
+                values, at = np.unique(once, return_inverse=True)
                 bad = np.bincount(at, marks, len(values)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(values.view(np.int64)), pa.array(bad), pa.array(np.bincount(at, minlength=len(values)) - bad)],
-                    ["word", "toxic", "other"])
+                    ["token", "toxic", "other"])
 
-    counts = labelled.select("text", "toxic").mapInArrow(count, "word long, toxic long, other long")
-    counts = kept(counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")), "word-counts")
+    counts = labelled.select("text", "toxic").mapInArrow(count, "token long, toxic long, other long")
+    counts = kept(counts.groupBy("token").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")), "token-counts")
     toxic, other = counts.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.coalesce(F.sum("other"), F.lit(0))).first()
     if not toxic or not other:
         return Lexicon(np.empty(0, np.uint64), np.empty(0), 0.0)
-    prior = PRIOR_WORDS * (F.col("toxic") + F.col("other")) / (toxic + other)
+    prior = PRIOR_SHARE * (F.col("toxic") + F.col("other"))
 
     def log_odds(n: str, total: int) -> Column:
-        return F.log((F.col(n) + prior) / (total + PRIOR_WORDS - F.col(n) - prior))
+        return F.log((F.col(n) + prior) / (total + PRIOR_SHARE * (toxic + other) - F.col(n) - prior))
 
     score = log_odds("toxic", toxic) - log_odds("other", other)
     error = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("other") + prior))
-    rows = (counts.select("word", "toxic", score.alias("score"), (score / error).alias("z")).where(F.col("z") > SIGNIFICANT)
-            .orderBy(F.desc("z"), "word").limit(LEXICON_WORDS).collect())
-    words = np.array([r.word for r in rows], np.int64).view(np.uint64)
-    order = np.argsort(words)
+    rows = (counts.select("token", "toxic", score.alias("score"), (score / error).alias("z")).where(F.col("z") > SIGNIFICANT)
+            .orderBy(F.desc("z"), "token").limit(LEXICON_TOKENS).collect())
     share = min(0.5, sum(r.toxic for r in rows) / toxic)
-    return Lexicon(words[order], np.array([r.score for r in rows], float)[order], float(-np.log1p(-share)))
+    return Lexicon(np.array([r.token for r in rows], np.int64).view(np.uint64), np.array([r.score for r in rows], float),
+                   float(-np.log1p(-share)))
 
 
 def _features(n_words: int, found: list[tuple[int, int, float]], hits: int) -> tuple[float, float, float]:
@@ -130,8 +141,8 @@ def toxic_passages(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
         known = shared.value
         shape = pa.list_(pa.struct([("first_word", pa.int64()), ("last_word", pa.int64()), ("score", pa.float64())]))
         for batch in batches:
-            for words in hashed_words(batch.column(1), NOT_LETTERS):
-                places, scores = known.hits(words.hashes)
+            for words in hashed_words(batch.column(1), NOT_LETTERS, HEADS):
+                places, scores = known.hits(words)
                 bounds = np.searchsorted(places, words.first).tolist()
                 features, passages = [], []
                 for a, b, begin, n in zip(bounds[:-1], bounds[1:], words.first.tolist(), words.counts.tolist()):

@@ -62,14 +62,18 @@ class Words:
     begin: int  # row of the slice's first text within its batch
     first: np.ndarray
     hashes: np.ndarray
+    heads: np.ndarray | None = None  # a row per word: hashes of its first letters, for each length asked for
 
     @property
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
 
 
-def hashed_words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> Iterator[Words]:
-    """Word hashes of a text column, A-Z read as a-z; NULL counts as an empty text."""
+def hashed_words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE, heads: tuple[int, ...] = ()) -> Iterator[Words]:
+    """Word hashes of a text column, A-Z read as a-z; NULL counts as an empty text.
+
+    ``heads`` asks for hashes of words' beginnings of these lengths too; a shorter word is its own beginning.
+    """
     if not len(texts):
         return
     texts = pc.fill_null(texts, "").cast(pa.large_string())
@@ -80,11 +84,11 @@ def hashed_words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> Itera
     while begin < len(texts):
         end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + SLICE_BYTES, "right")) - 1)
         yield _hash_slice(data[offsets[begin]:offsets[end]], offsets[begin:end + 1] - offsets[begin],
-                          begin, separators)
+                          begin, separators, heads)
         begin = end
 
 
-def _hash_slice(data: np.ndarray, bounds: np.ndarray, begin: int, separators: np.ndarray) -> Words:
+def _hash_slice(data: np.ndarray, bounds: np.ndarray, begin: int, separators: np.ndarray, heads: tuple[int, ...] = ()) -> Words:
     n = len(data)
     gap = separators[data]
     before, after = np.ones(n + 1, bool), np.ones(n + 1, bool)
@@ -95,7 +99,15 @@ def _hash_slice(data: np.ndarray, bounds: np.ndarray, begin: int, separators: np
     up, down = _power_tables(n + 1)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_numbers[data] * up[:n], out=sums[1:])
-    return Words(begin, np.searchsorted(starts, bounds), mix((sums[ends] - sums[starts]) * down[starts]))
+    words = Words(begin, np.searchsorted(starts, bounds), mix((sums[ends] - sums[starts]) * down[starts]))
+    if heads:
+        letter = (data & 0xC0) != 0x80  # a UTF-8 character's first byte
+        places, at = np.append(np.flatnonzero(letter), n), (np.cumsum(letter) - 1)[starts]
+        words.heads = np.empty((len(starts), len(heads)), np.uint64)
+        for i, length in enumerate(heads):
+            stops = np.minimum(places[np.minimum(at + length, len(places) - 1)], ends)
+            words.heads[:, i] = mix((sums[stops] - sums[starts]) * down[starts])
+    return words
 
 
 def shingles(words: Words, length: int, keep_short: bool = True) -> tuple[np.ndarray, np.ndarray]:

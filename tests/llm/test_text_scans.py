@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 
 from starwright.llm.personal_data import KINDS, personal_spans, span_digest
 from starwright.llm.repeated_lines import repeated_run_lines, without_repeated_runs
@@ -53,6 +54,19 @@ def test_toxicity_is_learned(spark):
     assert {r.score for r in toxicity_scores(frame(spark, texts[:3]), labels.where("false")).collect()} == {0.0}
 
 
+def test_insults_are_known_by_their_beginning(spark):
+    rng = random.Random(8)
+    texts = []
+    for i in range(300):
+        tokens = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(60)]
+        if i % 3 == 0:  # a made-up insult with an ending that hardly repeats
+            tokens[rng.randrange(60)] = "muckspo" + "".join(rng.choices("abcdefgh", k=4))
+        texts.append(" ".join(tokens))
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(300) if i % 5], "doc_id long, toxic int")
+    rows = toxicity_scores(frame(spark, texts), labels).collect()
+    assert sum((r.score >= 0.5) == (r.doc_id % 3 == 0) for r in rows if r.doc_id % 5 == 0) >= 58
+
+
 # Patterns as stated in words: leftmost matches that do not overlap, then the checks.
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
@@ -79,6 +93,16 @@ def test_base_spans_equal_the_patterns(spark):
         assert set(joined) <= set(r.spans.split(",")) | {""}
 
 
+def test_a_long_text_full_of_matches_is_read_in_time_in_proportion(spark):
+    # Numbers and addresses are made up for the test.
+    text = "12 34, " * 140_000 + "ann@b.co " * 3_000 + "é 10.1.2.3"
+    started = time.monotonic()
+    row = span_digest(personal_spans(frame(spark, [text]))).first()
+    assert time.monotonic() - started < 60
+    assert (row.n_email, row.n_ip, row.n_card, row.n_phone) == (3_000, 1, 0, 0)
+    assert row.spans.endswith(f"ip:{len(text) - 8}:{len(text)}")
+
+
 def test_looser_forms_are_added_where_labelers_agree(spark):
     # Names and numbers are made up for the test.
     texts = [f"please call +1 ({200 + i}) 555-01{i % 90 + 10} today" for i in range(60)]
