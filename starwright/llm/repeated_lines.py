@@ -114,6 +114,7 @@ def without_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     """``docs`` with later copies of repeated runs cut from ``text``; ``doc_id`` must be unique."""
     cuts = kept(repeated_run_lines(docs, min_words).where("size(removed) > 0").select(
         F.col("doc_id").alias("cut_id"), "removed"), "cuts")
-    left = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("removed", i))
-    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
-    return docs.join(cuts, docs["doc_id"] == cuts["cut_id"], "left").withColumn("text", text).select(*docs.columns)
+    left = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains(cuts["removed"], i))
+    text = F.when(cuts["removed"].isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
+    return docs.join(cuts, docs["doc_id"] == cuts["cut_id"], "left").select(
+        *[text.alias("text") if c == "text" else docs[c] for c in docs.columns])

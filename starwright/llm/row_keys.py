@@ -19,4 +19,4 @@ def join_by_key(docs: DataFrame, keys: DataFrame, how: str, *contents: str) -> D
     """Semi or anti join of ``docs`` with the keys that the ``doc_id`` column of ``keys`` holds."""
     keys = keys.select(F.col("doc_id.id").alias("key_id"), F.col("doc_id.contents").alias("key_contents"))
     own = row_key(*contents)
-    return docs.join(keys, F.col("doc_id").eqNullSafe(F.col("key_id")) & (own["contents"] == F.col("key_contents")), how)
+    return docs.join(keys, docs["doc_id"].eqNullSafe(keys["key_id"]) & (own["contents"] == keys["key_contents"]), how)
