@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.llm.decontamination import benchmark_matches
+from starwright.llm.metric_tree import top_matches
 from starwright.llm.mixing import mixed
 from starwright.llm.personal_data import personal_spans, span_digest
 from starwright.llm.quality import judged
 from starwright.llm.repeated_lines import repeated_run_lines
 from starwright.llm.sharding import sharded_documents
 from starwright.llm.shingle_join import similar_components
+from starwright.llm.token_alignment import token_alignment
 from starwright.llm.token_files import read_tokens, write_tokens
 from starwright.llm.toxicity import toxicity_scores
 from starwright.sources.locations import fresh_folder
@@ -75,6 +77,20 @@ def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
     return span_digest(personal_spans(_documents(spark, folder)))
 
 
+def token_alignment_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and of a SentencePiece vocabulary align in every document."""
+    files = []
+    for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"):
+        with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+            files.append(file.read())
+    return token_alignment(_documents(spark, folder), *files)
+
+
+def best_matches_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best matches of every twentieth embedding among all others."""
+    return top_matches(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 20 == 0, 20)
+
+
 def repeated_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     """Which lines of every document belong to later copies of runs of 50 words or more."""
     return repeated_run_lines(_documents(spark, folder))
