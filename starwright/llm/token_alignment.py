@@ -37,8 +37,9 @@ BLANK = "▁"
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 WORD_BEGINS = re.compile(r"(?s)(?<=\S)(?= .)")
 IRREGULAR = re.compile(r"^ |\s | $")  # blanks that splitting at each blank would misplace
-CACHED_WORDS = 400_000  # a worker's cache takes about 300 MB at most
+CACHED_WORDS = 300_000  # a worker's cache takes about 200 MB at most
 TEXTS_AT_ONCE = 1_000
+LINKS_AT_ONCE = 1 << 20
 PAIRS_AT_ONCE = 2_000_000  # id pairs that are broadcast together, at 17 bytes each
 
 
@@ -136,21 +137,28 @@ def aligned_texts(texts: DataFrame, ranks: bytes, model: bytes) -> DataFrame:
         align, "key binary, copies long, n_a long, n_b long, groups_sha256 string, links binary")
 
 
-def _flat(links: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs of a column of links, and how many each row has."""
-    rows = [np.frombuffer(x, "<u8") for x in links.to_pylist()]
-    return np.concatenate(rows) if rows else np.empty(0, np.uint64), np.array([len(x) for x in rows], np.int64)
+def _flat(links: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """The column's pairs in stretches of limited size: its rows, their pairs, and how many each row has."""
+    _, offsets, data = links.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[links.offset:links.offset + len(links) + 1] // 8
+    pairs = np.frombuffer(data, "<u8") if data is not None and data.size else np.empty(0, np.uint64)
+    begin = 0
+    while begin < len(links):
+        end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + LINKS_AT_ONCE, "right")) - 1)
+        yield slice(begin, end), pairs[offsets[begin]:offsets[end]], np.diff(offsets[begin:end + 1])
+        begin = end
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:
     """``(pair, n)``: how many links hold each pair of ids, copies of texts included."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs, sizes = _flat(batch.column(0))
-            values, at = np.unique(pairs, return_inverse=True)
-            # Sums of whole numbers below 2^53 are exact.
-            n = np.bincount(at, np.repeat(batch.column(1).to_numpy(), sizes), len(values)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(values.astype(np.int64)), pa.array(n)], ["pair", "n"])
+            copies = batch.column(1).to_numpy()
+            for rows, pairs, sizes in _flat(batch.column(0)):
+                values, at = np.unique(pairs, return_inverse=True)
+                # Sums of whole numbers below 2^53 are exact.
+                n = np.bincount(at, np.repeat(copies[rows], sizes), len(values)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(values.astype(np.int64)), pa.array(n)], ["pair", "n"])
 
     return aligned.select("links", "copies").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
@@ -164,13 +172,14 @@ def _measures(aligned: DataFrame, pairs: DataFrame) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, n, best = shared.value
         for batch in batches:
-            pairs, sizes = _flat(batch.column(1))
-            at = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
-            here = known[at] == pairs
-            ends = np.cumsum(sizes)
-            sums = [np.concatenate([[0], np.cumsum(np.where(here, x[at], 0))]) for x in (best, n)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *[pa.array(s[ends] - s[ends - sizes], pa.int64()) for s in sums]],
-                                             ["key", "n_best", "count_sum"])
+            for rows, pairs, sizes in _flat(batch.column(1)):
+                at = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
+                here = known[at] == pairs
+                ends = np.cumsum(sizes)
+                sums = [np.concatenate([[0], np.cumsum(np.where(here, x[at], 0))]) for x in (best, n)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0)[rows], *[pa.array(s[ends] - s[ends - sizes], pa.int64()) for s in sums]],
+                    ["key", "n_best", "count_sum"])
 
     return aligned.select("key", "links").where("length(links) > 0").mapInArrow(measure, "key binary, n_best long, count_sum long")
 
