@@ -67,17 +67,16 @@ class Aligner:
         self.places: dict[str, int] = {}
         self.groups: list[str] = []  # of each word, as text
         self.links: list[bytes] = []  # of each word
-        self.sizes: list[int] = []  # numbers of A and of B tokens, in turn; negative if they do not spell the word
+        self.sizes = np.empty((0, 2), np.int64)  # numbers of A and of B tokens; negative if they do not spell the word
 
-    def _add(self, word: str, a: list[int], b: list[int]) -> None:
+    def _add(self, word: str, a: list[int], b: list[int]) -> tuple[int, int]:
         a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
         spelled = (" " + word).encode()
         self.places[word] = len(self.groups)
         if b"".join(a_bytes) != spelled or b"".join(b_bytes) != spelled:
-            self.sizes += (-1, -1)
             self.groups.append("")
             self.links.append(b"")
-            return
+            return -1, -1
         a_ends = list(accumulate(map(len, a_bytes)))
         b_ends = list(accumulate(map(len, b_bytes)))
         groups, links, i_from, j_from = [], [], 0, 0
@@ -86,9 +85,9 @@ class Aligner:
             groups.append(f"{','.join(map(str, a[i_from:i]))}|{','.join(map(str, b[j_from:j]))}")
             links.append(a[i - 1] * self.width + b[j - 1])
             i_from, j_from = i, j
-        self.sizes += (len(a), len(b))
         self.groups.append(";".join(groups))
         self.links.append(struct.pack(f"<{len(links)}Q", *links))
+        return len(a), len(b)
 
     def align(self, texts: list[str]) -> Iterator[tuple[int, int, str, bytes]]:
         """Numbers of tokens, groups as text, and linked pairs of each text; all empty if its tokens do not spell it."""
@@ -97,9 +96,8 @@ class Aligner:
             self._forget()
         known = self.places
         new = list({word for words in split for word in words if word not in known})
-        for word, b in zip(new, self.b.encode(new, num_threads=1)):
-            self._add(word, self.a.encode_ordinary(" " + word), b)
-        sizes = np.array(self.sizes, np.int64).reshape(-1, 2)
+        added = [self._add(word, self.a.encode_ordinary(" " + word), b) for word, b in zip(new, self.b.encode(new, num_threads=1))]
+        self.sizes = sizes = np.concatenate([self.sizes, np.array(added, np.int64).reshape(-1, 2)])
         for words in split:
             places = [known[word] for word in words]
             n = sizes[places]
@@ -216,9 +214,8 @@ def token_alignment(docs: DataFrame, ranks: bytes, model: bytes) -> DataFrame:
     texts = docs.where("text != ''").groupBy("text").agg(F.count("*").alias("copies")).select(key.alias("key"), "copies", "text")
     aligned = kept(aligned_texts(texts, ranks, model), "aligned-texts")
     width = sentencepiece.SentencePieceProcessor(model_proto=model).vocab_size()
-    measures = kept(aligned.join(link_measures(aligned, width), "key", "left").select(
-        F.col("key").alias("of"), "n_a", "n_b", F.floor(F.length("links") / 8).alias("n_groups"), "n_best", "count_sum", "groups_sha256"),
-        "text-measures")
+    groups = aligned.select(F.col("key").alias("of"), "n_a", "n_b", F.floor(F.length("links") / 8).alias("n_groups"), "groups_sha256")
+    measures = kept(groups.join(link_measures(aligned, width), F.col("of") == F.col("key"), "left").drop("key"), "text-measures")
     found = docs.select("doc_id", key.alias("key")).join(measures, F.col("key") == F.col("of"), "left")
     zero = F.lit(0).cast("long")
     # Only one token of each vocabulary ends where a group ends, so a group has one link.
