@@ -7,6 +7,7 @@ from starwright.functions.expressions import (
     hours_between,
     rental_day,
     rental_day_or_fail,
+    wall_clock_micros,
 )
 
-__all__ = ["date_key", "date_parts", "full_name", "hours_between", "rental_day", "rental_day_or_fail"]
+__all__ = ["date_key", "date_parts", "full_name", "hours_between", "rental_day", "rental_day_or_fail", "wall_clock_micros"]

@@ -13,9 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starwright.plans import quality, rentals, reports, task_graphs
 from starwright.plans import dimensions as dims
+from starwright.plans.enforced import load_enforced
+from starwright.plans.history import dim_customer_history
 from starwright.plans.loads import current_customers_table, export_fact_by_month, run_source_query
+from starwright.plans.payments import fact_payment, store_revenue_monthly, underpaid_rentals
 from starwright.plans.rentals import FIRST_QUARTER_2023_RENTALS_SQL
 from starwright.plans.star import build_dimensions, build_star
+from starwright.plans.stock import film_stockouts, films_rented_together
 from starwright.plans.warehouse import load_star_schema
 from starwright.sources.locations import fresh_folder
 from starwright.sources.sinks import FolderWarehouse
@@ -362,3 +366,50 @@ def rental_source_query_job(spark, folder):
     """The rentals of the first quarter of 2023, by sending a SQL text to the source."""
     return run_source_query(spark, {"rental": f"{folder.rstrip('/')}/rental.parquet"},
                             FIRST_QUARTER_2023_RENTALS_SQL)
+
+
+# ---- stock and recommendations ----
+
+def film_stockouts_job(spark, folder):
+    """Per store and film: how often and how long every copy was rented out at once."""
+    return film_stockouts(read_parquet_table(spark, folder, "inventory"), read_parquet_table(spark, folder, "rental"))
+
+
+def films_rented_together_job(spark, folder):
+    """For each film, the ten other films that most of its customers have rented too."""
+    return films_rented_together(*[read_parquet_table(spark, folder, t) for t in ("rental", "inventory", "film")])
+
+
+# ---- money ----
+
+def _payment_fact(spark, folder, star):
+    src = _sources(spark, folder)
+    return fact_payment(read_parquet_table(spark, folder, "payment"), src.rental, src.inventory, star.dim_film, star.dim_staff, star.dim_store)
+
+
+def fact_payment_job(spark, folder, warehouse: str | None = None):
+    """Build the payment fact and write it to the warehouse (replace)."""
+    return _written(spark, _payment_fact(spark, folder, _star(spark, folder)), "fact_payment", warehouse)
+
+
+def store_revenue_monthly_job(spark, folder):
+    """Rentals, money taken and revenue per rental of each store and month."""
+    star = _star(spark, folder)
+    return store_revenue_monthly(star.fact_rental, _payment_fact(spark, folder, star))
+
+
+def underpaid_rentals_job(spark, folder):
+    """Rentals whose payments do not cover the rental rate, with what is still owed."""
+    return underpaid_rentals(*[read_parquet_table(spark, folder, t) for t in ("rental", "inventory", "film", "payment")])
+
+
+# ---- history and enforced rules ----
+
+def dim_customer_history_job(spark, folder, warehouse: str | None = None):
+    """Build the customer dimension with history and write it to the warehouse (replace)."""
+    return _written(spark, dim_customer_history(read_parquet_table(spark, folder, "renter")), "dim_customer_history", warehouse)
+
+
+def warehouse_enforced_load_job(spark, folder, warehouse: str | None = None):
+    """Load all tables with their declared rules enforced; returns the rows set aside."""
+    return load_enforced(_sources(spark, folder), _warehouse(spark, warehouse))

@@ -54,13 +54,13 @@ def refresh_fact_days(spark: SparkSession, src: SourceTables, new_rental: DataFr
     day = F.col("rental_date").cast("timestamp_ntz").cast("date")
     touched = new_rental.select(day.alias("d")).where(F.col("d").isNotNull()).distinct()
     rows = src.rental.join(F.broadcast(touched), day == touched["d"], "left_semi")
-    fresh = _clustered_by_day(fact_for(src, rows))
+    fresh = clustered_by_day(fact_for(src, rows))
     (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("sk_date").parquet(warehouse.path(name)))
     return warehouse.spark.read.parquet(warehouse.path(name)).select(*FACT_COLUMNS)
 
 
-def _clustered_by_day(fact: DataFrame) -> DataFrame:
+def clustered_by_day(fact: DataFrame) -> DataFrame:
     """Range-partition fact rows by (day, customer) before a write partitioned by day.
 
     Each task then holds a contiguous run of days and writes a file to only a
@@ -72,7 +72,7 @@ def _clustered_by_day(fact: DataFrame) -> DataFrame:
 
 def write_fact_by_day(fact: DataFrame, warehouse: FolderWarehouse, name: str = "fact_rental") -> None:
     """(Re)write the whole fact table partitioned by ``sk_date``."""
-    _clustered_by_day(fact).write.mode("overwrite").partitionBy("sk_date").parquet(warehouse.path(name))
+    clustered_by_day(fact).write.mode("overwrite").partitionBy("sk_date").parquet(warehouse.path(name))
 
 
 class CurrentStateTable:
@@ -179,7 +179,7 @@ def export_fact_by_month(fact: DataFrame, folder: str) -> DataFrame:
 
     Returns the folder read back: the six fact columns plus ``year`` and ``month``.
     """
-    out = _clustered_by_day(fact).withColumns({"year": F.floor(F.col("sk_date") / 10000).cast("int"),
+    out = clustered_by_day(fact).withColumns({"year": F.floor(F.col("sk_date") / 10000).cast("int"),
                                                "month": (F.floor(F.col("sk_date") / 100) % 100).cast("int")})
     write_folder(out, folder, "replace", partition_by=["year", "month"])
     back = fact.sparkSession.read.schema(

@@ -183,14 +183,14 @@ def approx_top_films(rental: DataFrame, inventory: DataFrame, share: float = 0.0
 
 # ---- The same reports stated in SQL over the source tables ----
 
-_CURRENT_RENTAL_SQL = """
+CURRENT_RENTAL_SQL = """
 SELECT rental_id, rental_date, inventory_id, customer_id, return_date, staff_id, last_update
 FROM (SELECT *, row_number() OVER (PARTITION BY rental_id ORDER BY last_update DESC) AS rn
       FROM rental WHERE rental_id IS NOT NULL) v
 WHERE rn = 1
 """
 
-RENTAL_CURRENT_SQL = _CURRENT_RENTAL_SQL
+RENTAL_CURRENT_SQL = CURRENT_RENTAL_SQL
 
 CUSTOMER_CURRENT_SQL = """
 SELECT customer_id, store_id, first_name, last_name, email, address_id, active, last_update
@@ -211,7 +211,7 @@ WHERE NOT EXISTS (SELECT 1 FROM inventory i JOIN rental r ON r.inventory_id = i.
 """
 
 OVERDUE_RENTALS_SQL = f"""
-WITH cur AS ({_CURRENT_RENTAL_SQL}),
+WITH cur AS ({CURRENT_RENTAL_SQL}),
 dur AS (SELECT i.inventory_id, max(f.rental_duration) AS d
         FROM inventory i JOIN film f ON i.film_id = f.film_id GROUP BY 1),
 due AS (SELECT c.*, CAST(dur.d AS INT) AS rental_duration, c.rental_date + dur.d * INTERVAL 1 DAY AS due
@@ -223,7 +223,7 @@ FROM due WHERE return_date > due
 """
 
 RENTAL_HOURS_BY_RATING_SQL = f"""
-WITH cur AS ({_CURRENT_RENTAL_SQL}),
+WITH cur AS ({CURRENT_RENTAL_SQL}),
 cr AS (SELECT DISTINCT i.inventory_id, f.rating FROM inventory i JOIN film f ON i.film_id = f.film_id)
 SELECT cr.rating, CAST(count(*) AS BIGINT) AS rentals,
        avg(date_diff('microsecond', c.rental_date, c.return_date) / 3600000000.0) AS avg_hours
@@ -233,7 +233,7 @@ GROUP BY 1
 """
 
 INVENTORY_UTILIZATION_SQL = f"""
-WITH cur AS ({_CURRENT_RENTAL_SQL}),
+WITH cur AS ({CURRENT_RENTAL_SQL}),
 per AS (SELECT inventory_id, count(*) AS n FROM cur GROUP BY 1),
 copies AS (SELECT DISTINCT store_id, inventory_id FROM inventory)
 SELECT store_id, CAST(count(*) AS BIGINT) AS copies, CAST(coalesce(sum(n), 0) AS BIGINT) AS rentals,

@@ -70,6 +70,12 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str,
     return reader.load()
 
 
+def read_jdbc_parts(spark: SparkSession, url: str, table: str, conditions: list[str],
+                    properties: Mapping[str, str] | None = None) -> DataFrame:
+    """Read a table as one parallel query per condition; every row should meet exactly one."""
+    return spark.read.jdbc(url, table, predicates=conditions, properties={**(properties or {}), "preferTimestampNTZ": "true"})
+
+
 def read_jdbc_query(spark: SparkSession, url: str, sql: str,
                     properties: Mapping[str, str] | None = None,
                     partition: tuple[str, int, int, int] | None = None) -> DataFrame:

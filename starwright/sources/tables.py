@@ -56,6 +56,10 @@ SOURCE_SCHEMAS: dict[str, dict[str, str]] = {
         "customer_id": "bigint", "return_date": "timestamp_ntz", "staff_id": "bigint",
         "last_update": "timestamp_ntz",
     },
+    "payment": {
+        "payment_id": "bigint", "customer_id": "bigint", "staff_id": "bigint", "rental_id": "bigint",
+        "amount": "decimal(5,2)", "payment_date": "timestamp_ntz",
+    },
     "task_edge": {
         "dag_id": "bigint", "src_task": "bigint", "dst_task": "bigint",
         "recorded_at": "timestamp_ntz",

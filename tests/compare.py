@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["film_language", "country", "city", "renter", "staff", "store", "address", "film",
-          "inventory", "rental", "task_edge"]
+          "inventory", "rental", "payment", "task_edge"]
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
@@ -33,6 +33,8 @@ def _norm(v):
         return round(v, 6)
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6)
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v

@@ -5,7 +5,8 @@ import os
 import pytest
 
 from starwright.plans import dimensions as dims
-from starwright.plans import facts, folder_jobs, loads, quality, rentals, reports, task_graphs, warehouse
+from starwright.plans import (enforced, facts, folder_jobs, history, loads, payments, quality, rentals, reports, stock,
+                              task_graphs, warehouse)
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -66,6 +67,13 @@ CASES = {
     "late_rental_arrivals": (folder_jobs.late_rental_arrivals_job, rentals.LATE_RENTAL_ARRIVALS_SQL),
     "customer_cohort_retention": (folder_jobs.customer_cohort_retention_job,
                                   reports.CUSTOMER_COHORT_RETENTION_SQL),
+    "film_stockouts": (folder_jobs.film_stockouts_job, stock.FILM_STOCKOUTS_SQL),
+    "films_rented_together": (folder_jobs.films_rented_together_job, stock.FILMS_RENTED_TOGETHER_SQL),
+    "fact_payment": (folder_jobs.fact_payment_job, payments.FACT_PAYMENT_SQL),
+    "store_revenue_monthly": (folder_jobs.store_revenue_monthly_job, payments.STORE_REVENUE_MONTHLY_SQL),
+    "underpaid_rentals": (folder_jobs.underpaid_rentals_job, payments.UNDERPAID_RENTALS_SQL),
+    "dim_customer_history": (folder_jobs.dim_customer_history_job, history.DIM_CUSTOMER_HISTORY_SQL),
+    "warehouse_enforced_load": (folder_jobs.warehouse_enforced_load_job, enforced.WAREHOUSE_ENFORCED_LOAD_SQL),
     "fact_rental_folder_export": (folder_jobs.fact_rental_folder_export_job, loads.FACT_RENTAL_FOLDER_EXPORT_SQL),
 }
 
