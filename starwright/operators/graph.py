@@ -1,26 +1,18 @@
 """Directed-graph analysis of edge tables (for example task dependency graphs).
 
-Work is split the way Spark scales it:
-
-1. **Small units are analysed whole.** When edges come in groups (one task
-   graph per ``dag_id``), every group of at most ``local_node_limit`` nodes is
-   analysed inside one task with ``applyInPandas`` (weak components by
-   union-find, Tarjan's strongly connected components, a topological pass and
-   reachability bitsets, all linear or near linear in the group size); Spark
-   spreads the groups over the cluster.
-2. **Weakly connected components** of a whole edge table are found with a
-   distributed min-label algorithm: every node takes the smallest label among
-   its neighbours (*hooking*), then labels are short-cut by pointer jumping
-   (``label := label(label)``) until stable. A path of n nodes collapses in
-   about log2(n) rounds instead of n, and labels seeded from the small groups
-   make most graphs converge at once. Each round's labels are checkpointed, so
-   lineage stays short and lost executors recompute one round only.
-3. **Large units never go to one task.** A component above the limit takes an
-   exact distributed path: single-predecessor nodes merge into their ancestors
-   until levels are known, and what is left of a graph with cycles is split by
-   reachability labels. Only downstream counts need all reachable pairs.
-
-Nodes may be plain ids or structs (for example ``(dag_id, task_id)``), as long
+The same Spark joins serve graphs of every size, many small ones as well as a huge one:
+
+1. **Weakly connected components**: every node takes the smallest label among its neighbours
+   (*hooking*), then labels are short-cut by pointer jumping (``label := label(label)``) until
+   stable. A path of n nodes collapses in about log2(n) rounds instead of n.
+2. **Longest paths**: single-predecessor nodes merge into their ancestors until levels are
+   known. What keeps no level lies on or after a cycle.
+3. **Cycles**: what is left of a graph with cycles is split by reachability labels.
+4. **Downstream counts**: cycles shrink to one node each, and a sweep against the edges
+   carries bitsets of what is reachable, for a bounded part of all targets at a time.
+
+Rounds are written to the shared folder, so lineage stays short and lost executors recompute
+one round only. Nodes may be plain ids or structs (for example ``(dag_id, task_id)``), as long
 as they are orderable.
 """
 
@@ -29,13 +21,12 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starwright.sources.locations import fresh_folder
 
-# Components up to this many nodes are analysed inside a single task; the
-# reachability bitsets then need at most about 50 MB.
-DEFAULT_LOCAL_NODE_LIMIT = 20_000
+# Reachability bitsets that one task holds take about this many bits.
+TASK_BITS = 1 << 29
+HOPS = 3  # steps that pointers are followed between two writes
 
 # What an edge of the level search starts from: a node, all sources, or some cycle.
 NODE, SOURCES, CYCLE = 0, 1, 2
@@ -56,23 +47,13 @@ def graph_nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
 
 
-def connected_components(edges: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
-    """``(node, component)`` where ``component`` is the smallest node of its weak component.
-
-    ``seeds`` may give ``(node, label)`` starting labels, each the smallest node
-    of a connected piece that contains the node (for example a component
-    within one task graph); nodes without a seed start from themselves.
-    """
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` where ``component`` is the smallest node of its weak component."""
     und = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
            .union(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
            .where(F.col("a") != F.col("b")).distinct())
     und = _cut(und)
-    labels = graph_nodes(edges).select("node", F.col("node").alias("label"))
-    if seeds is not None:
-        best = seeds.groupBy("node").agg(F.min("label").alias("seed"))
-        labels = labels.join(best, "node", "left").select(
-            "node", F.least("label", F.coalesce("seed", "label")).alias("label"))
-    labels = _cut(labels)
+    labels = _cut(graph_nodes(edges).select("node", F.col("node").alias("label")))
     while True:
         offers = (und.join(labels.withColumnRenamed("node", "a"), "a")
                   .groupBy(F.col("b").alias("node")).agg(F.min("label").alias("offer")))
@@ -93,151 +74,6 @@ def connected_components(edges: DataFrame, seeds: DataFrame | None = None) -> Da
                 break
 
 
-# ---------------------------------------------------------------- local path
-
-ANALYSIS_FIELDS = [
-    T.StructField("node_key", T.LongType()),
-    T.StructField("weak_component", T.LongType()),
-    T.StructField("on_cycle", T.BooleanType()),
-    T.StructField("level", T.IntegerType()),
-    T.StructField("downstream", T.LongType()),
-    T.StructField("component_acyclic", T.BooleanType()),
-]
-
-
-def analyze_edge_arrays(src, dst) -> pd.DataFrame:
-    """Cycle membership, level and downstream count of every node of one graph.
-
-    ``src`` and ``dst`` are equal-length integer arrays of distinct edges.
-    ``level`` (longest path ending at the node) is NULL when the graph has a
-    cycle. ``downstream`` counts the other nodes reachable from the node.
-    """
-    import numpy as np
-
-    src = np.asarray(src, dtype=np.int64)
-    dst = np.asarray(dst, dtype=np.int64)
-    keys, inv = np.unique(np.concatenate([src, dst]), return_inverse=True)
-    n, m = len(keys), len(src)
-    s, d = inv[:m], inv[m:]
-    order = np.argsort(s, kind="stable")
-    ptr = np.zeros(n + 1, dtype=np.int64)
-    np.add.at(ptr, s + 1, 1)
-    ptr = np.cumsum(ptr)
-    adj = d[order].tolist()
-    ptr = ptr.tolist()
-    self_loop = np.zeros(n, dtype=bool)
-    self_loop[s[s == d]] = True
-
-    # Weak components by union-find; each is named by its smallest node.
-    parent = list(range(n))
-
-    def find(x: int) -> int:
-        while parent[x] != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
-    for a, b in zip(s.tolist(), d.tolist()):
-        ra, rb = find(a), find(b)
-        if ra != rb:
-            if ra < rb:
-                parent[rb] = ra
-            else:
-                parent[ra] = rb
-    weak = [int(keys[find(v)]) for v in range(n)]
-
-    # Tarjan's strongly connected components, iterative. Components come out
-    # in reverse topological order (sinks first).
-    index = [-1] * n
-    low = [0] * n
-    on_stack = [False] * n
-    stack: list[int] = []
-    comp = [-1] * n
-    comps: list[list[int]] = []
-    counter = 0
-    for root in range(n):
-        if index[root] != -1:
-            continue
-        work = [(root, ptr[root])]
-        index[root] = low[root] = counter
-        counter += 1
-        stack.append(root)
-        on_stack[root] = True
-        while work:
-            v, i = work[-1]
-            if i < ptr[v + 1]:
-                work[-1] = (v, i + 1)
-                w = adj[i]
-                if index[w] == -1:
-                    index[w] = low[w] = counter
-                    counter += 1
-                    stack.append(w)
-                    on_stack[w] = True
-                    work.append((w, ptr[w]))
-                elif on_stack[w] and index[w] < low[v]:
-                    low[v] = index[w]
-            else:
-                work.pop()
-                if work:
-                    u = work[-1][0]
-                    if low[v] < low[u]:
-                        low[u] = low[v]
-                if low[v] == index[v]:
-                    members = []
-                    while True:
-                        w = stack.pop()
-                        on_stack[w] = False
-                        comp[w] = len(comps)
-                        members.append(w)
-                        if w == v:
-                            break
-                    comps.append(members)
-    cyclic = [len(c) > 1 or bool(self_loop[c[0]]) for c in comps]
-    on_cycle = [cyclic[comp[v]] for v in range(n)]
-    acyclic = not any(cyclic)
-
-    # Reachability over the condensation, sinks first, as integer bitsets.
-    reach = [0] * len(comps)
-    member_bits = [0] * len(comps)
-    for ci, members in enumerate(comps):
-        bits = 0
-        for v in members:
-            bits |= 1 << v
-        member_bits[ci] = bits
-    for ci, members in enumerate(comps):
-        r = 0
-        for v in members:
-            for j in range(ptr[v], ptr[v + 1]):
-                cj = comp[adj[j]]
-                if cj != ci:
-                    r |= reach[cj] | member_bits[cj]
-        if cyclic[ci]:
-            r |= member_bits[ci]
-        reach[ci] = r
-    downstream = [reach[comp[v]].bit_count() - (1 if cyclic[comp[v]] else 0) for v in range(n)]
-
-    level = [None] * n
-    if acyclic:
-        lv = [0] * n
-        for ci in range(len(comps) - 1, -1, -1):  # topological order (sources first)
-            v = comps[ci][0]
-            for j in range(ptr[v], ptr[v + 1]):
-                w = adj[j]
-                if lv[v] + 1 > lv[w]:
-                    lv[w] = lv[v] + 1
-        level = lv
-    return pd.DataFrame({
-        "node_key": keys,
-        "weak_component": np.asarray(weak, dtype=np.int64),
-        "on_cycle": on_cycle,
-        "level": pd.array(level, dtype="Int32"),
-        "downstream": np.asarray(downstream, dtype=np.int64),
-        "component_acyclic": [acyclic] * n,
-    })
-
-
-# ---------------------------------------------------------- distributed path
-
 def _struct(kind: int, node) -> Column:
     return F.struct(F.lit(kind).alias("kind"), node.alias("node"))
 
@@ -245,15 +81,17 @@ def _struct(kind: int, node) -> Column:
 def _anchored(single: DataFrame) -> DataFrame:
     """``(node, up, dist)`` with ``up`` moved to the nearest ancestor that is no ``node`` itself.
 
-    Pointers double their reach in every round. One that still moves after as many rounds
-    as a chain of all nodes would need runs in a cycle, and ends at the cycle anchor.
+    Pointers are followed ``HOPS`` steps further before they are written, which multiplies their reach in every round. One that
+    still moves after as many rounds as a chain of all nodes would need runs in a cycle, and ends at the cycle anchor.
     """
     pointers = _cut(single.select("node", "up", "dist", F.lit(True).alias("moved")))
-    for _ in range(pointers.count().bit_length() + 1):
+    for _ in range(pointers.count().bit_length() // 2 + 2):  # each round multiplies the reach by 4 at least
         step = pointers.select(F.col("node").alias("mid"), F.col("up").alias("next"), F.col("dist").alias("more"))
-        pointers = _cut(pointers.join(step, F.col("up.node") == F.col("mid"), "left").select(
-            "node", F.coalesce("next", "up").alias("up"), (F.col("dist") + F.coalesce("more", F.lit(0))).alias("dist"),
-            F.col("mid").isNotNull().alias("moved")))
+        for _ in range(HOPS):
+            pointers = pointers.join(step, F.col("up.node") == F.col("mid"), "left").select(
+                "node", F.coalesce("next", "up").alias("up"), (F.col("dist") + F.coalesce("more", F.lit(0))).alias("dist"),
+                F.col("mid").isNotNull().alias("moved"))
+        pointers = _cut(pointers)
         if pointers.where("moved").isEmpty():
             break
     lost = F.struct(F.lit(CYCLE).alias("kind"), F.lit(None).cast(single.schema["node"].dataType).alias("node"))
@@ -279,7 +117,7 @@ def longest_paths(edges: DataFrame) -> DataFrame:
         single = _cut(single.where("n = 1").drop("n"))
         if single.isEmpty():
             break
-        anchored = _cut(_anchored(single))
+        anchored = _anchored(single)
         step = anchored.select(F.col("node").alias("mid"), F.col("up").alias("next"), F.col("dist").alias("more"))
 
         def moved(rows: DataFrame, column: str) -> DataFrame:
@@ -328,7 +166,9 @@ def _reversed(edges: DataFrame) -> DataFrame:
 
 
 def nodes_on_cycles(edges: DataFrame, levels: DataFrame) -> DataFrame:
-    """The nodes (``node``) that reach themselves along one or more edges; ``levels`` are :func:`longest_paths`.
+    """``(node, cycle)`` of the nodes that reach themselves; ``levels`` are :func:`longest_paths`.
+
+    Nodes that reach each other have the same ``cycle``, one of them.
 
     Nodes on a common cycle are reached by the same nodes and reach the same nodes, so edges
     between nodes that differ in either label lie on no cycle. Where both labels are the same node, all
@@ -341,133 +181,49 @@ def nodes_on_cycles(edges: DataFrame, levels: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         labels = _cut(_least_reaching(edges).join(_least_reaching(_reversed(edges)).toDF("node", "ahead"), "node"))
         ends = (edges.join(labels.toDF("src", "a", "b"), "src").join(labels.toDF("dst", "c", "d"), "dst")
-                .where("a = c and b = d").select("src", "dst", F.expr("a = b").alias("closed")))
+                .where("a = c and b = d").select("src", "dst", "a", F.expr("a = b").alias("closed")))
         ends = _cut(ends)
-        closed = graph_nodes(ends.where("closed"))
+        closed = ends.where("closed").select(F.explode(F.array("src", "dst")).alias("node"), F.col("a.node").alias("cycle")).distinct()
         found = closed if found is None else found.union(closed)
         edges = ends.where("not closed").select("src", "dst")
-    return graph_nodes(edges) if found is None else found
+    return graph_nodes(edges).select("node", F.col("node").alias("cycle")) if found is None else found
 
 
-def _closure(edges: DataFrame) -> DataFrame:
-    """All ``(src, dst)`` pairs joined by a directed path of one or more edges."""
-    base = _cut(edges.select("src", "dst").distinct())
-    step_edges = base.select(F.col("src").alias("mid"), F.col("dst").alias("next"))
-    reach = base
-    delta = base
-    while True:
-        step = (delta.join(step_edges, delta["dst"] == step_edges["mid"])
-                .select(delta["src"].alias("src"), step_edges["next"].alias("dst")).distinct())
-        new = _cut(step.join(reach, ["src", "dst"], "left_anti"))
-        if new.limit(1).count() == 0:
-            return reach
-        reach = _cut(reach.unionByName(new))
-        delta = new
-
-
-def _downstream_counts(edges: DataFrame) -> DataFrame:
-    """``(node, downstream)`` of the nodes that reach others; builds all reachable pairs."""
-    return (_closure(edges).where(F.col("src") != F.col("dst")).groupBy(F.col("src").alias("node"))
-            .agg(F.count(F.lit(1)).alias("downstream")))
-
-
-def _group_sizes(edges: DataFrame, group: str) -> DataFrame:
-    nodes = edges.select(group, F.explode(F.array("src", "dst")).alias("node")).distinct()
-    return nodes.groupBy(group).agg(F.count(F.lit(1)).alias("size"))
-
-
-def _analyze_groups(edges: DataFrame, group: str) -> DataFrame:
-    """Run :func:`analyze_edge_arrays` once per group of edges (one task per group)."""
-    out_schema = T.StructType([T.StructField(group, edges.schema[group].dataType)] + ANALYSIS_FIELDS)
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        res = analyze_edge_arrays(pdf["src"].to_numpy(), pdf["dst"].to_numpy())
-        res.insert(0, group, [pdf[group].iloc[0]] * len(res))
-        return res
-
-    return edges.select(group, "src", "dst").groupBy(group).applyInPandas(run, out_schema)
-
-
-def _analyze_large(edges: DataFrame, graph_column: str | None, count_downstream: bool) -> DataFrame:
-    """The distributed path: components, then cycles, levels and reachability by rounds."""
-    if graph_column:
-        edges = edges.select(F.struct(graph_column, F.col("src").alias("id")).alias("src"),
-                             F.struct(graph_column, F.col("dst").alias("id")).alias("dst"))
-    edges = _cut(edges.select("src", "dst"))
-    unit = F.col("node")[graph_column] if graph_column else F.col("component")
-    nodes = connected_components(edges).withColumn("unit", unit)
-    levels = longest_paths(edges)
-    cyclic = _cut(nodes_on_cycles(edges, levels).distinct().withColumn("on_cycle", F.lit(True)))
-    units = nodes.join(cyclic, "node").select("unit").distinct().withColumn("cyclic", F.lit(True))
-    out = (nodes.join(cyclic, "node", "left").join(units, "unit", "left").join(levels, "node", "left")
-           .withColumn("component_acyclic", F.col("cyclic").isNull()))
-    if count_downstream:
-        out = out.join(_downstream_counts(edges), "node", "left")
-
-    def plain(c):
-        return F.col(c)["id"] if graph_column else F.col(c)
-
-    return out.select(
-        *([F.col("node")[graph_column].alias(graph_column)] if graph_column else []),
-        plain("node").alias("node"), plain("component").alias("component"),
-        F.coalesce("on_cycle", F.lit(False)).alias("on_cycle"), F.when(F.col("component_acyclic"), F.col("level")).alias("level"),
-        *([F.coalesce("downstream", F.lit(0)).cast("bigint").alias("downstream")] if count_downstream else []),
-        "component_acyclic")
-
-
-def analyze_graph(edges: DataFrame, graph_column: str | None = None,
-                  local_node_limit: int = DEFAULT_LOCAL_NODE_LIMIT,
-                  hint_column: str | None = None, count_downstream: bool = True) -> DataFrame:
-    """Per node: ``[graph,] node, component, on_cycle, level, downstream, component_acyclic``.
-
-    ``edges`` has bigint columns ``src`` and ``dst`` (non-NULL). With
-    ``graph_column``, every value of that column is a graph of its own and a
-    node is identified by (graph, id). Without it, all edges form one graph;
-    ``hint_column`` may then name a column that groups edges into pieces that
-    are usually whole components (such as the task graph of each edge), which
-    only speeds up the component search.
-
-    ``component`` is the smallest node of the node's weak component (within
-    its graph). ``level`` is the longest path ending at the node and is NULL
-    when the analysed unit (a graph, or a component when no graph column is
-    given) contains a cycle. ``downstream`` counts the other nodes reachable
-    from the node; it is left out without ``count_downstream``, which spares
-    large components the search for all reachable pairs. ``component_acyclic``
-    tells whether the analysed unit has no cycle. ``local_node_limit`` decides
-    where the work is done and changes no result.
+def _reached(nodes: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
+    """For each group, how many of ``nodes`` it holds or leads to; ``edges`` come from the last level up."""
+    marks: dict[int, int] = {}
+    for bit, group in enumerate(nodes["grp"].tolist()):
+        marks[group] = marks.get(group, 0) | 1 << bit
+    for start, end in zip(edges["src"].tolist(), edges["dst"].tolist()):
+        marks[start] = marks.get(start, 0) | marks.get(end, 0)
+    return pd.DataFrame({"grp": list(marks), "reached": [bits.bit_count() for bits in marks.values()]})
+
+
+def downstream_counts(edges: DataFrame, levels: DataFrame) -> DataFrame:
+    """``(node, downstream)``: how many other nodes can be reached from each; ``levels`` are :func:`longest_paths`.
+
+    Nodes on a common cycle reach the same nodes and count as one group. Of the targets in a weak component, as many are
+    followed at once as keep a task's bitsets within ``TASK_BITS``; the parts are added up.
     """
-    measures = ["on_cycle", "level", *(["downstream"] if count_downstream else []), "component_acyclic"]
-    if graph_column:
-        edges = edges.select(graph_column, "src", "dst").distinct()
-        sizes = _group_sizes(edges, graph_column)
-        tagged = _cut(edges.join(sizes, graph_column))
-        small = tagged.where(F.col("size") <= local_node_limit)
-        local = _analyze_groups(small, graph_column).select(
-            graph_column, F.col("node_key").alias("node"), F.col("weak_component").alias("component"), *measures)
-        large = tagged.where(F.col("size") > local_node_limit).select(graph_column, "src", "dst")
-        if large.limit(1).count() == 0:
-            return local
-        return local.unionByName(_analyze_large(large, graph_column, count_downstream))
-
-    hinted = edges.select(*([hint_column] if hint_column else []), "src", "dst").distinct()
-    plain_edges = _cut(hinted.select("src", "dst").distinct())
-    seeds = None
-    if hint_column:
-        sizes = _group_sizes(hinted, hint_column)
-        pieces = hinted.join(sizes, hint_column).where(F.col("size") <= local_node_limit)
-        seeds = _analyze_groups(pieces, hint_column).select(
-            F.col("node_key").alias("node"), F.col("weak_component").alias("label"))
-    comps = connected_components(plain_edges, seeds)
-    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    tagged = _cut(plain_edges.join(comps.withColumnRenamed("node", "src"), "src").join(sizes, "component"))
-    small = tagged.where(F.col("size") <= local_node_limit).select("component", "src", "dst")
-    local = _analyze_groups(small, "component").select(
-        F.col("node_key").alias("node"), "component", *measures)
-    large = tagged.where(F.col("size") > local_node_limit).select("src", "dst")
-    if large.limit(1).count() == 0:
-        return local
-    return local.unionByName(_analyze_large(large, None, count_downstream))
-
-
-__all__ = ["analyze_edge_arrays", "analyze_graph", "connected_components", "graph_nodes", "longest_paths", "nodes_on_cycles",
-           "DEFAULT_LOCAL_NODE_LIMIT"]
+    components = connected_components(edges)
+    cycles = nodes_on_cycles(edges, levels)
+    numbered = _cut(components.join(cycles, "node", "left").select("node", "component", F.coalesce("cycle", "node").alias("top"))
+                    .withColumn("id", F.monotonically_increasing_id()))
+    groups = numbered.groupBy("top").agg(F.min("id").alias("grp"))
+    member = _cut(numbered.join(groups, "top").select("node", "component", "id", "grp"))
+    start, end = member.select(F.col("node").alias("src"), "component", F.col("grp").alias("a")), member.select(F.col("node").alias("dst"), F.col("grp").alias("b"))
+    between = _cut(edges.join(start, "src").join(end, "dst").where("a != b").select("component", F.col("a").alias("src"), F.col("b").alias("dst")).distinct())
+    depth = longest_paths(between.select("src", "dst")).select(F.col("node").alias("src"), "level")
+
+    sizes = member.groupBy("component").agg(F.count("*").alias("size"))
+    parts = sizes.select("component", F.ceil(F.col("size") * F.col("size") / TASK_BITS).cast("int").alias("parts"))
+    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    asked = member.join(parts, "component").select("component", "grp", F.pmod(F.hash("id"), F.col("parts")).alias("part"))
+    ways = between.join(depth, "src").join(parts, "component").select("component", "src", "dst", "level", every)
+
+    def run(nodes: pd.DataFrame, ways: pd.DataFrame) -> pd.DataFrame:
+        return _reached(nodes, ways.sort_values("level", ascending=False))
+
+    reached = (asked.groupBy("component", "part").cogroup(ways.groupBy("component", "part"))
+               .applyInPandas(run, "grp long, reached long").groupBy("grp").agg(F.sum("reached").alias("reached")))
+    return member.join(reached, "grp").select("node", (F.col("reached") - 1).alias("downstream"))

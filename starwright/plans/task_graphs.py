@@ -9,10 +9,10 @@ weakly connected and not empty.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.operators.graph import DEFAULT_LOCAL_NODE_LIMIT, analyze_graph, connected_components
+from starwright.operators.graph import connected_components, downstream_counts, longest_paths, nodes_on_cycles
 
 
 def task_edges(task_edge: DataFrame, per_graph: bool = False) -> DataFrame:
@@ -22,11 +22,12 @@ def task_edges(task_edge: DataFrame, per_graph: bool = False) -> DataFrame:
             .select(*cols).distinct())
 
 
-def _whole_table_edges(task_edge: DataFrame) -> DataFrame:
-    """Distinct non-NULL edges with their graph as a grouping hint."""
-    cols = ["dag_id", F.col("src_task").alias("src"), F.col("dst_task").alias("dst")]
-    return (task_edge.where(F.col("src_task").isNotNull() & F.col("dst_task").isNotNull())
-            .select(*cols).distinct())
+def _edges_by_graph(task_edge: DataFrame) -> DataFrame:
+    """Edges between nodes ``(dag_id, task_id)``, which keep graphs with equal task ids apart."""
+    def node(end: str) -> Column:
+        return F.struct("dag_id", F.col(end).alias("task_id")).alias(end)
+
+    return task_edges(task_edge, per_graph=True).select(node("src"), node("dst"))
 
 
 def graph_summary(task_edge: DataFrame) -> DataFrame:
@@ -38,22 +39,12 @@ def graph_summary(task_edge: DataFrame) -> DataFrame:
     return counted.select("n_nodes", "n_edges", (F.col("n_edges") == 0).alias("is_empty"))
 
 
-def task_components(task_edge: DataFrame, local_node_limit: int = DEFAULT_LOCAL_NODE_LIMIT) -> DataFrame:
+def task_components(task_edge: DataFrame) -> DataFrame:
     """Every task with the smallest task id of its weakly connected component.
 
-    The graph id is ignored (an edge between two graphs merges them); it only
-    seeds the search with each graph's own components, so that it converges
-    in one round when no edge crosses graphs.
+    The graph id is ignored: an edge between two graphs merges them.
     """
-    from starwright.operators.graph import _analyze_groups, _group_sizes
-
-    hinted = _whole_table_edges(task_edge)
-    sizes = _group_sizes(hinted, "dag_id")
-    pieces = hinted.join(sizes, "dag_id").where(F.col("size") <= local_node_limit)
-    seeds = _analyze_groups(pieces, "dag_id").select(F.col("node_key").alias("node"),
-                                                    F.col("weak_component").alias("label"))
-    return connected_components(hinted.select("src", "dst").distinct(), seeds) \
-        .select(F.col("node").alias("task_id"), F.col("component").alias("component_id"))
+    return connected_components(task_edges(task_edge)).select(F.col("node").alias("task_id"), F.col("component").alias("component_id"))
 
 
 def graph_is_weakly_connected(task_edge: DataFrame) -> DataFrame:
@@ -63,27 +54,18 @@ def graph_is_weakly_connected(task_edge: DataFrame) -> DataFrame:
                     .otherwise(F.col("n_components") == 1).alias("is_weakly_connected"))
 
 
-def graph_is_acyclic(task_edge: DataFrame, local_node_limit: int = DEFAULT_LOCAL_NODE_LIMIT) -> DataFrame:
-    """One row: false when some task reaches itself along the edges."""
-    nodes = analyze_graph(_whole_table_edges(task_edge), local_node_limit=local_node_limit,
-                          hint_column="dag_id", count_downstream=False)
-    return nodes.agg(F.coalesce(~F.max("on_cycle"), F.lit(True)).alias("is_acyclic"))
+def graph_is_acyclic(task_edge: DataFrame) -> DataFrame:
+    """One row: false when some task reaches itself along the edges, so that a task lacks a level."""
+    return longest_paths(task_edges(task_edge)).agg(F.coalesce(F.every(F.col("level").isNotNull()), F.lit(True)).alias("is_acyclic"))
 
 
-def analyze_task_graphs(task_edge: DataFrame, local_node_limit: int = DEFAULT_LOCAL_NODE_LIMIT,
-                        count_downstream: bool = False) -> DataFrame:
-    """Per (dag_id, task): component, on_cycle, level, component_acyclic, and downstream on request."""
-    return analyze_graph(task_edges(task_edge, per_graph=True), "dag_id", local_node_limit,
-                         count_downstream=count_downstream)
-
-
-def dag_checks(task_edge: DataFrame, local_node_limit: int = DEFAULT_LOCAL_NODE_LIMIT) -> DataFrame:
+def dag_checks(task_edge: DataFrame) -> DataFrame:
     """Per graph: sizes and the three checks a load asserts (acyclic, connected, not empty)."""
-    nodes = analyze_task_graphs(task_edge, local_node_limit)
-    per_nodes = nodes.groupBy("dag_id").agg(
+    edges = _edges_by_graph(task_edge)
+    per_nodes = (longest_paths(edges).join(connected_components(edges), "node").groupBy("node.dag_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_nodes"),
-        (~F.max("on_cycle")).alias("is_acyclic"),
-        (F.count_distinct("component") == 1).alias("is_weakly_connected"))
+        F.every(F.col("level").isNotNull()).alias("is_acyclic"),
+        (F.count_distinct("component") == 1).alias("is_weakly_connected")))
     per_edges = task_edges(task_edge, per_graph=True).groupBy("dag_id") \
         .agg(F.count(F.lit(1)).cast("bigint").alias("n_edges"))
     graphs = task_edge.select("dag_id").distinct()
@@ -98,34 +80,29 @@ def dag_checks(task_edge: DataFrame, local_node_limit: int = DEFAULT_LOCAL_NODE_
         F.col("is_acyclic") & F.col("is_weakly_connected") & ~F.col("is_empty"), F.lit(False)))
 
 
-def _acyclic_graph_nodes(nodes: DataFrame) -> DataFrame:
-    cyclic = nodes.where(F.col("on_cycle")).select("dag_id").distinct()
-    return nodes.join(cyclic, "dag_id", "left_anti")
-
-
-def task_levels(task_edge: DataFrame, local_node_limit: int = DEFAULT_LOCAL_NODE_LIMIT) -> DataFrame:
+def task_levels(task_edge: DataFrame) -> DataFrame:
     """Run level of every task of the acyclic graphs: the longest path leading to it."""
-    nodes = _acyclic_graph_nodes(analyze_task_graphs(task_edge, local_node_limit))
-    return nodes.select("dag_id", F.col("node").alias("task_id"), F.col("level").cast("int"))
+    levels = longest_paths(_edges_by_graph(task_edge)).select("node.dag_id", "node.task_id", "level")
+    cyclic = levels.where("level is null").select("dag_id").distinct()
+    return levels.join(cyclic, "dag_id", "left_anti")
 
 
-def dag_critical_path(task_edge: DataFrame, local_node_limit: int = DEFAULT_LOCAL_NODE_LIMIT) -> DataFrame:
+def dag_critical_path(task_edge: DataFrame) -> DataFrame:
     """Longest dependency chain of each acyclic graph, and the waves it takes."""
-    nodes = _acyclic_graph_nodes(analyze_task_graphs(task_edge, local_node_limit))
-    return nodes.groupBy("dag_id").agg(F.max("level").cast("int").alias("longest_path")) \
+    return task_levels(task_edge).groupBy("dag_id").agg(F.max("level").cast("int").alias("longest_path")) \
         .withColumn("waves", (F.col("longest_path") + 1).cast("int"))
 
 
-def dag_cycle_tasks(task_edge: DataFrame, local_node_limit: int = DEFAULT_LOCAL_NODE_LIMIT) -> DataFrame:
+def dag_cycle_tasks(task_edge: DataFrame) -> DataFrame:
     """Tasks that lie on a directed cycle of their graph."""
-    nodes = analyze_task_graphs(task_edge, local_node_limit)
-    return nodes.where(F.col("on_cycle")).select("dag_id", F.col("node").alias("task_id"))
+    edges = _edges_by_graph(task_edge)
+    return nodes_on_cycles(edges, longest_paths(edges)).select("node.dag_id", "node.task_id")
 
 
-def task_downstream_counts(task_edge: DataFrame, local_node_limit: int = DEFAULT_LOCAL_NODE_LIMIT) -> DataFrame:
+def task_downstream_counts(task_edge: DataFrame) -> DataFrame:
     """For every task, how many other tasks depend on it directly or indirectly."""
-    nodes = analyze_task_graphs(task_edge, local_node_limit, count_downstream=True)
-    return nodes.select("dag_id", F.col("node").alias("task_id"), F.col("downstream").cast("bigint"))
+    edges = _edges_by_graph(task_edge)
+    return downstream_counts(edges, longest_paths(edges)).select("node.dag_id", "node.task_id", "downstream")
 
 
 # ---- The same checks stated in SQL over the edge table (recursive reachability; small inputs only) ----

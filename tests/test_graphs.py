@@ -1,11 +1,13 @@
 """Graph checks on small hand-made edge tables, against brute force and each other."""
 
+import random
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from starwright.operators.graph import analyze_edge_arrays, analyze_graph, connected_components, longest_paths, nodes_on_cycles
+from starwright.operators import graph
+from starwright.operators.graph import connected_components, downstream_counts, longest_paths, nodes_on_cycles
 from starwright.plans import task_graphs as G
 
 EDGE_SCHEMA = "dag_id bigint, src_task bigint, dst_task bigint"
@@ -70,27 +72,24 @@ GRAPHS = [
 ]
 
 
-@pytest.mark.parametrize("edges", GRAPHS)
-def test_local_analysis_matches_brute_force(edges):
-    nodes, on_cycle, level, down = brute_force(edges)
-    distinct = sorted(set(edges))
-    res = analyze_edge_arrays([a for a, _ in distinct], [b for _, b in distinct]).set_index("node_key")
-    for v in nodes:
-        assert bool(res.loc[v, "on_cycle"]) == on_cycle[v]
-        assert int(res.loc[v, "downstream"]) == down[v]
+@pytest.mark.parametrize("bits", [graph.TASK_BITS, 10])
+def test_many_graphs_at_once_match_brute_force(spark, monkeypatch, bits):
+    monkeypatch.setattr(graph, "TASK_BITS", bits)  # at 10, targets are followed in many parts
+    rng = random.Random(3)
+    graphs = GRAPHS + [[(rng.randrange(n), rng.randrange(n)) for _ in range(n)] for n in (8, 15, 30)]
+    edges = spark.createDataFrame([((g, a), (g, b)) for g, pairs in enumerate(graphs) for a, b in sorted(set(pairs))],
+                                  "src struct<g:bigint,id:bigint>, dst struct<g:bigint,id:bigint>")
+    levels = longest_paths(edges)
+    level_of = {tuple(r.node): r.level for r in levels.collect()}
+    down_of = {tuple(r.node): r.downstream for r in downstream_counts(edges, levels).collect()}
+    cycle_of = {tuple(r.node): tuple(r.cycle) for r in nodes_on_cycles(edges, levels).collect()}
+    for g, pairs in enumerate(graphs):
+        nodes, on_cycle, level, down = brute_force(pairs)
+        assert {v for k, v in cycle_of if k == g} == {v for v in nodes if on_cycle[v]}
+        assert {v: down_of[g, v] for v in nodes} == down
+        assert any(level_of[g, v] is None for v in nodes) == any(on_cycle.values())
         if level:
-            assert int(res.loc[v, "level"]) == level[v]
-
-
-@pytest.mark.parametrize("edges", GRAPHS)
-def test_distributed_path_equals_local_path(spark, edges):
-    df = spark.createDataFrame(sorted(set(edges)), "src bigint, dst bigint")
-
-    def collect(limit):
-        out = analyze_graph(df, local_node_limit=limit)
-        return Counter(tuple(r) for r in out.select("node", "component", "on_cycle", "level", "downstream",
-                                                    "component_acyclic").collect())
-    assert collect(0) == collect(10_000)
+            assert {v: level_of[g, v] for v in nodes} == level
 
 
 def test_components_of_a_long_chain_take_few_rounds(spark):
@@ -118,23 +117,10 @@ def test_per_graph_checks_keep_graphs_apart(spark):
     assert down[(1, 1)] == 2 and down[(2, 1)] == 1 and down[(3, 3)] == 1
 
 
-def test_per_graph_distributed_path_equals_local_path(spark):
-    rows = [(g, a, b) for g, edges in enumerate(GRAPHS) for a, b in sorted(set(edges))]
-    df = spark.createDataFrame(rows, "g bigint, src bigint, dst bigint")
-
-    def collect(limit):
-        out = analyze_graph(df, "g", local_node_limit=limit)
-        return Counter(tuple(r) for r in out.select("g", "node", "component", "on_cycle", "level", "downstream",
-                                                    "component_acyclic").collect())
-    assert collect(0) == collect(10_000)
-
-
 def test_a_long_chain_is_decided_without_going_to_one_task(spark):
     n = 50_000
-    chain = spark.range(n).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
-    levels = analyze_graph(chain, local_node_limit=0, count_downstream=False)
-    wrong = levels.where("on_cycle or level is null or level != node or not component_acyclic")
-    assert levels.count() == n + 1 and wrong.isEmpty()
+    levels = longest_paths(spark.range(n).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst")))
+    assert levels.count() == n + 1 and levels.where("level is null or level != node").isEmpty()
 
 
 def test_a_long_cycle_is_found_with_its_tails(spark):
@@ -152,20 +138,3 @@ def test_whole_table_components_ignore_graph_ids(spark):
     got = {r["task_id"]: r["component_id"] for r in G.task_components(te).collect()}
     assert got == {1: 1, 2: 1, 3: 1, 10: 1, 11: 1, 20: 20, 21: 20}
     assert tuple(G.graph_is_weakly_connected(te).first()) == (2, False)
-
-
-@pytest.mark.parametrize("limit", [0, 10_000])
-def test_hinted_whole_table_analysis_equals_unhinted(spark, limit):
-    # Pieces: a cyclic graph, an acyclic one with two islands, and two graphs
-    # joined by one edge (so their pieces must not be reused as they are).
-    rows = ([(1, a, b) for a, b in [(1, 2), (2, 3), (3, 1), (3, 4)]]
-            + [(2, a, b) for a, b in [(10, 11), (12, 13)]]
-            + [(3, a, b) for a, b in [(20, 21), (21, 22)]]
-            + [(4, a, b) for a, b in [(30, 31), (22, 30)]])
-    df = spark.createDataFrame(rows, "g bigint, src bigint, dst bigint")
-
-    def collect(hint):
-        out = analyze_graph(df, local_node_limit=limit, hint_column=hint)
-        return Counter(tuple(r) for r in out.select("node", "component", "on_cycle", "level", "downstream",
-                                                    "component_acyclic").collect())
-    assert collect("g") == collect(None)
