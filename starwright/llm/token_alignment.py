@@ -38,7 +38,7 @@ BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 WORD_BEGINS = re.compile(r"(?s)(?<=\S)(?= .)")
 IRREGULAR = re.compile(r"^ |\s | $")  # blanks that splitting at each blank would misplace
 CACHED_WORDS = 300_000  # a worker's cache takes about 200 MB at most
-TEXTS_AT_ONCE = 1_000
+TEXTS_AT_ONCE = 250
 LINKS_AT_ONCE = 1 << 20
 PAIRS_AT_ONCE = 2_000_000  # id pairs that are broadcast together, at 17 bytes each
 
