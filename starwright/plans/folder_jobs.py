@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starwright.plans import quality, rentals, reports, task_graphs
 from starwright.plans import dimensions as dims
+from starwright.plans.documents import customer_documents
 from starwright.plans.enforced import load_enforced
 from starwright.plans.history import dim_customer_history
 from starwright.plans.loads import current_customers_table, export_fact_by_month, run_source_query
@@ -413,3 +414,9 @@ def dim_customer_history_job(spark, folder, warehouse: str | None = None):
 def warehouse_enforced_load_job(spark, folder, warehouse: str | None = None):
     """Load all tables with their declared rules enforced; returns the rows set aside."""
     return load_enforced(_sources(spark, folder), _warehouse(spark, warehouse))
+
+
+def customer_documents_job(spark, folder, warehouse: str | None = None):
+    """Write one nested document per customer, replacing earlier ones."""
+    docs = customer_documents(_sources(spark, folder), read_parquet_table(spark, folder, "payment"))
+    return _written(spark, docs, "customer_documents", warehouse)

@@ -33,7 +33,9 @@ def _norm(v):
         return round(v, 6)
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6)
-    if isinstance(v, list):
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)

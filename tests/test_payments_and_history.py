@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from starwright.plans.documents import customer_documents
 from starwright.plans.enforced import load_enforced
 from starwright.plans.extract import catalog_reader, extract_schema, range_conditions
 from starwright.plans.history import dim_customer_history
@@ -101,3 +102,22 @@ def test_parts_hold_every_row_once(spark, scratch_dir, parts):
     assert [tuple(r) for r in report.collect()] == [("shop.things", "copied", 10, 6)]
     assert Counter(r.id for r in staging.read("Copied").collect()) == Counter(values)
     assert len(range_conditions("id", 0, 10, parts)) <= parts
+
+
+def test_customer_documents(spark):
+    src = fixture_sources(spark)
+    customer = "customer_id long, store_id long, first_name string, last_name string, email string, address_id long, active int, last_update timestamp_ntz"
+    old, new = ts("2024-01-01 00:00:00"), ts("2024-01-02 00:00:00")
+    src = src.replace(  # made-up people and places
+        renter=spark.createDataFrame([(5, 1, "Ann", "Lee", "old@example.com", 100, 1, old), (5, 1, "Ann", "Lee", "new@example.com", 300, 1, new),
+                                      (6, 1, "Bo", None, None, 999, 1, old)], customer),
+        address=spark.createDataFrame([(300, "3 Low St", None, 77)], src.address.schema),
+        rental=rentals(spark, [(2, 1, 1), (1, 77, 1), (1, 77, 2)]))
+    payment = payments(spark, [(2, 5, 1, 1, "1.00", "2024-01-02 00:00:00"), (1, 5, 1, None, "2.00", "2024-01-02 00:00:00"),
+                               (1, 5, 1, None, "2.00", "2024-01-02 00:00:00"), (3, None, 1, 1, "9.00", "2024-01-02 00:00:00")])
+    docs = {r.customer_id: r for r in customer_documents(src, payment).collect()}
+    ann, bo = docs[5], docs[6]
+    assert (ann.name, ann.email, ann.address, ann.city, ann.country) == ("Ann Lee", "new@example.com", "3 Low St", None, None)
+    assert [(r.rental_id, r.title) for r in ann.rentals] == [(1, None), (2, "Alpha")]
+    assert [(p.payment_id, p.amount) for p in ann.payments] == [(1, Decimal("2.00")), (2, Decimal("1.00"))]
+    assert len(docs) == 2 and (bo.name, bo.address, bo.rentals, bo.payments) == (None, None, [], [])

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from starwright.plans import dimensions as dims
-from starwright.plans import (enforced, facts, folder_jobs, history, loads, payments, quality, rentals, reports, stock,
+from starwright.plans import (documents, enforced, facts, folder_jobs, history, loads, payments, quality, rentals, reports, stock,
                               task_graphs, warehouse)
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
@@ -67,6 +67,7 @@ CASES = {
     "late_rental_arrivals": (folder_jobs.late_rental_arrivals_job, rentals.LATE_RENTAL_ARRIVALS_SQL),
     "customer_cohort_retention": (folder_jobs.customer_cohort_retention_job,
                                   reports.CUSTOMER_COHORT_RETENTION_SQL),
+    "customer_documents": (folder_jobs.customer_documents_job, documents.CUSTOMER_DOCUMENTS_SQL),
     "film_stockouts": (folder_jobs.film_stockouts_job, stock.FILM_STOCKOUTS_SQL),
     "films_rented_together": (folder_jobs.films_rented_together_job, stock.FILMS_RENTED_TOGETHER_SQL),
     "fact_payment": (folder_jobs.fact_payment_job, payments.FACT_PAYMENT_SQL),
