@@ -55,7 +55,8 @@ def _repeated_stretches(lines: DataFrame, min_words: int) -> DataFrame:
 
     ``start`` and ``end`` count the stretch's words before and up to the end of each line, ``total`` all of them.
     """
-    shared = lines.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select("id")
+    # Written first: Spark splits a very common line over tasks only if no grouping lies right below the join.
+    shared = kept(lines.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select("id"), "shared-lines")
     stretch = Window.partitionBy("row", "stretch")
     return (lines.join(shared, "id", "left_semi")
             .withColumn("stretch", F.col("at") - F.row_number().over(Window.partitionBy("row").orderBy("at")))
@@ -93,8 +94,9 @@ def repeated_run_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
         here = runs.where(F.col("n").between(step, 2 * step - 1)).select("row", "doc_id", "at", "n")
         ends = ranks.select("row", (F.col("at") + step).alias("end"), F.col("rank").alias("last"))
         keyed = (here.join(ranks, ["row", "at"]).withColumn("end", F.col("at") + F.col("n")).join(ends, ["row", "end"]))
-        first = keyed.groupBy("n", "rank", "last").agg(
-            F.min(F.struct("doc_id", "row", "at")).alias("first"), F.count("*").alias("copies")).where("copies > 1")
+        keyed = kept(keyed, "keyed-runs")
+        first = kept(keyed.groupBy("n", "rank", "last").agg(
+            F.min(F.struct("doc_id", "row", "at")).alias("first"), F.count("*").alias("copies")).where("copies > 1"), "first-copies")
         found = (keyed.join(first, ["n", "rank", "last"])
                  .where((F.col("row") != F.col("first.row")) | (F.col("at") != F.col("first.at"))).select("row", "at", "n"))
         copies = found if copies is None else copies.union(found)

@@ -1,27 +1,35 @@
-"""Deal documents into shards of equal row counts that keep linked documents together.
+"""Deal documents into shards of equal row counts that keep related documents together.
 
-Balanced label propagation: every document starts with a label, its shard, that
-its id decides. In each round, linked documents propose to move to the shard where
-most of their neighbours are. A shard accepts only as many as its quota has room
-for, chosen by hash, so loads stay even while fewer links are cut. Votes and quotas
-are joined as counts per link and shard, never as pairs of documents.
+Documents are linked by what they share: equal texts always, other texts through the smallest hashes
+of their five-word shingles, which near copies have in common. A link is a row per text
+and shared hash, never a pair of documents.
 
-The last step makes counts exact: documents are ordered by their link's settled shard
-and cut into equal runs, so row counts differ by at most one. Only links that lie
-across one of the cuts, or are larger than a shard, end up in several.
+Balanced label propagation: every text starts with a label, its shard, that its hash decides. In
+each round, every shared hash favours the shard where most of its documents are, and a text asks to move
+to the shard that most of its neighbours are in. A shard accepts only as many documents as its
+quota has room for, chosen by shared hash, so neighbours move together and loads stay even
+while fewer links are cut.
 
-Documents with the same value in the ``link`` column are linked; NULL links nothing.
+The last step makes counts exact: documents are ordered by their settled shard and cut into equal
+runs, so row counts differ by at most one. Documents without links lie at both ends of each shard's
+run, where the cuts fall, so that a cut rarely parts linked ones.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.llm.storage import kept
+from starwright.llm.words import hashed_words, mix, shingles
 
 ROUNDS = 8
 SLACK = 0.02  # by how much a shard may exceed its even share between rounds
+SHARED_HASHES = 3  # smallest hashes per text; texts with similarity s have each in common with chance s
 
 
 def _fraction(*columns: Column | str) -> Column:
@@ -29,37 +37,67 @@ def _fraction(*columns: Column | str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(1 << 30)) / float(1 << 30)
 
 
-def _favourites(linked: DataFrame) -> DataFrame:
-    """``(link, favourite)``: the shard that holds most of each link; a hash settles ties."""
-    votes = linked.groupBy("link", "shard").agg(F.count("*").alias("votes"))
-    return votes.groupBy("link").agg(
-        F.max(F.struct("votes", F.xxhash64("link", "shard"), "shard"))["shard"].alias("favourite"))
+def with_smallest_hashes(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``text`` replaced by ``hashes``: its smallest shingle hash under each of a few hash functions."""
+    others = [c for c in docs.columns if c != "text"]
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in hashed_words(batch.column(len(others))):
+                values, first = shingles(words, 5)
+                some = np.diff(first) > 0
+                least = [np.minimum.reduceat(mix(values + np.uint64(k)), first[:-1][some]) if some.any() else values
+                         for k in range(SHARED_HASHES)]
+                ends = np.concatenate([[0], np.cumsum(some)]) * SHARED_HASHES
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.stack(least, axis=1).ravel().view(np.int64)))
+                rows = batch.slice(words.begin, len(some))
+                yield pa.RecordBatch.from_arrays([*rows.columns[:-1], lists], [*others, "hashes"])
+
+    kinds = ", ".join(f"{c} {docs.schema[c].dataType.simpleString()}" for c in others)
+    return docs.select(*others, "text").mapInArrow(add, f"{kinds}, hashes array<long>")
+
+
+def links_of(texts: DataFrame) -> DataFrame:
+    """``(link, n, shard, hash)`` for every hash that several of ``texts (link, n, shard, hashes)`` share."""
+    each = texts.select("link", "n", "shard", F.explode(F.array_distinct("hashes")).alias("hash"))
+    shared = kept(each.groupBy("hash").agg(F.count("*").alias("texts")).where("texts > 1").select("hash"), "shared-hashes")
+    return kept(each.join(shared, "hash", "left_semi"), "links")
+
+
+def _favourites(links: DataFrame) -> DataFrame:
+    """``(hash, favourite, votes)``: the shard that holds most documents of each hash; a hash settles ties."""
+    votes = links.groupBy("hash", "shard").agg(F.sum("n").alias("votes"))
+    best = votes.groupBy("hash").agg(F.max(F.struct("votes", F.xxhash64("hash", "shard"), "shard")).alias("best"))
+    return kept(best.select("hash", F.col("best.shard").alias("favourite"), "best.votes"), "favourites")
 
 
-def propagate(linked: DataFrame, loads: DataFrame, shards: int, rounds: int = ROUNDS) -> DataFrame:
-    """Move linked documents towards their neighbours' shards, within quotas.
+def propagate(links: DataFrame, loads: DataFrame, shards: int, rounds: int = ROUNDS) -> DataFrame:
+    """``links`` with texts moved towards their neighbours' shards, within quotas.
 
-    ``linked`` has ``link``, ``order_key`` and ``shard``; ``loads`` has the number of other
-    documents per shard, ``(shard, others)``. Both sides of a quota have one row per shard.
+    ``loads (shard, load)`` counts all documents by their first shard. Quotas are counted with a row per shard.
     """
-    total = loads.agg(F.coalesce(F.sum("others"), F.lit(0))).first()[0] + linked.count()
-    quota = (1 + SLACK) * total / shards
+    quota = (1 + SLACK) * (loads.agg(F.sum("load")).first()[0] or 0) / shards
+    begun = links.select("link", "n", "shard").distinct().groupBy("shard").agg(F.sum("n").alias("linked"))
+    others = kept(loads.join(begun, "shard", "left").select("shard", (F.col("load") - F.coalesce("linked", F.lit(0))).alias("others")), "loads")
     for turn in range(rounds):
-        asked = linked.join(_favourites(linked), "link")
-        leaving = F.count_if(F.col("favourite") != F.col("shard"))
-        load = asked.groupBy("shard").agg((F.count("*") - leaving).alias("stay")).join(loads, "shard", "full")
-        entering = (asked.where("favourite != shard").groupBy(F.col("favourite").alias("shard"))
-                    .agg(F.count("*").alias("entering")))
+        wishes = (links.join(_favourites(links), "hash")
+                  .groupBy("link", "n", "shard", "favourite").agg(F.sum("votes").alias("votes"), F.min("hash").alias("near"))
+                  .groupBy("link", "n", "shard").agg(
+                      F.max(F.struct("votes", F.xxhash64("favourite"), "favourite"))["favourite"].alias("favourite"), F.min("near").alias("near")))
+        wishes = kept(wishes, "wishes")
+        moving = F.col("favourite") != F.col("shard")
+        entering = wishes.where(moving).groupBy("favourite").agg(F.sum("n").alias("entering"))
+        staying = wishes.where(~moving).groupBy("favourite").agg(F.sum("n").alias("staying"))
         if entering.isEmpty():
             break
-        room = quota - F.coalesce("stay", F.lit(0)) - F.coalesce("others", F.lit(0))
-        accepted = entering.join(load, "shard", "left").select(
-            F.col("shard").alias("favourite"), (F.greatest(room, F.lit(0.0)) / F.col("entering")).alias("accepted"))
-        moves = (F.col("favourite") != F.col("shard")) & (_fraction("order_key", F.lit(turn)) < F.col("accepted"))
-        linked = kept(asked.join(accepted, "favourite", "left").select(
-            *[c for c in linked.columns if c != "shard"],
-            F.when(moves, F.col("favourite")).otherwise(F.col("shard")).alias("shard")), "labels")
-    return linked
+        room = quota - F.coalesce("staying", F.lit(0)) - F.coalesce("others", F.lit(0))
+        accepted = (entering.join(staying, "favourite", "left").join(others.withColumnRenamed("shard", "favourite"), "favourite", "left")
+                    .select("favourite", (F.greatest(room, F.lit(0.0)) / F.col("entering")).alias("accepted")))
+        moves = (wishes.where(moving).join(F.broadcast(accepted), "favourite")  # one row per shard
+                 .where(_fraction("near", F.lit(turn)) < F.col("accepted")).select("link", "favourite"))
+        links = kept(links.join(kept(moves, "moves"), "link", "left")
+                     .select("link", "n", F.coalesce("favourite", "shard").alias("shard"), "hash"), "links")
+    return links
 
 
 def positions(rows: DataFrame, *order: str) -> DataFrame:
@@ -75,23 +113,23 @@ def positions(rows: DataFrame, *order: str) -> DataFrame:
             .drop("part", "place", "offset"))
 
 
-def dealt(docs: DataFrame, shards: int) -> DataFrame:
-    """``docs (doc_id, link, ...)`` with ``shard`` and ``slot``, its place in the shard from 0.
+def dealt(docs: DataFrame, shards: int, rounds: int = ROUNDS) -> DataFrame:
+    """``docs (doc_id, link, hashes, ...)`` with ``shard`` and ``slot``, its place in the shard from 0.
 
-    All rows and columns of ``docs`` stay; it must not have columns named
-    ``shard``, ``slot``, ``home``, ``order_key`` or ``position``.
+    Rows with equal ``link`` belong together and have equal ``hashes``. All rows stay, and all columns but ``hashes``; the others
+    must not be named ``shard``, ``slot``, ``home``, ``side``, ``near`` or ``position``.
     """
-    names = docs.columns
-    key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
-    rows = kept(docs.withColumn("order_key", F.xxhash64(key))
-                .withColumn("shard", F.pmod("order_key", F.lit(shards)).cast("int")), "unsharded")
-    groups = rows.where(F.col("link").isNotNull()).groupBy("link").agg(F.count("*").alias("n")).where("n > 1")
-    groups = kept(groups.select("link", F.lit(True).alias("shared")), "links")
-    linked = rows.join(groups, "link", "left_semi").select("link", "order_key", "shard")
-    alone = rows.join(groups, "link", "left_anti").groupBy("shard").agg(F.count("*").alias("others"))
-    homes = _favourites(propagate(kept(linked, "labels"), kept(alone, "loads"), shards))
-    homed = rows.join(homes, "link", "left").withColumn("home", F.coalesce("favourite", "shard"))
-    placed = positions(homed.select(*names, "home"), "home", "link", "doc_id")
+    names = [c for c in docs.columns if c != "hashes"]
+    rows = kept(docs, "unsharded")
+    texts = kept(rows.groupBy("link").agg(F.count("*").alias("n"), F.max("hashes").alias("hashes"))
+                 .withColumn("shard", F.pmod("link", F.lit(shards)).cast("int")), "texts")
+    settled = propagate(links_of(texts), texts.groupBy("shard").agg(F.sum("n").alias("load")), shards, rounds)
+    homes = settled.groupBy("link").agg(F.any_value("shard").alias("settled"), F.min("hash").alias("near"))
+    alone = F.col("near").isNull() & (F.col("n") == 1)
+    side = F.when(alone, F.when(F.xxhash64("link") % 2 == 0, -1).otherwise(1)).otherwise(0)
+    homes = kept(texts.join(homes, "link", "left").select(
+        "link", F.coalesce("settled", "shard").alias("home"), side.alias("side"), "near"), "homes")
+    placed = positions(rows.join(homes, "link").select(*names, "home", "side", "near"), "home", "side", "near", "link", "doc_id")
     total = rows.count()
     size, larger = divmod(total, shards)
     at, edge = F.col("position"), larger * (size + 1)
@@ -100,15 +138,15 @@ def dealt(docs: DataFrame, shards: int) -> DataFrame:
     return (placed.withColumn("shard", shard.cast("int")).withColumn("slot", at - begin).select(*names, "shard", "slot"))
 
 
-def sharded_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
+def sharded_documents(docs: DataFrame, shards: int = 24, rounds: int = ROUNDS) -> DataFrame:
     """``(doc_id, size, text_crc32, law, shard, slot, grown_shard)`` for ``docs (doc_id, text)``.
 
-    Equal texts are linked, NULL counts as an empty text. ``size`` is the text's bytes plus
-    8. ``law`` names the rule that shards obey: ``rows``, counts at most one apart.
+    NULL counts as an empty text. ``size`` is the text's bytes plus 8. ``law`` names the rule that
+    shards obey: ``rows``, counts at most one apart.
     """
     text = F.coalesce("text", F.lit(""))
     measured = docs.select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"),
-                           F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("link"))
-    return dealt(measured, shards).select(
+                           F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("link"), "text")
+    return dealt(with_smallest_hashes(measured), shards, rounds).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))

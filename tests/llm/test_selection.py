@@ -10,7 +10,7 @@ from starwright.llm import decontamination
 from starwright.llm.decontamination import benchmark_matches, without_benchmark
 from starwright.llm.mixing import mixed, mixture
 from starwright.llm.sharding import sharded_documents
-from tests.llm.corpus import ODD_TEXTS, corpus, frame, words
+from tests.llm.corpus import ODD_TEXTS, corpus, frame, near_copy, words
 
 
 def test_passages_are_found_and_clean_documents_left(spark):
@@ -110,3 +110,20 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     assert sum(len(s) - 1 for s in shards.values()) <= 6  # a cut between two shards parts one group at most
     assert len(sharded_documents(frame(spark, ["a", "a", None]), shards=7).collect()) == 3
     assert sharded_documents(frame(spark, []), shards=7).count() == 0
+
+
+def test_propagation_gathers_near_copies(spark):
+    rng = random.Random(8)
+    texts = [" ".join(words(rng, 60, 10**6)) for _ in range(400)]
+    for _ in range(60):
+        base = words(rng, 80, 10**6)
+        texts += [" ".join(near_copy(rng, base, 1)) for _ in range(4)]
+    docs = frame(spark, texts).coalesce(2)
+
+    def parted(rounds):
+        shard = {r.doc_id: r.shard for r in sharded_documents(docs, 8, rounds).collect()}
+        assert max(Counter(shard.values()).values()) == min(Counter(shard.values()).values()) == 80
+        return sum(len({shard[400 + 4 * g + i] for i in range(4)}) > 1 for g in range(60))
+
+    assert parted(rounds=0) > 50
+    assert parted(rounds=8) < 25  # quotas leave room for two documents a round, so some groups stay apart
