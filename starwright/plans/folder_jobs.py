@@ -18,6 +18,7 @@ from starwright.plans.enforced import load_enforced
 from starwright.plans.history import dim_customer_history
 from starwright.plans.loads import current_customers_table, export_fact_by_month, run_source_query
 from starwright.plans.payments import fact_payment, store_revenue_monthly, underpaid_rentals
+from starwright.plans.profile import source_profile
 from starwright.plans.rentals import FIRST_QUARTER_2023_RENTALS_SQL
 from starwright.plans.star import build_dimensions, build_star
 from starwright.plans.stock import film_stockouts, films_rented_together
@@ -420,3 +421,13 @@ def customer_documents_job(spark, folder, warehouse: str | None = None):
     """Write one nested document per customer, replacing earlier ones."""
     docs = customer_documents(_sources(spark, folder), read_parquet_table(spark, folder, "payment"))
     return _written(spark, docs, "customer_documents", warehouse)
+
+
+# ---- before a load ----
+
+PROFILED_TABLES = ("renter", "staff", "film", "film_language", "store", "address", "city", "country", "inventory", "rental", "payment")
+
+
+def source_profile_job(spark, folder):
+    """Profile every column of the source tables, as they are stored."""
+    return source_profile({t: spark.read.parquet(f"{folder.rstrip('/')}/{t}.parquet") for t in PROFILED_TABLES})
