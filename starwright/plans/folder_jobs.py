@@ -15,6 +15,7 @@ from starwright.plans import quality, rentals, reports, task_graphs
 from starwright.plans import dimensions as dims
 from starwright.plans.documents import customer_documents
 from starwright.plans.enforced import load_enforced
+from starwright.plans.forecast import rental_demand_forecast
 from starwright.plans.history import dim_customer_history
 from starwright.plans.loads import current_customers_table, export_fact_by_month, run_source_query
 from starwright.plans.payments import fact_payment, store_revenue_monthly, underpaid_rentals
@@ -431,3 +432,10 @@ PROFILED_TABLES = ("renter", "staff", "film", "film_language", "store", "address
 def source_profile_job(spark, folder):
     """Profile every column of the source tables, as they are stored."""
     return source_profile({t: spark.read.parquet(f"{folder.rstrip('/')}/{t}.parquet") for t in PROFILED_TABLES})
+
+
+# ---- planning ----
+
+def rental_demand_forecast_job(spark, folder):
+    """Each store's expected weekly rentals for the last quarter of 2024."""
+    return rental_demand_forecast(_star(spark, folder).fact_rental)
