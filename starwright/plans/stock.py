@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.functions import wall_clock_micros
 from starwright.operators.sweep import crossings
 from starwright.plans.rentals import CURRENT_RENTAL_SQL, rental_current
+from starwright.sources.locations import written
 
-BASKET = 512  # films of a customer that are paired at once
+BASKET = 4096  # films of a customer that are paired at once
+COUNTED = 1 << 22  # films in the baskets that a task counts at once, about
 
 
 def film_stockouts(inventory: DataFrame, rental: DataFrame) -> DataFrame:
@@ -45,28 +52,67 @@ def film_stockouts(inventory: DataFrame, rental: DataFrame) -> DataFrame:
 def films_rented_together(rental: DataFrame, inventory: DataFrame, film: DataFrame, top: int = 10) -> DataFrame:
     """For each film, the ``top`` other films that most of its customers have rented too; ties go to the smaller id.
 
-    Each customer's films are paired in blocks of bounded size that are dealt over all tasks, so that a customer with very many
-    films keeps none of them busy alone, and pairs are counted on each partition before they are shuffled.
+    Films are dealt into groups, and each group receives the baskets of its films' customers, once for all its films. Pairs are
+    counted there, film by film, so that they are never shuffled themselves. A group with much to count is split by the
+    other films, and a customer with very many films is dealt out in parts.
     """
     copies = inventory.select("inventory_id", "film_id").distinct().join(film.select("film_id").distinct(), "film_id", "left_semi")
-    rented = rental.where("customer_id is not null").select("customer_id", "inventory_id").distinct()
-    pairs = rented.join(copies, "inventory_id").select("customer_id", "film_id").distinct().checkpoint()
-    renters = pairs.groupBy("film_id").agg(F.count("*").alias("renters"))
-
-    parts = pairs.groupBy("customer_id").agg(F.ceil(F.count("*") / BASKET).alias("parts"))
-    baskets = (pairs.join(parts, "customer_id").groupBy("customer_id", F.pmod(F.xxhash64("film_id"), F.col("parts")).alias("part"))
-               .agg(F.collect_list("film_id").alias("films")))
-    others = baskets.toDF("customer_id", "other_part", "other_films")
-    blocks = (baskets.join(others, "customer_id").where("part <= other_part").repartition("customer_id", "part", "other_part"))
-    both = (blocks.select("part", "other_part", "other_films", F.explode("films").alias("a"))
-            .select("part", "other_part", "a", F.explode("other_films").alias("b"))
-            .where("part < other_part or a < b").groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .agg(F.count("*").alias("customers")))
-    directed = both.select(F.explode(F.array(F.struct(F.col("a").alias("film_id"), F.col("b").alias("other_film_id")),
-                                             F.struct(F.col("b").alias("film_id"), F.col("a").alias("other_film_id")))).alias("p"), "customers")
-    rank = F.row_number().over(Window.partitionBy("film_id").orderBy(F.desc("customers"), "other_film_id"))
-    best = directed.select("p.*", "customers").withColumn("rank", rank).where(F.col("rank") <= top)
-    return best.join(renters, "film_id").select("film_id", "other_film_id", "customers", (F.col("customers") / F.col("renters")).alias("share"), "rank")
+    rented = rental.where("customer_id is not null").select("customer_id", "inventory_id")
+    baskets = written(rented.join(copies, "inventory_id").groupBy("customer_id").agg(F.collect_set("film_id").alias("films"))
+                      .withColumn("size", F.size("films").cast("long")))
+    groups = max(1, math.ceil((baskets.agg(F.sum(F.col("size") * F.col("size"))).first()[0] or 0) / COUNTED))
+
+    def dealt(column: Column, into: Column) -> Column:
+        return F.pmod(F.xxhash64(column), into)
+
+    into = F.lit(groups)
+    own_groups = F.explode(F.array_distinct(F.transform("films", lambda x: dealt(x, into)))).alias("group")
+    splits = (baskets.select("size", own_groups).groupBy("group")
+              .agg(F.ceil(F.sum("size") / COUNTED).alias("splits")))
+    parts = baskets.select("customer_id", "films", F.explode(F.sequence(F.lit(0), F.floor((F.col("size") - 1) / BASKET))).alias("part"))
+    sent = (parts.repartition("customer_id", "part")
+            .select("films", F.slice("films", (F.col("part") * BASKET + 1).cast("int"), F.lit(BASKET)).alias("others"), own_groups)
+            .select("group", F.filter("films", lambda x: dealt(x, into) == F.col("group")).alias("films"), "others")
+            .join(F.broadcast(splits), "group")  # one row per group
+            .select("group", "films", "others", "splits", F.explode(F.sequence(F.lit(0).cast("long"), F.col("splits") - 1)).alias("split"))
+            .select("group", "split", "films", F.when(F.col("splits") == 1, F.col("others")).otherwise(
+                F.filter("others", lambda x: dealt(x, F.col("splits")) == F.col("split"))).alias("others"))
+            .where(F.size("others") > 0))
+
+    def count(block: pa.Table) -> pa.Table:
+        return _most_shared(block, top)
+
+    counted = sent.groupBy("group", "split").applyInArrow(count, "film_id long, other_film_id long, customers long")
+    # A film shares all its customers with itself.
+    itself = F.col("film_id") == F.col("other_film_id")
+    of_film = Window.partitionBy("film_id")
+    return (counted.withColumns({"renters": F.max(F.when(itself, F.col("customers"))).over(of_film),
+                                 "rank": F.row_number().over(of_film.orderBy(itself, F.desc("customers"), "other_film_id"))})
+            .where(~itself & (F.col("rank") <= top))
+            .select("film_id", "other_film_id", "customers", (F.col("customers") / F.col("renters")).alias("share"), "rank"))
+
+
+def _most_shared(block: pa.Table, top: int) -> pa.Table:
+    """``(film_id, other_film_id, customers)``: each film with itself and the ``top`` others that most rows of ``block`` pair it with.
+
+    A row pairs each of its ``films`` with each of its ``others``.
+    """
+    films, others = block["films"].combine_chunks(), block["others"].combine_chunks()
+    film, row = films.flatten().to_numpy(), pc.list_parent_indices(films).to_numpy()
+    other, size = others.flatten().to_numpy(), pc.list_value_length(others).to_numpy().astype(np.int64)
+    start = np.cumsum(size) - size
+    order = np.argsort(film, kind="stable")
+    film, row = film[order], row[order]
+    found = []
+    for rows in np.split(np.arange(len(film)), np.flatnonzero(np.diff(film)) + 1):
+        this, of = film[rows[0]], row[rows]
+        length = size[of]
+        places = np.arange(length.sum()) + np.repeat(start[of] - (np.cumsum(length) - length), length)
+        ids, customers = np.unique(other[places], return_counts=True)
+        best = np.argsort(-customers, kind="stable")  # ids ascend, so ties go to the smaller one
+        best = np.concatenate([best[ids[best] == this], best[ids[best] != this][:top]])
+        found.append((np.full(len(best), this), ids[best], customers[best]))
+    return pa.table(dict(zip(("film_id", "other_film_id", "customers"), map(np.concatenate, zip(*found)))))
 
 
 # ---- The same reports stated in SQL over the source tables ----

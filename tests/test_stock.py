@@ -1,5 +1,8 @@
 """Stock-outs and recommendations on hand-worked rows."""
 
+import re
+from collections import Counter
+
 import pytest
 
 from starwright.plans import stock
@@ -42,3 +45,26 @@ def test_films_rented_together(spark, monkeypatch, basket):
     assert len(rows) == 120  # the eleventh other film of each is left out
     assert rows[1, 1] == (12, 2, 1.0) and rows[12, 1] == (1, 2, 1.0)
     assert rows[1, 2] == (2, 1, 0.5) and rows[1, 10] == (10, 1, 0.5) and rows[5, 1] == (1, 1, 0.5)
+
+
+def shuffles(df):
+    """What the rows of each shuffle are dealt by."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [re.sub(r"#\d+L?|, \d+$", "", by) for by in re.findall(r"Exchange hashpartitioning\((.*?)\), ", plan)]
+
+
+@pytest.mark.parametrize("counted", [stock.COUNTED, 40])
+def test_films_rented_together_counts_pairs_before_any_shuffle(spark, monkeypatch, counted):
+    monkeypatch.setattr(stock, "COUNTED", counted)
+    # Made up: customer c rents every c-th film, so that film 60 has the most customers and film 59 only one.
+    baskets = {c: range(c, 61, c) for c in range(1, 21)}
+    films = spark.createDataFrame([(i, i) for i in range(1, 61)], "inventory_id long, film_id long")
+    found = films_rented_together(rental_rows(spark, [(f, c, 1, 2) for c, b in baskets.items() for f in b]), films, films)
+    assert sorted(shuffles(found)) == ["customer_id, part", "film_id", "group", "group, split"]
+    expected = set()
+    for film in range(1, 61):
+        renters = [set(b) for b in baskets.values() if film in b]
+        both = Counter(other for b in renters for other in b - {film})
+        best = sorted(both.items(), key=lambda x: (-x[1], x[0]))[:10]
+        expected |= {(film, other, n, n / len(renters), rank) for rank, (other, n) in enumerate(best, 1)}
+    assert set(map(tuple, found.collect())) == expected
