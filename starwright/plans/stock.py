@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.functions import wall_clock_micros
+from starwright.operators import latest_version
 from starwright.operators.sweep import crossings
-from starwright.plans.rentals import CURRENT_RENTAL_SQL, rental_current
+from starwright.plans.rentals import CURRENT_RENTAL_SQL
 from starwright.sources.locations import written
 
 BASKET = 4096  # films of a customer that are paired at once
@@ -28,9 +29,10 @@ def film_stockouts(inventory: DataFrame, rental: DataFrame) -> DataFrame:
     """
     copies = inventory.select("store_id", "film_id", "inventory_id").distinct()
     latest = rental.agg(F.max("last_update").alias("latest"))
-    periods = (rental_current(rental).crossJoin(F.broadcast(latest))  # one row
-               .select("inventory_id", F.col("rental_date").alias("begin"), F.coalesce("return_date", "latest").alias("end"))
-               .where("begin < end and inventory_id is not null"))
+    current = latest_version(rental.select("rental_id", "inventory_id", "rental_date", "return_date", "last_update"), "rental_id", "last_update")
+    periods = written(current.crossJoin(F.broadcast(latest))  # one row
+                      .select("inventory_id", F.col("rental_date").alias("begin"), F.coalesce("return_date", "latest").alias("end"))
+                      .where("begin < end and inventory_id is not null"), "periods")
     ends = F.array(F.struct(F.col("begin").alias("at"), F.lit(1).alias("change")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("change")))
     out = crossings(periods.select("inventory_id", F.explode(ends).alias("e")).select("inventory_id", "e.*", F.lit(1).alias("needed")),
                     ["inventory_id"], "needed")
@@ -39,7 +41,7 @@ def film_stockouts(inventory: DataFrame, rental: DataFrame) -> DataFrame:
     shelf = copies.select("store_id", "film_id", "inventory_id").join(
         stocked.select(F.col("store_id").alias("s"), F.col("film_id").alias("f"), F.col("copies").alias("needed")),
         F.col("store_id").eqNullSafe(F.col("s")) & F.col("film_id").eqNullSafe(F.col("f"))).drop("s", "f")
-    empty = crossings(out.join(shelf, "inventory_id"), ["store_id", "film_id"], "needed")
+    empty = crossings(written(out.join(shelf, "inventory_id").drop("inventory_id"), "copies-out"), ["store_id", "film_id"], "needed")
     # Every period that begins also ends, so the sum of all ends less that of all begins is their total length.
     length = F.sum(-F.col("change") * wall_clock_micros("at").cast("decimal(20,0)"))
     totals = empty.groupBy("store_id", "film_id").agg(F.count_if(F.col("change") > 0).alias("stockouts"), length.alias("length"))

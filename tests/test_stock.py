@@ -5,10 +5,12 @@ from collections import Counter
 
 import pytest
 
+from starwright.operators import sweep
 from starwright.plans import stock
 from starwright.plans.stock import film_stockouts, films_rented_together
 from tests.fixture_rows import ts
 
+EVENTS = "store_id long, film_id long, at timestamp_ntz, change int, needed long"
 RENTAL = "rental_id long, rental_date timestamp_ntz, inventory_id long, customer_id long, return_date timestamp_ntz, staff_id long, last_update timestamp_ntz"
 
 
@@ -68,3 +70,18 @@ def test_films_rented_together_counts_pairs_before_any_shuffle(spark, monkeypatc
         best = sorted(both.items(), key=lambda x: (-x[1], x[0]))[:10]
         expected |= {(film, other, n, n / len(renters), rank) for rank, (other, n) in enumerate(best, 1)}
     assert set(map(tuple, found.collect())) == expected
+
+
+def test_busy_shelves_are_swept_by_day_with_the_same_result(spark, monkeypatch):
+    # Made up: on shelf (1, 1), and on one without store, one more copy is out every seven hours, each for two days.
+    rows = [(store, 1, ts(f"2024-01-{1 + h // 24:02d} {h % 24:02d}:00:00"), change, 7)
+            for store in (1, None) for begin in range(0, 600, 7) for h, change in ((begin, 1), (begin + 48, -1))]
+    rows += [(2, 1, ts("2024-01-01 10:00:00"), 7, 7), (2, 1, ts("2024-01-03 10:00:00"), -7, 7)]
+    events = spark.createDataFrame(rows, EVENTS)
+    whole = sweep.crossings(events, ["store_id", "film_id"], "needed")
+    assert shuffles(whole) == ["store_id, film_id"]  # one shuffle does for the sums and the sweep
+    monkeypatch.setattr(sweep, "BUSY", 2)
+    by_day = sweep.crossings(events, ["store_id", "film_id"], "needed")
+    assert len(shuffles(by_day)) > 1
+    assert Counter(map(tuple, whole.collect())) == Counter(map(tuple, by_day.collect()))
+    assert whole.where("store_id = 2").count() == 2 and whole.where("store_id = 1").count() > 2
