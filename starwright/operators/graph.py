@@ -26,6 +26,8 @@ from starwright.sources.locations import fresh_folder
 
 # Reachability bitsets that one task holds take about this many bits.
 TASK_BITS = 1 << 29
+# Small weak components are counted together, about this many nodes in a task.
+TASK_NODES = 20_000
 HOPS = 3  # steps that pointers are followed between two writes
 
 # What an edge of the level search starts from: a node, all sources, or some cycle.
@@ -47,6 +49,17 @@ def graph_nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
 
 
+def numbered(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(node, id)`` of all nodes, and the edges between their ids, which many rounds join faster than structs.
+
+    Ids ascend with the nodes, so that paths along ascending nodes still collapse in few rounds.
+    """
+    edges = _cut(edges)
+    nodes = _cut(graph_nodes(edges).orderBy("node").withColumn("id", F.monotonically_increasing_id()))
+    return nodes, _cut(edges.join(nodes.toDF("src", "a"), "src").join(nodes.toDF("dst", "b"), "dst")
+                       .select(F.col("a").alias("src"), F.col("b").alias("dst")))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` where ``component`` is the smallest node of its weak component."""
     und = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
@@ -190,40 +203,51 @@ def nodes_on_cycles(edges: DataFrame, levels: DataFrame) -> DataFrame:
 
 
 def _reached(nodes: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
-    """For each group, how many of ``nodes`` it holds or leads to; ``edges`` come from the last level up."""
-    marks: dict[int, int] = {}
-    for bit, group in enumerate(nodes["grp"].tolist()):
-        marks[group] = marks.get(group, 0) | 1 << bit
-    for start, end in zip(edges["src"].tolist(), edges["dst"].tolist()):
-        marks[start] = marks.get(start, 0) | marks.get(end, 0)
-    return pd.DataFrame({"grp": list(marks), "reached": [bits.bit_count() for bits in marks.values()]})
+    """For each group and part, how many of the part's ``nodes`` it holds or leads to; ``edges`` come from the last level up."""
+    marks: dict[tuple[int, int], int] = {}
+    bits = nodes.groupby(["component", "part"]).cumcount()
+    for key, bit in zip(zip(nodes["part"].tolist(), nodes["grp"].tolist()), bits.tolist()):
+        marks[key] = marks.get(key, 0) | 1 << bit
+    for part, start, end in zip(edges["part"].tolist(), edges["src"].tolist(), edges["dst"].tolist()):
+        marks[part, start] = marks.get((part, start), 0) | marks.get((part, end), 0)
+    return pd.DataFrame({"grp": [grp for _, grp in marks], "reached": [bits.bit_count() for bits in marks.values()]})
 
 
 def downstream_counts(edges: DataFrame, levels: DataFrame) -> DataFrame:
     """``(node, downstream)``: how many other nodes can be reached from each; ``levels`` are :func:`longest_paths`.
 
     Nodes on a common cycle reach the same nodes and count as one group. Of the targets in a weak component, as many are
-    followed at once as keep a task's bitsets within ``TASK_BITS``; the parts are added up.
+    followed at once as keep a task's bitsets within ``TASK_BITS``; the parts are added up. Small components share a task.
     """
     components = connected_components(edges)
     cycles = nodes_on_cycles(edges, levels)
-    numbered = _cut(components.join(cycles, "node", "left").select("node", "component", F.coalesce("cycle", "node").alias("top"))
-                    .withColumn("id", F.monotonically_increasing_id()))
-    groups = numbered.groupBy("top").agg(F.min("id").alias("grp"))
-    member = _cut(numbered.join(groups, "top").select("node", "component", "id", "grp"))
-    start, end = member.select(F.col("node").alias("src"), "component", F.col("grp").alias("a")), member.select(F.col("node").alias("dst"), F.col("grp").alias("b"))
-    between = _cut(edges.join(start, "src").join(end, "dst").where("a != b").select("component", F.col("a").alias("src"), F.col("b").alias("dst")).distinct())
-    depth = longest_paths(between.select("src", "dst")).select(F.col("node").alias("src"), "level")
-
-    sizes = member.groupBy("component").agg(F.count("*").alias("size"))
-    parts = sizes.select("component", F.ceil(F.col("size") * F.col("size") / TASK_BITS).cast("int").alias("parts"))
+    known = _cut(components.join(cycles, "node", "left").join(levels, "node")
+                 .select("node", "component", "level", F.coalesce("cycle", "node").alias("top"))
+                 .withColumn("id", F.monotonically_increasing_id()))
+    groups = known.groupBy("top").agg(F.min("id").alias("grp"))
+    sizes = known.groupBy("component").agg(F.count("*").alias("size"), F.min("id").alias("number"))
+    parts = sizes.select("component", "number", F.ceil(F.col("size") * F.col("size") / TASK_BITS).cast("int").alias("parts"))
+    member = _cut(known.join(groups, "top").join(parts, "component")
+                  .select("node", F.col("number").alias("component"), "parts", "level", "id", "grp"))
+    start = member.select(F.col("node").alias("src"), "component", "parts", "level", F.col("grp").alias("a"))
+    end = member.select(F.col("node").alias("dst"), F.col("grp").alias("b"))
+    between = _cut(edges.join(start, "src").join(end, "dst").where("a != b")
+                   .select("component", "parts", "level", F.col("a").alias("src"), F.col("b").alias("dst")).distinct())
+    # Groups on or after cycles have no level yet. They lead to none that has one.
+    late = longest_paths(between.where("level is null").select("src", "dst")).select(F.col("node").alias("src"), F.col("level").alias("later"))
+
+    bins = max(1, (member.agg(F.sum("parts")).first()[0] or 0) // TASK_NODES)  # each node is asked for once, and passed in every part
+
+    def binned(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bin", F.pmod(F.xxhash64("component", "part"), F.lit(bins)))
+
+    asked = binned(member.select("component", "grp", F.pmod(F.hash("id"), F.col("parts")).alias("part")))
     every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
-    asked = member.join(parts, "component").select("component", "grp", F.pmod(F.hash("id"), F.col("parts")).alias("part"))
-    ways = between.join(depth, "src").join(parts, "component").select("component", "src", "dst", "level", every)
+    ways = binned(between.join(late, "src", "left").select("component", "src", "dst", "level", "later", every))
 
     def run(nodes: pd.DataFrame, ways: pd.DataFrame) -> pd.DataFrame:
-        return _reached(nodes, ways.sort_values("level", ascending=False))
+        return _reached(nodes, ways.fillna(-1).sort_values(["later", "level"], ascending=False))
 
-    reached = (asked.groupBy("component", "part").cogroup(ways.groupBy("component", "part"))
+    reached = (asked.groupBy("bin").cogroup(ways.groupBy("bin"))
                .applyInPandas(run, "grp long, reached long").groupBy("grp").agg(F.sum("reached").alias("reached")))
     return member.join(reached, "grp").select("node", (F.col("reached") - 1).alias("downstream"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.operators.graph import connected_components, downstream_counts, longest_paths, nodes_on_cycles
+from starwright.operators.graph import connected_components, downstream_counts, longest_paths, nodes_on_cycles, numbered
 
 
 def task_edges(task_edge: DataFrame, per_graph: bool = False) -> DataFrame:
@@ -101,8 +101,9 @@ def dag_cycle_tasks(task_edge: DataFrame) -> DataFrame:
 
 def task_downstream_counts(task_edge: DataFrame) -> DataFrame:
     """For every task, how many other tasks depend on it directly or indirectly."""
-    edges = _edges_by_graph(task_edge)
-    return downstream_counts(edges, longest_paths(edges)).select("node.dag_id", "node.task_id", "downstream")
+    nodes, edges = numbered(_edges_by_graph(task_edge))
+    counts = downstream_counts(edges, longest_paths(edges)).withColumnRenamed("node", "id")
+    return nodes.join(counts, "id").select("node.dag_id", "node.task_id", "downstream")
 
 
 # ---- The same checks stated in SQL over the edge table (recursive reachability; small inputs only) ----

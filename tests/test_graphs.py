@@ -1,6 +1,7 @@
 """Graph checks on small hand-made edge tables, against brute force and each other."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -92,6 +93,18 @@ def test_many_graphs_at_once_match_brute_force(spark, monkeypatch, bits):
             assert {v: level_of[g, v] for v in nodes} == level
 
 
+@pytest.mark.parametrize("nodes", [graph.TASK_NODES, 6])
+def test_small_graphs_are_counted_together(spark, monkeypatch, nodes):
+    monkeypatch.setattr(graph, "TASK_NODES", nodes)
+    # Made up: 20 chains of four tasks, and as many cycles of two that lead to a third task.
+    rows = [(g, 10 * g + a, 10 * g + b) for g in range(20) for a, b in ((0, 1), (1, 2), (2, 3))]
+    rows += [(g, 10 * g + a, 10 * g + b) for g in range(20, 40) for a, b in ((0, 1), (1, 0), (1, 2))]
+    found = G.task_downstream_counts(spark.createDataFrame(rows, "dag_id long, src_task long, dst_task long"))
+    assert re.search(r"CoGroupsInPandas \[bin#", found._jdf.queryExecution().executedPlan().toString())  # not one call per graph
+    assert {(r.dag_id, r.task_id): r.downstream for r in found.collect()} == {
+        (g, 10 * g + i): n for g in range(40) for i, n in enumerate((3, 2, 1, 0) if g < 20 else (2, 2, 0))}
+
+
 def test_components_of_a_long_chain_take_few_rounds(spark):
     n = 3000
     df = spark.createDataFrame([(i, i + 1) for i in range(n)] + [(10 * n + 1, 10 * n + 2)], "src bigint, dst bigint")
