source_profile: count the values of each column on their own

Symptom: a task held the different values of all columns of a table at once, as text, and spilled them when splits were large.
Evidence: over 0.15 GB, source_profile took 473 JVM CPU seconds a GB, shuffled 329 MB, and held 235 MB in the largest task. Nothing spilled at this size.
Fix: values are counted column by column in their own type, each from a scan of that column alone.
Effect: at 1 GB of input CPU 1611 -> 722 s, shuffle 2.53 -> 1.87 GB, spill 1.31 -> 0.00 GB, read 3.00 -> 3.07 GB, longest task 68 -> 9 s, peak JVM execution memory of a task 1141 -> 671 MB; at 6 GB of input CPU 8070 -> 2787 s, shuffle 14.77 -> 11.21 GB, spill 8.73 -> 0.00 GB, read 17.99 -> 18.42 GB, longest task 76 -> 10 s, peak JVM execution memory of a task 1980 -> 604 MB; with hot keys, at 1 GB of input CPU 1572 -> 785 s, shuffle 2.49 -> 1.84 GB, spill 1.28 -> 0.00 GB, read 2.96 -> 3.03 GB, longest task 66 -> 6 s, peak JVM execution memory of a task 1107 -> 705 MB.

@@ -2,29 +2,33 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _as_text(column: Column, kind: T.DataType) -> Column:
-    """Text that two values of a column share exactly when they are equal."""
-    if isinstance(kind, (T.FloatType, T.DoubleType)):
-        return (column + F.lit(0.0)).cast("string")  # -0.0 equals 0.0
+def _value(name: str, kind: T.DataType) -> Column:
+    """A column's values in a type in which two are equal exactly when the stored ones are."""
+    column = F.col(f"`{name}`")
     if isinstance(kind, (T.ArrayType, T.StructType, T.MapType)):
-        return F.to_json(F.struct(column.alias("value")), {"ignoreNullFields": "false"})
-    return column.cast("string")
+        return F.when(column.isNotNull(), F.to_json(F.struct(column.alias("value")), {"ignoreNullFields": "false"}))
+    if isinstance(kind, T.IntegralType):
+        return column.cast("bigint")
+    return column.cast("string") if isinstance(kind, (T.StringType, T.NullType)) else column
 
 
-def _measures(name: str, kind: T.DataType) -> Column:
+def _measures(position: int, name: str, kind: T.DataType) -> Column:
     """What one pass over the table tells about a column."""
     column = F.col(f"`{name}`")
     ordered = not isinstance(kind, (T.ArrayType, T.StructType, T.MapType))
     nothing = F.lit(None).cast("string")
     return F.struct(
-        F.lit(name.lower()).alias("column_name"), F.count("*").alias("row_count"), (F.count("*") - F.count(column)).alias("nulls"),
+        F.lit(position).alias("position"), F.lit(name.lower()).alias("column_name"),
+        F.count("*").alias("row_count"), (F.count("*") - F.count(column)).alias("nulls"),
         (F.min(column).cast("string") if ordered else nothing).alias("min_value"),
         (F.max(column).cast("string") if ordered else nothing).alias("max_value"),
         (F.max(F.char_length(column)) if isinstance(kind, T.StringType) else F.lit(None)).cast("int").alias("max_length"))
@@ -33,19 +37,22 @@ def _measures(name: str, kind: T.DataType) -> Column:
 def source_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per column of every table, with repeated rows counted as often as they are stored.
 
-    Values are counted per column before they are shuffled, so a value that most rows hold costs one row per task. Lists are
-    equal if their elements are, and have no smallest or largest value.
+    One pass over a table takes the measures that need no memory. Different values are then counted column by column, each in its
+    own type, so a task holds those of one column and not of a whole row; of tables stored by column, as Parquet is, such a
+    pass reads that column only. Values are counted before they are shuffled, so a value that most rows hold costs one
+    row per task. Lists are equal if their elements are, and have no smallest or largest value.
     """
-    measures, values = [], []
+    measures, values, position = [], defaultdict(list), count()
     for table, df in tables.items():
-        columns = [(f.name, f.dataType) for f in df.schema]
+        columns = [(next(position), f.name, f.dataType) for f in df.schema]
         measures.append(df.agg(F.array(*[_measures(*c) for c in columns]).alias("columns"))
                         .select(F.lit(table.lower()).alias("table_name"), F.inline("columns")))
-        cells = F.array(*[F.struct(F.lit(name.lower()).alias("column_name"), _as_text(F.col(f"`{name}`"), kind).alias("value"),
-                                   F.col(f"`{name}`").isNotNull().alias("present")) for name, kind in columns])
-        values.append(df.select(F.lit(table.lower()).alias("table_name"), F.inline(cells)).where("present"))
-    counted = (reduce(DataFrame.union, values).groupBy("table_name", "column_name", "value").agg(F.count("*").alias("n"))
-               .groupBy("table_name", "column_name").agg(F.count("*").alias("distinct_values"), F.max("n").alias("most_common_rows")))
-    return reduce(DataFrame.union, measures).join(counted, ["table_name", "column_name"], "left").select(
+        for at, name, kind in columns:
+            cells = df.select(F.lit(at).alias("position"), _value(name, kind).alias("value")).where("value IS NOT NULL")
+            values[cells.schema["value"].dataType].append(cells)
+    counted = [reduce(DataFrame.union, cells).groupBy("position", "value").agg(F.count("*").alias("n"))
+               .groupBy("position").agg(F.count("*").alias("distinct_values"), F.max("n").alias("most_common_rows"))
+               for cells in values.values()]
+    return reduce(DataFrame.union, measures).join(reduce(DataFrame.union, counted), "position", "left").select(
         "table_name", "column_name", "row_count", "nulls", F.coalesce("distinct_values", F.lit(0)).alias("distinct_values"),
         F.coalesce("most_common_rows", F.lit(0)).alias("most_common_rows"), "min_value", "max_value", "max_length")

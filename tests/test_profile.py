@@ -1,8 +1,10 @@
 """Column profiles on hand-worked rows and against one SQL statement per column."""
 
 import decimal
+import re
 
 import duckdb
+from pyspark.sql import functions as F
 
 from starwright.plans.folder_jobs import source_profile_job
 from starwright.plans.profile import source_profile
@@ -22,6 +24,19 @@ def test_profile_of_hand_worked_rows(spark):
     assert [tuple(r)[2:] for r in source_profile({"empty": df.limit(0)}).collect()] == [(0, 0, 0, 0, None, None, None)] * 7
 
 
+def test_values_are_counted_column_by_column(spark, scratch_dir):
+    rows = [(1, "a", {"k": None}, None), (1, None, {"k": None}, None), (None, "a", {"k": 1}, None), (2, "", None, None)]
+    spark.createDataFrame(rows, "id long, name string, extra map<string, int>, unused string").write.parquet(scratch_dir + "/t")
+    df = spark.read.parquet(scratch_dir + "/t").withColumn("nothing", F.lit(None))
+    profile = source_profile({"t": df})
+    plan = profile._jdf.queryExecution().executedPlan().toString()
+    read = re.findall(r"ReadSchema: struct<(.*)>", plan)
+    assert {"extra:map<string,int>", "id:bigint", "name:string", "unused:string"} <= set(read), plan
+    assert {r.column_name: tuple(r)[2:] for r in profile.collect()} == {
+        "id": (4, 1, 2, 2, "1", "2", None), "name": (4, 1, 2, 2, "", "a", 1), "extra": (4, 1, 2, 2, None, None, None),
+        "unused": (4, 4, 0, 0, None, None, None), "nothing": (4, 4, 0, 0, None, None, None)}
+
+
 def test_profile_matches_one_statement_per_column(spark):
     folder = data_dir("sf0.001")
     rows = source_profile_job(spark, folder).collect()
