@@ -13,7 +13,6 @@ twice gives the same rows. A refresh without new changes alters nothing.
 from __future__ import annotations
 
 from dataclasses import fields
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,8 +68,11 @@ def _new_stores(src: SourceTables, changes: SourceTables) -> DataFrame:
     return dims.dim_store(stores, src.staff, src.address, src.city, src.country)
 
 
-def dimension_gains(src: SourceTables, changes: SourceTables, warehouse: FolderWarehouse) -> dict[str, DataFrame]:
-    """The rows that each stored dimension lacks, found from the changed rows. ``src`` holds all rows, the changed ones included."""
+def concerned_rows(src: SourceTables, changes: SourceTables) -> dict[str, DataFrame]:
+    """The dimension rows that the changed rows lead to, stored or not. ``src`` holds all rows, the changed ones included.
+
+    They are kept, as several steps use them: the sources are read for them once.
+    """
     fresh = {
         "dim_customer": dims.dim_customer(changes.renter),
         "dim_staff": dims.dim_staff(changes.staff),
@@ -78,20 +80,21 @@ def dimension_gains(src: SourceTables, changes: SourceTables, warehouse: FolderW
         "dim_date": dims.dim_date(changes.rental),
         "dim_store": _new_stores(src, changes),
     }
-    return {name: _missing(rows, warehouse.read(name)) for name, rows in fresh.items()}
+    return {name: rows.checkpoint() for name, rows in fresh.items()}
 
 
-def touched_days(src: SourceTables, changes: SourceTables, gains: dict[str, DataFrame], dim_staff: DataFrame) -> DataFrame:
-    """``(day)``: days on which the fact may change."""
+def touched_days(src: SourceTables, changes: SourceTables, new_days: DataFrame, gains: dict[str, DataFrame],
+                 dim_staff: DataFrame) -> DataFrame:
+    """``(day)``: days on which the fact may change. ``new_days`` has the ``date`` of every changed rental."""
     films = gains["dim_film"].select(F.col("sk_film").alias("film_id")).distinct()
     copies = (join_null_safe(src.inventory, films, "film_id", how="left_semi").select("inventory_id")
               .union(changes.inventory.select("inventory_id")).distinct())
     managers = join_null_safe(dim_staff, gains["dim_store"].select("name").distinct(), "name", how="left_semi")
     staff = managers.select("sk_staff").union(gains["dim_staff"].select("sk_staff")).distinct()
-    day = rental_day("rental_date").alias("day")
-    parts = [changes.rental, join_null_safe(src.rental, copies, "inventory_id", how="left_semi"),
-             join_null_safe(src.rental, staff, "staff_id", "sk_staff", how="left_semi")]
-    return reduce(DataFrame.union, [part.select(day).distinct() for part in parts]).distinct()
+    rentals = src.rental.select(rental_day("rental_date").alias("day"), "inventory_id", "staff_id")
+    rentals = join_null_safe(rentals, copies.withColumn("copy_changed", F.lit(True)), "inventory_id", how="left")
+    rentals = join_null_safe(rentals, staff.withColumn("staff_changed", F.lit(True)), "staff_id", "sk_staff", how="left")
+    return rentals.where("copy_changed OR staff_changed").select("day").union(new_days.select("date")).distinct()
 
 
 def changed_rows(before: DataFrame, after: DataFrame) -> tuple[int, int]:
@@ -108,9 +111,10 @@ def refresh_star_schema(spark: SparkSession, src: SourceTables, changes: SourceT
     ``src`` holds all source rows, those in ``changes`` included. The fact must be stored by day (:func:`load_by_day`). Returns
     ``(table_name, row_count, added_rows, removed_rows)``; a fact row with a new count is one removed and one added.
     """
-    gains = dimension_gains(src, changes, warehouse)
+    concerned = concerned_rows(src, changes)
+    gains = {name: _missing(rows, warehouse.read(name)) for name, rows in concerned.items()}
     now = {name: warehouse.read(name).select(*rows.columns).union(rows) for name, rows in gains.items()}
-    days = F.broadcast(touched_days(src, changes, gains, now["dim_staff"]).checkpoint())  # bounded by the calendar
+    days = F.broadcast(touched_days(src, changes, concerned["dim_date"], gains, now["dim_staff"]).checkpoint())  # bounded by the calendar
 
     rentals = src.rental.join(days, rental_day("rental_date").eqNullSafe(F.col("day")), "left_semi")
     fresh = fact_rental(rentals, src.inventory, now["dim_date"], now["dim_film"], now["dim_staff"], now["dim_store"]).checkpoint()

@@ -2,7 +2,9 @@
 
 from collections import Counter
 
-from starwright.plans.refresh import load_by_day, refresh_star_schema
+from pyspark.sql import functions as F
+
+from starwright.plans.refresh import concerned_rows, load_by_day, refresh_star_schema, touched_days
 from starwright.plans.star import WAREHOUSE_TABLES, build_star
 from starwright.sources.sinks import FolderWarehouse
 from tests.fixture_rows import SCHEMAS, fixture_sources, ts
@@ -45,6 +47,23 @@ def test_refreshed_tables_equal_a_full_load(spark, scratch_dir):
     assert again == {t: (n, 0, 0) for t, (n, *_) in report.items()}
 
 
+def test_touched_days_read_the_rentals_once(spark, scratch_dir):
+    before = fixture_sources(spark)
+    changes = before.replace(**{n: spark.createDataFrame(CHANGES.get(n, []), s) for n, s in SCHEMAS.items()})
+    # Made-up rentals without a copy or a staff member, the last through a changed one.
+    odd = [(20, ts("2023-05-01 10:00:00"), None, 1, None), (21, ts("2023-05-02 10:00:00"), None, 1, 3), (22, ts("2023-05-02 11:00:00"), 1, 1, 3)]
+    before.rental.union(changes.rental).union(spark.createDataFrame(odd, SCHEMAS["rental"])).write.parquet(scratch_dir + "/rental")
+    after = before.replace(**{n: getattr(before, n).union(getattr(changes, n)) for n in SCHEMAS})
+    after = after.replace(rental=spark.read.parquet(scratch_dir + "/rental"))
+    concerned = concerned_rows(after, changes)
+    none = {name: rows.limit(0) for name, rows in concerned.items()}
+    days = touched_days(after, changes, concerned["dim_date"], none | {"dim_staff": concerned["dim_staff"]}, concerned["dim_staff"])
+    plan = days._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("rental_date:") == 1, plan
+    through_staff = after.rental.where("staff_id = 3").select(F.to_date("rental_date"))
+    assert rows(days) == rows(through_staff.union(changes.rental.select(F.to_date("rental_date"))).distinct())
+
+
 def test_a_stopped_refresh_can_be_repeated(spark, scratch_dir, monkeypatch):
     before = fixture_sources(spark)
     changes = before.replace(**{n: spark.createDataFrame(CHANGES.get(n, []), s) for n, s in SCHEMAS.items()})
